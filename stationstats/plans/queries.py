@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationstats.operators import enrich, monthly, reports
+from stationstats.operators import audit, coverage, enrich, monthly, quality, reports
 from stationstats.operators.current import current_rows
 from stationstats.sources.places import place_dimension as _place_dimension
 from stationstats.sources.registry import station_links
@@ -92,3 +92,111 @@ def extreme_low_temps(spark: SparkSession, root: str) -> DataFrame:
 def reports_over_cross(spark: SparkSession, root: str) -> DataFrame:
     """The five reports over the cross-joined publication, as one long table."""
     return reports.reports_long(reports.run_reports(station_monthly_cross(spark, root)))
+
+
+# Quality of current rows per ingest unit.
+
+def unit_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unit_record_counts(current(spark, root))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_profile(current(spark, root))
+
+
+def observed_span(spark: SparkSession, root: str) -> DataFrame:
+    return quality.observed_span(current(spark, root))
+
+
+def missing_days(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_days(current(spark, root))
+
+
+def missing_day_runs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_day_runs(current(spark, root))
+
+
+def sigma_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sigma_bounds(current(spark, root))
+
+
+def outlier_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.outlier_counts(current(spark, root))
+
+
+def out_of_band_readings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.out_of_band_readings(current(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(current(spark, root))
+
+
+def station_month_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.station_month_quality(current(spark, root))
+
+
+def approx_distinct_days(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_distinct_days(current(spark, root))
+
+
+# Requests, coverage and refetch planning.
+
+def request_grid(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.request_grid(read_table(spark, root, "station_registry"))
+
+
+def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.fetch_outcomes(read_table(spark, root, "fetch_log"))
+
+
+def fetch_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.fetch_failure_summary(read_table(spark, root, "fetch_log"))
+
+
+def unit_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.unit_coverage(request_grid(spark, root), read_table(spark, root, "readings"),
+                                  read_table(spark, root, "fetch_log"))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.quality_gate(unit_coverage(spark, root))
+
+
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.coverage_gaps(unit_coverage(spark, root))
+
+
+def stale_units(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.stale_units(read_table(spark, root, "readings"))
+
+
+def refetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.refetch_requests(request_grid(spark, root), unit_coverage(spark, root),
+                                     stale_units(spark, root))
+
+
+# Audits of the landing log.
+
+def exact_duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
+    return audit.exact_duplicate_readings(read_table(spark, root, "readings"))
+
+
+def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
+    return audit.conflicting_readings(current(spark, root))
+
+
+def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return audit.reading_revisions(read_table(spark, root, "readings"))
+
+
+def spillover_rows(spark: SparkSession, root: str) -> DataFrame:
+    return audit.spillover_rows(current(spark, root))
+
+
+def station_row_share(spark: SparkSession, root: str) -> DataFrame:
+    return audit.station_row_share(current(spark, root))
+
+
+def weather_condition_hours(spark: SparkSession, root: str) -> DataFrame:
+    return audit.weather_condition_hours(current(spark, root))

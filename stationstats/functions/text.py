@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after a separator (or at line start): a quoted field with doubled
-# quotes inside, or a run of non-comma characters.  Leading blanks are skipped.
-CSV_FIELD_PATTERN = r'(?:^|,)\s*("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separator: a quoted field with doubled quotes inside, or a
+# run of non-comma characters.  Blanks before a field are skipped.  Lines get a
+# leading comma, so the first field has a separator like every other.
+CSV_FIELD_PATTERN = r',\s*("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_ws(c: Column) -> Column:
@@ -27,8 +28,7 @@ def collapse_ws(c: Column) -> Column:
 
 def csv_raw_fields(line: Column) -> Column:
     """Split one CSV line into raw fields, honouring quotes; quotes are kept."""
-    return F.when(line == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def csv_field_value(raw: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationstats.operators import audit, coverage, enrich, monthly, quality, reports
 from stationstats.operators.current import current_rows
+from stationstats.sources import feed
 from stationstats.sources.places import place_dimension as _place_dimension
 from stationstats.sources.registry import station_links
 from stationstats.sources.tables import read_table
@@ -200,3 +201,26 @@ def station_row_share(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_condition_hours(spark: SparkSession, root: str) -> DataFrame:
     return audit.weather_condition_hours(current(spark, root))
+
+
+# Feed files.
+
+def parsed_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Current feed-file versions with their parsed layout and reject reason."""
+    return feed.parse_feed_files(feed.current_feed_files(read_table(spark, root, "feed_files")))
+
+
+def feed_observations(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_observations(parsed_feed_files(spark, root))
+
+
+def rejected_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    return feed.rejected_feed_files(parsed_feed_files(spark, root))
+
+
+def feed_header_signatures(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_header_signatures(parsed_feed_files(spark, root))
+
+
+def file_name_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return feed.file_name_lineage(read_table(spark, root, "feed_files"))

@@ -8,9 +8,13 @@ builds one lazy plan over whole tables; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationstats.operators import audit, coverage, enrich, monthly, quality, reports
 from stationstats.operators.current import current_rows
+from stationstats.plans import analyse, extract, landing, refresh, scripted, transform
+from stationstats.session import work_dir
+from stationstats.sinks import files as sinks
 from stationstats.sources import feed
 from stationstats.sources.places import place_dimension as _place_dimension
 from stationstats.sources.registry import station_links
@@ -224,3 +228,78 @@ def feed_header_signatures(spark: SparkSession, root: str) -> DataFrame:
 
 def file_name_lineage(spark: SparkSession, root: str) -> DataFrame:
     return feed.file_name_lineage(read_table(spark, root, "feed_files"))
+
+
+# Jobs that write and read back.  Their folders are fresh ones under the session's
+# shared checkpoint folder.
+
+def readings_landing_write(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows landed partitioned by station and data year, read back."""
+    return landing.land_current_rows(current(spark, root), work_dir(spark, "landing"))
+
+
+def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The log applied batch by batch, stopped after three batches and restarted."""
+    path = work_dir(spark, "ingest")
+    readings = read_table(spark, root, "readings")
+    landing.resumable_ingest(readings, path, stop_after=3)
+    return landing.resumable_ingest(readings, path)
+
+
+def monthly_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    path = work_dir(spark, "published-csv")
+    sinks.write_csv_folder(station_monthly_keyed(spark, root), path)
+    return sinks.read_published_csv(spark, path)
+
+
+def monthly_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed publication written as CSV and loaded twice into ``weather_data``."""
+    base = work_dir(spark, "table-load")
+    sinks.write_csv_folder(station_monthly_keyed(spark, root), f"{base}/csv")
+    sinks.load_table(spark, f"{base}/csv", analyse.TABLE_NAME, f"{base}/table")
+    return sinks.load_table(spark, f"{base}/csv", analyse.TABLE_NAME, f"{base}/table")
+
+
+def quality_report_json(spark: SparkSession, root: str) -> DataFrame:
+    path = work_dir(spark, "quality-json")
+    sinks.write_quality_json(quality.quality_report(current(spark, root)), path)
+    back = sinks.read_quality_json(spark, path)
+    return back.select("unit", "station_id", "year", "record_count",
+                       F.size("null_counts").cast("int").alias("n_null_columns"),
+                       F.size("missing_dates").cast("int").alias("n_missing_dates"),
+                       "temperature_outliers")
+
+
+def reports_json(spark: SparkSession, root: str) -> DataFrame:
+    return analyse.write_reports_json(reports.run_reports(station_monthly_keyed(spark, root)),
+                                      work_dir(spark, "reports-json"))
+
+
+def analyse_and_report(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "analysis")
+    sinks.write_csv_folder(station_monthly_keyed(spark, root), f"{base}/csv")
+    return analyse.analyse(spark, f"{base}/csv", f"{base}/table", f"{base}/reports")
+
+
+def extract_and_profile(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "extract")
+    return extract.extract_and_profile(read_table(spark, root, "feed_files"), f"{base}/raw", f"{base}/quality")
+
+
+def transform_and_publish(spark: SparkSession, root: str) -> DataFrame:
+    return transform.transform(read_table(spark, root, "feed_files"), read_table(spark, root, "places"),
+                               work_dir(spark, "published"))
+
+
+def scripted_run(spark: SparkSession, root: str) -> DataFrame:
+    return scripted.scripted_run(read_table(spark, root, "feed_files"), read_table(spark, root, "places"),
+                                 work_dir(spark, "scripted"))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Two refresh runs over the whole log; the second finds nothing new."""
+    state = work_dir(spark, "refresh")
+    args = (read_table(spark, root, "readings"), read_table(spark, root, "fetch_log"),
+            read_table(spark, root, "station_registry"), read_table(spark, root, "places"))
+    refresh.daily_refresh(spark, *args, state)
+    return refresh.daily_refresh(spark, *args, state)

@@ -19,6 +19,8 @@ they are overwritten, so no write reads the files it replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,10 +39,15 @@ class Landing:
     """Current rows kept under ``path``: ``rows/`` (partitioned), ``units/`` (held fetch
     per unit) and ``applied/`` (applied fetch ids, appended)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 reduce: Callable[[DataFrame], DataFrame] | None = None):
+        """``schema`` is the stored row schema.  ``reduce``, when given, turns the rows
+        of the winning fetches into what is stored (it must keep the unit columns);
+        by default the rows themselves are stored."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.reduce = reduce
         checkpoint_dir(spark)
 
     @property
@@ -64,9 +71,9 @@ class Landing:
     def applied(self) -> DataFrame:
         return read_or_empty(self.spark, self.applied_path, APPLIED_SCHEMA)
 
-    def apply(self, batch: DataFrame, label: str = "batch") -> int:
-        """Merge the fetches of ``batch`` (readings rows, whole fetches) and return the
-        number of units replaced."""
+    def apply(self, batch: DataFrame, label: str = "batch") -> DataFrame:
+        """Merge the fetches of ``batch`` (readings rows, whole fetches).  Returns the
+        replaced units with their new fetch (materialised, so cheap to reuse)."""
         applied_ids = self.applied().select("fetch_id").distinct()
         fresh = batch.join(broadcast_if_bounded(applied_ids), "fetch_id", "left_anti")
         offered = latest_fetches(fresh)
@@ -79,6 +86,8 @@ class Landing:
         if n_replaced:
             win_keys = broadcast_if_bounded(winners.select(*UNIT, "fetch_id"))
             new_rows = fresh.join(win_keys, [*UNIT, "fetch_id"], "left_semi")
+            if self.reduce is not None:
+                new_rows = self.reduce(new_rows)
             parts = broadcast_if_bounded(winners.select(*INGEST_UNIT).distinct())
             kept = (self.rows().join(parts, INGEST_UNIT, "left_semi")
                     .join(broadcast_if_bounded(winners.select(*UNIT)), UNIT, "left_anti"))
@@ -90,7 +99,7 @@ class Landing:
             index.write.mode("overwrite").parquet(self.index_path)
         (fresh.select("fetch_id").distinct().withColumn("batch", F.lit(label))
          .write.mode("append").parquet(self.applied_path))
-        return n_replaced
+        return winners
 
 
 def readings_schema(readings: DataFrame) -> StructType:

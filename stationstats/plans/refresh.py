@@ -28,7 +28,7 @@ def daily_refresh(spark: SparkSession, readings: DataFrame, fetch_log: DataFrame
     it.  Returns the publication after the run."""
     state_path = state_path.rstrip("/")
     landing = Landing(spark, f"{state_path}/landing", readings_schema(readings))
-    changed = landing.apply(readings, label="refresh")
+    changed = landing.apply(readings, label="refresh").count()
     current = landing.rows()
     grid = coverage.request_grid(registry)
     gate = coverage.quality_gate(coverage.unit_coverage(grid, current, fetch_log)).first()

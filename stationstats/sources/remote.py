@@ -113,3 +113,8 @@ def land_responses(outcomes: DataFrame, path: str) -> None:
     replacing only those partitions; failed or empty fetches leave earlier data alone."""
     good = outcomes.where((F.col("status") == "ok") & F.col("body").isNotNull() & (F.trim("body") != ""))
     write_partitioned(good, path, ["station_id", "data_year"])
+
+
+def read_landed_responses(spark, path: str) -> DataFrame:
+    """Landed responses read with their schema, so station ids stay text."""
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(path)

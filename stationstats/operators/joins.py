@@ -14,12 +14,18 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A side over the bound is returned
-    unhinted, so Spark plans a shuffle join (with adaptive execution free to switch
-    to a broadcast when runtime sizes allow it).
+    The side is persisted while it is counted, so the join that follows reuses it
+    instead of computing it again; executors that are lost recompute their blocks
+    from lineage.  A side over the bound is released and returned unhinted, so
+    Spark plans a shuffle join (adaptive execution may still switch to a broadcast
+    when runtime sizes allow it).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist()
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:

@@ -37,7 +37,18 @@ def current_feed_files(feed_files: DataFrame, max_broadcast_files: int = MAX_BRO
     newest = (feed_files.groupBy("file_name")
               .agg(F.max(F.struct("landed_at", "file_id")).alias("_v"))
               .select(F.col("_v.file_id").alias("file_id")))
-    return feed_files.join(broadcast_if_bounded(newest, max_broadcast_files), "file_id", "left_semi")
+    current = feed_files.join(broadcast_if_bounded(newest, max_broadcast_files), "file_id", "left_semi")
+    return spread_over_cores(current)
+
+
+def spread_over_cores(files: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound per file, so an input read as fewer splits than the cluster
+    has cores (a small table in one Parquet row group) is spread over all cores by
+    file id.  Inputs with enough splits keep their layout and are not shuffled."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_id")
+    return files
 
 
 def _first_present(header: Column, names: list[str]) -> tuple[Column, Column]:

@@ -71,6 +71,15 @@ def monthly_climatology(monthly: DataFrame) -> DataFrame:
                  F.max("temperature_celsius_max").alias("clim_max")))
 
 
+def daily_summary(observations: DataFrame) -> DataFrame:
+    """Daily statistics per station and calendar day of the reading time, the shape of
+    the feed's daily form: hours with a usable reading, mean, minimum and maximum."""
+    return (observations
+            .groupBy("station_id", F.to_date("obs_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_hours"), F.avg("temp_c").alias("mean_temp_c"),
+                 F.min("temp_c").alias("min_temp_c"), F.max("temp_c").alias("max_temp_c")))
+
+
 MONTHLY_ROLLUP_SQL = f"""
 WITH cur AS ({CURRENT_ROWS_SQL})
 SELECT station_id, CAST(year(obs_ts) AS INT) AS year, CAST(month(obs_ts) AS INT) AS month,
@@ -107,3 +116,9 @@ NORMALISE_OBSERVATIONS_SQL = f"""
 SELECT station_id, data_year, obs_ts, temp_c FROM ({CURRENT_ROWS_SQL}) c
 WHERE obs_ts IS NOT NULL AND temp_c IS NOT NULL AND NOT isnan(temp_c)
 """
+
+DAILY_SUMMARY_SQL = f"""
+SELECT station_id, CAST(obs_ts AS DATE) AS day, count(*) AS n_hours, avg(temp_c) AS mean_temp_c,
+       min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c
+FROM ({NORMALISE_OBSERVATIONS_SQL}) o GROUP BY station_id, CAST(obs_ts AS DATE)
+"""

@@ -46,6 +46,10 @@ def monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     return monthly.monthly_rollup(normalise_observations(spark, root))
 
 
+def daily_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.daily_summary(normalise_observations(spark, root))
+
+
 def yoy_delta(spark: SparkSession, root: str) -> DataFrame:
     return monthly.with_yoy_delta(monthly_rollup(spark, root))
 

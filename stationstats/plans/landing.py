@@ -31,6 +31,9 @@ from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import checkpoint_dir
 from stationstats.sinks.files import read_or_empty, write_partitioned
 
+# Affected partitions up to this count are pruned by value before the scan.
+MAX_PRUNED_PARTITIONS = 10_000
+
 INDEX_SCHEMA = "station_id string, data_year int, req_month int, fetched_at timestamp, fetch_id bigint"
 APPLIED_SCHEMA = "fetch_id bigint, batch string"
 
@@ -65,6 +68,21 @@ class Landing:
     def rows(self) -> DataFrame:
         return read_or_empty(self.spark, self.rows_path, self.schema).select(*self.schema.fieldNames())
 
+    def rows_in(self, parts: DataFrame) -> DataFrame:
+        """Stored rows of the (station, data year) partitions listed in ``parts``.
+
+        Up to :data:`MAX_PRUNED_PARTITIONS` partitions, their values become filters on
+        the partition columns, so only those folders are listed and read (the keys of
+        one batch's partitions, not data, reach the driver); beyond that the whole
+        table is scanned.  The semi-join keeps exactly the listed partitions."""
+        rows = self.rows()
+        if parts.limit(MAX_PRUNED_PARTITIONS + 1).count() <= MAX_PRUNED_PARTITIONS:
+            keys = parts.select(*INGEST_UNIT).distinct().collect()
+            stations = sorted({k["station_id"] for k in keys})
+            years = sorted({k["data_year"] for k in keys})
+            rows = rows.where(F.col("station_id").isin(stations) & F.col("data_year").isin(years))
+        return rows.join(broadcast_if_bounded(parts.select(*INGEST_UNIT).distinct()), INGEST_UNIT, "left_semi")
+
     def index(self) -> DataFrame:
         return read_or_empty(self.spark, self.index_path, INDEX_SCHEMA)
 
@@ -88,8 +106,7 @@ class Landing:
             new_rows = fresh.join(win_keys, [*UNIT, "fetch_id"], "left_semi")
             if self.reduce is not None:
                 new_rows = self.reduce(new_rows)
-            parts = broadcast_if_bounded(winners.select(*INGEST_UNIT).distinct())
-            kept = (self.rows().join(parts, INGEST_UNIT, "left_semi")
+            kept = (self.rows_in(winners.select(*INGEST_UNIT))
                     .join(broadcast_if_bounded(winners.select(*UNIT)), UNIT, "left_anti"))
             content = kept.unionByName(new_rows.select(*self.schema.fieldNames())).checkpoint(eager=True)
             write_partitioned(content, self.rows_path, INGEST_UNIT)

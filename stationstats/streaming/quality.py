@@ -32,8 +32,8 @@ def stream_quality_report(spark: SparkSession, source_path: str, schema: StructT
         changed = winners.select(*INGEST_UNIT).distinct()
         if not changed.limit(1).count():
             return
+        fresh = quality_report(landing.rows_in(changed))
         changed = broadcast_if_bounded(changed)
-        fresh = quality_report(landing.rows().join(changed, INGEST_UNIT, "left_semi"))
         old = read_or_empty(spark, records_path, QUALITY_SCHEMA)
         kept = old.join(changed.withColumnRenamed("data_year", "year"), ["station_id", "year"], "left_anti")
         kept.unionByName(fresh).checkpoint(eager=True).write.mode("overwrite").parquet(records_path)

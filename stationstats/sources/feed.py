@@ -32,6 +32,20 @@ REJECT_REASONS = ["bad_name", "empty", "long_row", "bad_date"]
 MAX_BROADCAST_FILES = 5_000_000
 
 
+def read_feed_folder(spark, path: str) -> DataFrame:
+    """Landed CSV files in a folder, one row per file, in the shape of the feed-file
+    table: ``file_id`` (a hash of the full path), ``request_id`` (null),
+    ``file_name``, ``landed_at`` (the file's modification time) and ``body`` (the
+    whole text).  Each file is read whole by one task; files are bounded in size."""
+    raw = spark.read.text(path, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"))
+
+
 def current_feed_files(feed_files: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """The newest version of every file name; older versions are superseded."""
     newest = (feed_files.groupBy("file_name")

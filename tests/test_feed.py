@@ -154,3 +154,14 @@ def test_matches_python_csv_parse(spark, data_dir):
         assert {r.file_name: r.reason for r in q.rejected_feed_files(spark, root).collect()} == rejected
         got = sorted(tuple(r) for r in q.feed_observations(spark, root).collect())
         assert got == sorted(rows)
+
+
+def test_folder_of_landed_files_reads_like_the_table(spark, tmp_path):
+    files = [("station_1_2023.csv", HOURLY), ("station_2_2023.csv", REORDERED), ("station_3_2023.csv", DAILY),
+             ("station_12345_2023.csv", SHORT_FORM), ("notes.txt", "not a feed file\n")]
+    for name, body in files:
+        (tmp_path / name).write_text(body, encoding="utf-8")
+    from_folder = feed.parse_feed_files(feed.current_feed_files(feed.read_feed_folder(spark, str(tmp_path))))
+    from_table = parse(spark, files)
+    assert sorted(tuple(r) for r in feed.feed_observations(from_folder).collect()) == \
+        sorted(tuple(r) for r in feed.feed_observations(from_table).collect())

@@ -30,3 +30,14 @@ def test_no_python_in_the_main_plans(spark, data_dir):
     for fn in (q.station_monthly_keyed, q.quality_report, q.feed_observations, q.reading_revisions):
         text = plan(fn(spark, root))
         assert "EvalPython" not in text and "PythonUDF" not in text and "MapInPandas" not in text
+
+
+def test_place_joins_broadcast_the_dimension(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    cross = q.station_monthly_cross(spark, root)
+    cross.count()
+    assert "BroadcastNestedLoopJoin" in plan(cross)
+    keyed = q.station_monthly_keyed(spark, root)
+    keyed.count()
+    text = plan(keyed)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

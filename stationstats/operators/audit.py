@@ -62,19 +62,18 @@ def conflicting_readings(current: DataFrame) -> DataFrame:
 def reading_revisions(readings: DataFrame) -> DataFrame:
     """Values revised between successive fetches of a unit, hour by hour.
 
-    Fetches of a unit are numbered by (fetched_at, fetch_id).  Rows are repartitioned
-    once by (unit, hour); the per-fetch hour summary and the window over fetch numbers
-    then reuse that partitioning, so the log is shuffled a single time.  An hour
-    qualifies when both the fetch and the one just before it hold exactly one distinct
-    usable temperature there, and the two differ."""
+    Fetches of a unit are numbered by (fetched_at, fetch_id) in a small per-fetch
+    table.  Rows are first reduced to one summary per (unit, hour, fetch) with partial
+    aggregation, so repeated copies collapse before any shuffle; the window over fetch
+    numbers then runs on those summaries.  An hour qualifies when both the fetch and
+    the one just before it hold exactly one distinct usable temperature there, and the
+    two differ."""
     fetches = (readings.groupBy(*UNIT, "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
                .withColumn("_seq", F.row_number().over(
                    Window.partitionBy(*UNIT).orderBy("fetched_at", "fetch_id"))))
     fetch_seq = broadcast_if_bounded(fetches.select(*UNIT, "fetch_id", "_seq"))
     value = valid_or_null("temp_c")
     hours = (readings.where(F.col("obs_ts").isNotNull())
-             .select(*UNIT, "fetch_id", "obs_ts", "temp_c")
-             .repartition(*UNIT, "obs_ts")
              .groupBy(*UNIT, "obs_ts", "fetch_id")
              .agg(F.count(value).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
              .join(fetch_seq, [*UNIT, "fetch_id"]))

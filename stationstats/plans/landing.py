@@ -114,8 +114,9 @@ class Landing:
                      .unionByName(winners.select(*UNIT, "fetched_at", "fetch_id"))
                      .checkpoint(eager=True))
             index.write.mode("overwrite").parquet(self.index_path)
-        (fresh.select("fetch_id").distinct().withColumn("batch", F.lit(label))
-         .write.mode("append").parquet(self.applied_path))
+        fresh_ids = fresh.select("fetch_id").distinct()
+        if fresh_ids.limit(1).count():
+            fresh_ids.withColumn("batch", F.lit(label)).write.mode("append").parquet(self.applied_path)
         return winners
 
 

@@ -109,10 +109,11 @@ def fetch_units(requests: DataFrame, transport: Callable[[dict], tuple[int, str]
 
 
 def land_responses(outcomes: DataFrame, path: str) -> None:
-    """Write successful non-empty responses partitioned by station and data year,
-    replacing only those partitions; failed or empty fetches leave earlier data alone."""
+    """Write successful non-empty responses partitioned by unit (station, data year,
+    month), replacing only the units fetched again; failed or empty fetches, and other
+    months of the same year, leave earlier data alone."""
     good = outcomes.where((F.col("status") == "ok") & F.col("body").isNotNull() & (F.trim("body") != ""))
-    write_partitioned(good, path, ["station_id", "data_year"])
+    write_partitioned(good, path, ["station_id", "data_year", "req_month"])
 
 
 def read_landed_responses(spark, path: str) -> DataFrame:

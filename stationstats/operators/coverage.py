@@ -105,9 +105,11 @@ def stale_units(readings: DataFrame) -> DataFrame:
     latest = (per_fetch.groupBy(*UNIT)
               .agg(F.max(F.struct("fetched_at", "fetch_id", "last_obs_ts")).alias("_l"))
               .select(*UNIT, "_l.fetch_id", "_l.fetched_at", "_l.last_obs_ts"))
-    month_end = F.add_months(F.make_date("data_year", "req_month", F.lit(1)), 1)
-    month_end_utc = F.make_timestamp(F.year(month_end), F.month(month_end), F.lit(1),
-                                     F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    december = F.col("req_month") == 12
+    month_end_utc = F.try_make_timestamp(
+        F.col("data_year") + F.when(december, 1).otherwise(0),
+        F.when(december, 1).otherwise(F.col("req_month") + 1),
+        F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     return latest.where(F.col("fetched_at") < month_end_utc)
 
 

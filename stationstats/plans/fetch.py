@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.plans.extract import extract_and_profile
+from stationstats.session import checkpoint_dir
 from stationstats.sources.remote import fetch_units, land_responses, read_landed_responses
 
 
@@ -21,7 +22,7 @@ def responses_as_feed_files(responses: DataFrame) -> DataFrame:
         F.xxhash64("station_id", "data_year", "req_month").alias("file_id"),
         F.lit(None).cast("bigint").alias("request_id"),
         name.alias("file_name"),
-        F.make_timestamp(F.col("data_year"), F.col("req_month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
+        F.try_make_timestamp(F.col("data_year"), F.col("req_month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
                          F.lit("UTC")).alias("landed_at"),
         F.col("body"))
 
@@ -36,6 +37,7 @@ def fetch_and_profile(requests: DataFrame, out_dir: str, transport: Callable | N
     kwargs = {"partitions": partitions}
     if sleep is not None:
         kwargs["sleep"] = sleep
+    checkpoint_dir(requests.sparkSession)
     outcomes = fetch_units(requests, transport, **kwargs).checkpoint(eager=True)
     land_responses(outcomes, f"{out_dir}/responses")
     spark = requests.sparkSession

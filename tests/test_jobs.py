@@ -74,3 +74,15 @@ def test_refresh_gate_and_rerun(spark, tmp_path):
     assert [(r.station_name, r.temperature_celsius_avg) for r in again.collect()] == [("One", 5.0)]
     after = files_under(state)
     assert after == before
+
+
+def test_command_line_jobs(spark, tmp_path, data_dir):
+    from stationstats.__main__ import main
+    root = f"{data_dir}/sf0.001"
+    published = main(["transform", "--feed", f"{root}/feed_files.parquet", "--places", f"{root}/places.parquet",
+                      "--out", str(tmp_path / "pub")])
+    reports = main(["analyse", "--csv", str(tmp_path / "pub"), "--out", str(tmp_path / "analysis")])
+    assert published.count() > 0
+    assert {r.report for r in reports.collect()} <= {
+        "avg_temp_by_station_year", "monthly_temp_variations", "yoy_temp_change", "extreme_high_temps",
+        "extreme_low_temps"}

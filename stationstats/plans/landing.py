@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from stationstats.columns import INGEST_UNIT, READINGS_COLUMNS, UNIT
 from stationstats.operators.current import latest_fetches
-from stationstats.operators.joins import broadcast_if_bounded
+from stationstats.operators.joins import broadcast_if_bounded, unpersist_all
 from stationstats.session import checkpoint_dir
 from stationstats.sinks.files import read_or_empty, write_partitioned
 
@@ -68,7 +68,7 @@ class Landing:
     def rows(self) -> DataFrame:
         return read_or_empty(self.spark, self.rows_path, self.schema).select(*self.schema.fieldNames())
 
-    def rows_in(self, parts: DataFrame) -> DataFrame:
+    def rows_in(self, parts: DataFrame, release: list | None = None) -> DataFrame:
         """Stored rows of the (station, data year) partitions listed in ``parts``.
 
         Up to :data:`MAX_PRUNED_PARTITIONS` partitions, their values become filters on
@@ -81,7 +81,8 @@ class Landing:
             stations = sorted({k["station_id"] for k in keys})
             years = sorted({k["data_year"] for k in keys})
             rows = rows.where(F.col("station_id").isin(stations) & F.col("data_year").isin(years))
-        return rows.join(broadcast_if_bounded(parts.select(*INGEST_UNIT).distinct()), INGEST_UNIT, "left_semi")
+        keys = broadcast_if_bounded(parts.select(*INGEST_UNIT).distinct(), release=release)
+        return rows.join(keys, INGEST_UNIT, "left_semi")
 
     def index(self) -> DataFrame:
         return read_or_empty(self.spark, self.index_path, INDEX_SCHEMA)
@@ -92,8 +93,9 @@ class Landing:
     def apply(self, batch: DataFrame, label: str = "batch") -> DataFrame:
         """Merge the fetches of ``batch`` (readings rows, whole fetches).  Returns the
         replaced units with their new fetch (materialised, so cheap to reuse)."""
+        cached: list = []
         applied_ids = self.applied().select("fetch_id").distinct()
-        fresh = batch.join(broadcast_if_bounded(applied_ids), "fetch_id", "left_anti")
+        fresh = batch.join(broadcast_if_bounded(applied_ids, release=cached), "fetch_id", "left_anti")
         offered = latest_fetches(fresh)
         held = self.index().select(*UNIT, F.struct("fetched_at", "fetch_id").alias("_held"))
         winners = (offered.join(held, UNIT, "left")
@@ -102,21 +104,22 @@ class Landing:
                    .checkpoint(eager=True))
         n_replaced = winners.count()
         if n_replaced:
-            win_keys = broadcast_if_bounded(winners.select(*UNIT, "fetch_id"))
+            win_keys = broadcast_if_bounded(winners.select(*UNIT, "fetch_id"), release=cached)
             new_rows = fresh.join(win_keys, [*UNIT, "fetch_id"], "left_semi")
             if self.reduce is not None:
                 new_rows = self.reduce(new_rows)
-            kept = (self.rows_in(winners.select(*INGEST_UNIT))
-                    .join(broadcast_if_bounded(winners.select(*UNIT)), UNIT, "left_anti"))
+            kept = (self.rows_in(winners.select(*INGEST_UNIT), release=cached)
+                    .join(broadcast_if_bounded(winners.select(*UNIT), release=cached), UNIT, "left_anti"))
             content = kept.unionByName(new_rows.select(*self.schema.fieldNames())).checkpoint(eager=True)
             write_partitioned(content, self.rows_path, INGEST_UNIT)
-            index = (self.index().join(broadcast_if_bounded(winners.select(*UNIT)), UNIT, "left_anti")
+            index = (self.index().join(broadcast_if_bounded(winners.select(*UNIT), release=cached), UNIT, "left_anti")
                      .unionByName(winners.select(*UNIT, "fetched_at", "fetch_id"))
                      .checkpoint(eager=True))
             index.write.mode("overwrite").parquet(self.index_path)
         fresh_ids = fresh.select("fetch_id").distinct()
         if fresh_ids.limit(1).count():
             fresh_ids.withColumn("batch", F.lit(label)).write.mode("append").parquet(self.applied_path)
+        unpersist_all(cached)
         return winners
 
 

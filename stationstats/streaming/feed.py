@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationstats.operators.joins import broadcast_if_bounded
+from stationstats.operators.joins import broadcast_if_bounded, unpersist_all
 from stationstats.session import checkpoint_dir
 from stationstats.sinks.files import read_or_empty, write_partitioned
 from stationstats.sources import feed
@@ -55,6 +55,7 @@ class FeedStore:
     def apply(self, batch: DataFrame) -> None:
         """Replace every file name whose newest version in ``batch`` is newer than the
         one held: its rows become the new version's, or none when it is rejected."""
+        cached: list = []
         scanned = batch.where(feed.is_scanned_name(F.col("file_name")))
         offered = feed.current_feed_files(scanned)
         held = (self.rows().where(F.col("line_no") == 0)
@@ -72,12 +73,14 @@ class FeedStore:
         versions = parsed.select("file_name", "file_id", "landed_at", "reason")
         lines = feed.feed_observations(parsed).join(versions, "file_name")
         new_rows = markers.unionByName(lines).withColumn("bucket", _bucket(self.n_buckets))
-        names = broadcast_if_bounded(parsed.select("file_name", _bucket(self.n_buckets).alias("bucket")))
-        buckets = broadcast_if_bounded(names.select("bucket").distinct())
+        names = broadcast_if_bounded(parsed.select("file_name", _bucket(self.n_buckets).alias("bucket")),
+                                     release=cached)
+        buckets = broadcast_if_bounded(names.select("bucket").distinct(), release=cached)
         kept = (self.rows().join(buckets, "bucket", "left_semi")
                 .join(names.select("file_name"), "file_name", "left_anti"))
         content = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
         write_partitioned(content, self.path, ["bucket"])
+        unpersist_all(cached)
 
 
 FEED_FILES_SCHEMA = "file_id bigint, request_id bigint, file_name string, landed_at timestamp, body string"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationstats.columns import INGEST_UNIT
-from stationstats.operators.joins import broadcast_if_bounded
+from stationstats.operators.joins import broadcast_if_bounded, unpersist_all
 from stationstats.operators.quality import quality_report
 from stationstats.plans.landing import Landing
 from stationstats.sinks.files import read_or_empty
@@ -32,11 +32,13 @@ def stream_quality_report(spark: SparkSession, source_path: str, schema: StructT
         changed = winners.select(*INGEST_UNIT).distinct()
         if not changed.limit(1).count():
             return
-        fresh = quality_report(landing.rows_in(changed))
-        changed = broadcast_if_bounded(changed)
+        cached: list = []
+        fresh = quality_report(landing.rows_in(changed, release=cached), release=cached)
+        changed = broadcast_if_bounded(changed, release=cached)
         old = read_or_empty(spark, records_path, QUALITY_SCHEMA)
         kept = old.join(changed.withColumnRenamed("data_year", "year"), ["station_id", "year"], "left_anti")
         kept.unionByName(fresh).checkpoint(eager=True).write.mode("overwrite").parquet(records_path)
+        unpersist_all(cached)
 
     run_until_caught_up(read_arrivals(spark, source_path, schema, max_files), merge, checkpoint_path)
     return read_or_empty(spark, records_path, QUALITY_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.columns import PUBLISHED_COLUMNS
+from stationstats.operators.current import CURRENT_ROWS_SQL
 from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.operators.monthly import YOY_DELTA_SQL
 from stationstats.sources.places import PLACE_DIMENSION_SQL
@@ -76,3 +77,15 @@ STATION_MONTHLY_CROSS_SQL = f"""
 SELECT {_PUBLISHED_SELECT}
 FROM ({YOY_DELTA_SQL}) m CROSS JOIN ({PLACE_DIMENSION_SQL}) p
 """
+
+UNLINKED_STATIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT station_id FROM ({CURRENT_ROWS_SQL}) c),
+l AS ({STATION_LINKS_SQL})
+SELECT s.station_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM station_registry r WHERE r.station_id = s.station_id) THEN 'unregistered'
+            WHEN l.link IS NULL THEN 'no_link'
+            ELSE 'unknown_place' END AS reason,
+       l.link
+FROM s LEFT JOIN l USING (station_id)
+WHERE l.link IS NULL OR NOT EXISTS (SELECT 1 FROM places p WHERE p.id = l.link)
+"""

@@ -165,3 +165,36 @@ def test_folder_of_landed_files_reads_like_the_table(spark, tmp_path):
     from_table = parse(spark, files)
     assert sorted(tuple(r) for r in feed.feed_observations(from_folder).collect()) == \
         sorted(tuple(r) for r in feed.feed_observations(from_table).collect())
+
+
+def test_file_quality_matches_python(spark, data_dir):
+    import statistics
+    root = f"{data_dir}/sf0.01"
+    parsed = feed.parse_feed_files(feed.current_feed_files(spark.read.parquet(f"{root}/feed_files.parquet")))
+    got = {r.file_name: r for r in feed.file_quality(parsed).collect()}
+    accepted = {r.file_name: r.body for r in feed.accepted_files(parsed).select("file_name", "body").collect()}
+    expected = {}
+    for name, body in accepted.items():
+        text = body[1:] if body.startswith("\ufeff") else body
+        lines = [line for line in re.split(r"\r?\n", text) if line.strip()]
+        header = [h.strip() for h in next(csv.reader([lines[0]], skipinitialspace=True))]
+        data = [next(csv.reader([line], skipinitialspace=True)) for line in lines[1:]]
+        if not data:
+            continue
+
+        def value(r, col):
+            i = header.index(col)
+            return r[i].strip() or None if i < len(r) else None
+        nulls = {h: sum(value(r, h) is None for r in data) for h in dict.fromkeys(header)}
+        tcol = next((c for c in feed.TIME_HEADERS if c in header), None)
+        days = {dt.date.fromisoformat(value(r, tcol)[:10]) for r in data if tcol and value(r, tcol)}
+        span = [min(days) + dt.timedelta(days=i) for i in range((max(days) - min(days)).days + 1)] if days else []
+        mcol = next((c for c in feed.MEASURE_HEADERS if c in header), None)
+        vals = [float(value(r, mcol)) for r in data if mcol and value(r, mcol) is not None]
+        out = 0
+        if len(vals) > 1 and statistics.stdev(vals) > 0:
+            m, sd = statistics.fmean(vals), statistics.stdev(vals)
+            out = sum(v < m - 3 * sd or v > m + 3 * sd for v in vals)
+        expected[name] = (len(data), {k: v for k, v in nulls.items() if v}, [d for d in span if d not in days], out)
+    assert {k: (r.record_count, dict(r.null_counts), r.missing_dates, r.temperature_outliers)
+            for k, r in got.items()} == expected

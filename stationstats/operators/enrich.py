@@ -20,11 +20,11 @@ def station_monthly_keyed(monthly: DataFrame, links: DataFrame, places: DataFram
                           max_broadcast_places: int = MAX_BROADCAST_PLACES) -> DataFrame:
     """Monthly rows (with deltas) joined to each station's place through its registry
     link.  Stations without a usable link, and links that match no place, drop out; a
-    place listed twice gives two rows.  Both dimension sides are broadcast after a
-    size check, so the monthly rows are never shuffled for the join."""
-    place_by_id = broadcast_if_bounded(places, max_broadcast_places)
-    station_place = (broadcast_if_bounded(links.where(F.col("link").isNotNull()), max_broadcast_places)
-                     .join(place_by_id, F.col("link") == F.col("climate_id"))
+    place listed twice gives two rows.  Links and places (both dimension-sized) are
+    joined first; the resulting station-to-place table is broadcast after a size
+    check, so the monthly rows are never shuffled for the join."""
+    station_place = (links.where(F.col("link").isNotNull())
+                     .join(places, F.col("link") == F.col("climate_id"))
                      .drop("link"))
     station_place = broadcast_if_bounded(station_place, max_broadcast_places)
     return monthly.join(station_place, "station_id").select(*PUBLISHED_COLUMNS)

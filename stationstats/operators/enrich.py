@@ -43,6 +43,14 @@ def station_monthly_cross(monthly: DataFrame, places: DataFrame,
     return monthly.crossJoin(dim).select(*PUBLISHED_COLUMNS)
 
 
+def attach_places(monthly: DataFrame, places: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The published table: monthly rows joined to places through ``links``
+    (``station_id, link``) when a mapping is given, else crossed with every place."""
+    if links is None:
+        return station_monthly_cross(monthly, places)
+    return station_monthly_keyed(monthly, links, places)
+
+
 def unlinked_stations(current: DataFrame, links: DataFrame, places: DataFrame) -> DataFrame:
     """Stations with current rows that cannot be enriched, with the reason:
     ``unregistered`` (no registry row), ``no_link`` (blank link) or ``unknown_place``

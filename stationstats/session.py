@@ -18,7 +18,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "stationstats",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Session with the settings the jobs expect: UTC clock, AQE on, no web UI."""
+    """Session with the settings the jobs expect: UTC clock, AQE on, no web UI, and
+    checkpoint files removed once their plans are no longer referenced (merge loops
+    checkpoint every batch)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "stationstats",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -80,6 +80,20 @@ def daily_summary(observations: DataFrame) -> DataFrame:
                  F.min("temp_c").alias("min_temp_c"), F.max("temp_c").alias("max_temp_c")))
 
 
+def station_year_extremes(observations: DataFrame) -> DataFrame:
+    """Per station and calendar year of the reading time: usable hours, the highest
+    and lowest temperature, and the earliest hour each was reached.  One partially
+    aggregated pass; ``min_by`` over (value, time) picks the earliest of tied hours."""
+    t = F.col("temp_c")
+    return (observations
+            .groupBy("station_id", F.year("obs_ts").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_hours"),
+                 F.max(t).alias("max_temp_c"),
+                 F.min_by("obs_ts", F.struct(-t, F.col("obs_ts"))).alias("max_at"),
+                 F.min(t).alias("min_temp_c"),
+                 F.min_by("obs_ts", F.struct(t, F.col("obs_ts"))).alias("min_at")))
+
+
 MONTHLY_ROLLUP_SQL = f"""
 WITH cur AS ({CURRENT_ROWS_SQL})
 SELECT station_id, CAST(year(obs_ts) AS INT) AS year, CAST(month(obs_ts) AS INT) AS month,
@@ -122,3 +136,10 @@ SELECT station_id, CAST(obs_ts AS DATE) AS day, count(*) AS n_hours, avg(temp_c)
        min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c
 FROM ({NORMALISE_OBSERVATIONS_SQL}) o GROUP BY station_id, CAST(obs_ts AS DATE)
 """
+
+STATION_YEAR_EXTREMES_SQL = f"""
+SELECT station_id, CAST(year(obs_ts) AS INT) AS year, count(*) AS n_hours,
+       max(temp_c) AS max_temp_c, arg_min(obs_ts, (-temp_c, obs_ts)) AS max_at,
+       min(temp_c) AS min_temp_c, arg_min(obs_ts, (temp_c, obs_ts)) AS min_at
+FROM ({NORMALISE_OBSERVATIONS_SQL}) o GROUP BY station_id, year(obs_ts)
+"""

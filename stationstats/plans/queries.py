@@ -50,6 +50,10 @@ def daily_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
     return monthly.daily_summary(normalise_observations(spark, root))
 
 
+def station_year_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.station_year_extremes(normalise_observations(spark, root))
+
+
 def yoy_delta(spark: SparkSession, root: str) -> DataFrame:
     return monthly.with_yoy_delta(monthly_rollup(spark, root))
 

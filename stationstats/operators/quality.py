@@ -268,3 +268,17 @@ SELECT station_id, CAST(year(obs_ts) AS INT) AS year, CAST(month(obs_ts) AS INT)
        count(DISTINCT obs_ts) / (day(last_day(min(obs_ts))) * 24.0) AS completeness
 FROM {_BANDED} WHERE obs_ts IS NOT NULL GROUP BY station_id, year(obs_ts), month(obs_ts)
 """
+
+# The quality records as read back from their JSON output, one row per unit.
+QUALITY_REPORT_JSON_SQL = f"""
+SELECT 'station_' || c.station_id || '_' || CAST(c.data_year AS VARCHAR) AS unit, c.station_id,
+       c.data_year AS year, c.record_count,
+       CAST(coalesce(n.k, 0) AS INT) AS n_null_columns, CAST(coalesce(m.k, 0) AS INT) AS n_missing_dates,
+       o.temperature_outliers
+FROM ({UNIT_RECORD_COUNTS_SQL}) c
+LEFT JOIN (SELECT station_id, data_year, count(*) AS k FROM ({NULL_PROFILE_SQL}) np GROUP BY ALL) n
+  USING (station_id, data_year)
+LEFT JOIN (SELECT station_id, data_year, count(*) AS k FROM ({MISSING_DAYS_SQL}) md GROUP BY ALL) m
+  USING (station_id, data_year)
+JOIN ({OUTLIER_COUNTS_SQL}) o USING (station_id, data_year)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.operators import reports as rep
+from stationstats.operators.enrich import STATION_MONTHLY_KEYED_SQL
 from stationstats.sinks.files import (
     describe_reports_document,
     load_table,
@@ -52,3 +53,14 @@ def analyse(spark: SparkSession, csv_path: str, table_path: str, json_path: str,
     reports = rep.run_reports(published)
     write_text_document(reports_document(reports, report_orders()), json_path)
     return rep.reports_long(reports)
+
+
+def reports_json_sql(table_sql: str = STATION_MONTHLY_KEYED_SQL) -> str:
+    """DuckDB statement of what :func:`write_reports_json` describes, over ``table_sql``."""
+    sqls = rep.report_sql(table_sql)
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report, count(*) AS n_rows, '{','.join(REPORT_COLUMNS[name])}' AS columns "
+        f"FROM ({sqls[name]}) r" for name in rep.REPORT_NAMES)
+
+
+REPORTS_JSON_SQL = reports_json_sql()

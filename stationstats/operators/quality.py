@@ -282,3 +282,18 @@ LEFT JOIN (SELECT station_id, data_year, count(*) AS k FROM ({MISSING_DAYS_SQL})
   USING (station_id, data_year)
 JOIN ({OUTLIER_COUNTS_SQL}) o USING (station_id, data_year)
 """
+
+QUALITY_REPORT_SQL = f"""
+WITH np AS ({NULL_PROFILE_SQL}), md AS ({MISSING_DAYS_SQL}),
+nm AS (SELECT station_id, data_year, map_from_entries(list((column_name, null_count))) AS null_counts
+       FROM np GROUP BY ALL),
+ml AS (SELECT station_id, data_year, list(missing_date ORDER BY missing_date) AS missing_dates
+       FROM md GROUP BY ALL)
+SELECT c.station_id, c.data_year AS year, c.record_count,
+       coalesce(nm.null_counts, CAST(MAP {{}} AS MAP(VARCHAR, BIGINT))) AS null_counts,
+       coalesce(ml.missing_dates, CAST([] AS DATE[])) AS missing_dates,
+       o.temperature_outliers
+FROM ({UNIT_RECORD_COUNTS_SQL}) c
+LEFT JOIN nm USING (station_id, data_year) LEFT JOIN ml USING (station_id, data_year)
+JOIN ({OUTLIER_COUNTS_SQL}) o USING (station_id, data_year)
+"""

@@ -41,3 +41,22 @@ def test_place_joins_broadcast_the_dimension(spark, data_dir):
     keyed.count()
     text = plan(keyed)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_shuffle_fallback_gives_the_same_rows(spark, data_dir):
+    from helpers import same_rows
+
+    from stationstats.operators import enrich, monthly
+    from stationstats.operators.current import current_rows
+    from stationstats.sources.tables import read_table
+
+    root = f"{data_dir}/odd"
+    readings = read_table(spark, root, "readings")
+    small = current_rows(readings, max_broadcast_units=0)
+    assert same_rows(small.collect(), current_rows(readings).collect())
+    rolled = monthly.with_yoy_delta(monthly.monthly_rollup(monthly.normalise_observations(current_rows(readings))))
+    links, places = q.links(spark, root), q.places(spark, root)
+    assert same_rows(enrich.station_monthly_keyed(rolled, links, places, max_broadcast_places=0).collect(),
+                     enrich.station_monthly_keyed(rolled, links, places).collect())
+    assert same_rows(enrich.station_monthly_cross(rolled, places, max_broadcast_places=0).collect(),
+                     enrich.station_monthly_cross(rolled, places).collect())

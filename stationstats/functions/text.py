@@ -22,8 +22,9 @@ def is_blank(c: Column) -> Column:
 
 
 def collapse_ws(c: Column) -> Column:
-    """Trim and turn inner runs of white space into one space."""
-    return F.regexp_replace(strip_ws(c), r"\s+", " ")
+    """Turn every run of white space into one space, then drop the spaces left at
+    either end (the same as trimming first, with one pattern instead of two)."""
+    return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
 def csv_raw_fields(line: Column) -> Column:

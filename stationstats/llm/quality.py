@@ -111,8 +111,10 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id: str, text: str) -> np.
     if not target.sum():
         return np.zeros(BUCKETS, np.int64)
     raw = target + counts.get(False, 0)
-    share = [(c + 1) / (c.sum() + BUCKETS) for c in (target, raw)]
-    return np.rint(np.log(share[0] / share[1]) * FIXED_POINT).astype(np.int64)
+    # One extra count a bucket on either side, with the raw corpus brought to the target's
+    # size: an n-gram too rare to be expected in the target then says nothing by its absence.
+    expected = raw * (target.sum() / raw.sum())
+    return np.rint(np.log((target + 1) / (expected + 1)) * FIXED_POINT).astype(np.int64)
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, id: str = "doc_id",

@@ -38,8 +38,8 @@ def test_measures_match_brute_force(spark):
 
 def test_held_out_verdicts_follow_the_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
-    fit = labels.where("doc_id % 2 = 0 and quality = 1 and toxic = 0")
-    judged = (judge_quality(docs, fit).join(labels.where("doc_id % 2 = 1"), "doc_id").where("not base_failed")
+    fit = labels.where("hash(doc_id) % 5 <> 0 and quality = 1 and toxic = 0")
+    judged = (judge_quality(docs, fit).join(labels.where("hash(doc_id) % 5 = 0"), "doc_id").where("not base_failed")
               .groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")))
     kept = {r["quality"]: r["kept"] for r in judged.collect()}
     assert kept[1] >= 0.99 and kept[0] <= 0.2

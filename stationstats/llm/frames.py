@@ -17,9 +17,11 @@ def column(name: str) -> Column:
 
 
 def packed(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row``, a struct of all columns but ``text``, and ``text`` with null made empty."""
+    """``row``, a struct of all columns but ``text``, and ``text`` a string or binary
+    column, with null made empty."""
     rest = [column(c) for c in docs.columns if c != text] or [F.lit(True).alias("row")]
-    return docs.select(F.struct(*rest).alias("row"), F.coalesce(column(text), F.lit("")).alias("text"))
+    return docs.select(F.struct(*rest).alias("row"), F.coalesce(
+        column(text), F.lit("").cast(docs.schema[text].dataType)).alias("text"))
 
 
 def unpacked(out: DataFrame, docs: DataFrame, text: str = "text", replaces_text: bool = False) -> DataFrame:

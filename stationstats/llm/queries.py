@@ -6,12 +6,25 @@ piece or hit, with digests of the long results so that they can be compared.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationstats.llm.bpe import with_byte_tokens, with_decoded_text
+from stationstats.llm.packing import packed_sequences
 from stationstats.llm.passages import remove_repeated_passages
 from stationstats.llm.quality import judge_quality
 from stationstats.llm.simhash import simhash_components
+from stationstats.llm.token_files import read_token_files, write_token_files
+from stationstats.llm.tokens import tokenizer_file, with_word_tokens
+from stationstats.session import work_dir
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,3 +57,34 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of each document and whether it is good enough to train on."""
     return judge_quality(table(spark, root, "documents"), trusted_documents(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, one row a piece."""
+    tokens = with_word_tokens(table(spark, root, "documents").select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), end_id=2)
+    return packed_sequences(tokens.drop("text")).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def byte_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Each text encoded to byte-level tokens and decoded again."""
+    content = tokenizer_file(BYTE_TOKENIZER)
+    tokens = with_byte_tokens(table(spark, root, "documents").select("doc_id", "text"), content).drop("text")
+    return with_decoded_text(tokens, content).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written to token files and read back: each one's place and a checksum of its ids."""
+    path = work_dir(spark, "token-files")
+    write_token_files(table(spark, root, "documents"), path, tokenizer_file(WORD_TOKENIZER), end_id=1)
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["tokens"]
+            raw, ends = np.ascontiguousarray(ids.values, "<u4"), ids.offsets.to_numpy()
+            yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": batch["n_tokens"],
+                                   "ids_crc32": pa.array([zlib.crc32(raw[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())})
+
+    return read_token_files(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

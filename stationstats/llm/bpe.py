@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from stationstats.llm.frames import packed, unpacked
 from stationstats.llm.tokens import MEMORY, Remembered, byte_letters, little_endian
-from stationstats.llm.words import BYTE_BASE, Rolling, Words, text_blocks
+from stationstats.llm.words import Words, range_hashes, text_blocks
 
 # How byte-level vocabularies split a text before encoding.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -150,8 +150,7 @@ def encode_block(texts: pa.Array, vocab: Vocabulary, known: Remembered) -> tuple
     if not pc.any(odd).as_py():
         words = Words(texts)
         starts, ends = spaced_pieces(words)
-        hashes = Rolling(words.data.astype(np.uint64) + np.uint64(1), BYTE_BASE).ranges(starts, ends)
-        ids, sizes = known.all(words.data, starts, ends, hashes)
+        ids, sizes = known.all(words.data, starts, ends, range_hashes(words.data, starts, ends))
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, words.offsets)]
     out, split = [], regex.compile("(" + "|".join(map(regex.escape, vocab.special)) + ")")
     for i, rare in enumerate(odd.to_pylist()):
@@ -165,10 +164,21 @@ def encode_block(texts: pa.Array, vocab: Vocabulary, known: Remembered) -> tuple
     return np.concatenate(out), np.append(0, np.cumsum([len(ids) for ids in out]))
 
 
-def with_byte_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def decoded_texts(vocab: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The text of each document's ids; bytes that are no UTF-8 become replacement characters."""
+    data, sizes = vocab.decode(ids)
+    raw, ends = data.tobytes(), np.append(0, np.cumsum(sizes))[bounds].tolist()
+    return pa.array([raw[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def with_byte_tokens(docs: DataFrame, tokenizer: str, decoded: bool = False, text: str = "text") -> DataFrame:
     """``docs`` with ``tokens``, the ids of each text as packed unsigned 32-bit
-    little-endian integers.  ``tokenizer`` is the content of a byte-level JSON file.
-    Null and empty texts have no ids; an input column named ``tokens`` is replaced."""
+    little-endian integers, and on request ``decoded``, the text that these ids give.
+
+    ``tokenizer`` is the content of a byte-level JSON file.  Null and empty texts have no
+    ids; repeated rows and an empty table need no care; input columns named like the
+    results are replaced.
+    """
     rows = packed(docs, text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,17 +186,17 @@ def with_byte_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
         for batch in batches:
             at = 0
             for texts in text_blocks(batch["text"]):
-                yield pa.record_batch({"row": batch["row"].slice(at, len(texts)), "text": texts,
-                                       "tokens": little_endian(*encode_block(texts, vocab, known))})
+                ids, bounds = encode_block(texts, vocab, known)
+                out = {"row": batch["row"].slice(at, len(texts)), "text": texts, "tokens": little_endian(ids, bounds)}
+                yield pa.record_batch(out | ({"decoded": decoded_texts(vocab, ids, bounds)} if decoded else {}))
                 at += len(texts)
 
-    schema = StructType([*rows.schema, StructField("tokens", BinaryType())])
+    schema = StructType([*rows.schema, StructField("tokens", BinaryType()), *[StructField("decoded", StringType())] * decoded])
     return unpacked(rows.mapInArrow(encode, schema), docs, text, replaces_text=True)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer: str, tokens: str = "tokens") -> DataFrame:
-    """``docs`` with ``decoded``, the text of packed ids; bytes that are no UTF-8 become
-    replacement characters.  Null counts as no ids, an empty text."""
+    """``docs`` with ``decoded``, the text of packed ids; null counts as no ids."""
     rows = packed(docs, tokens)
     schema = StructType([*rows.schema, StructField("decoded", StringType())])
 
@@ -196,10 +206,8 @@ def with_decoded_text(docs: DataFrame, tokenizer: str, tokens: str = "tokens") -
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 packs = part["text"].to_pylist()
-                data, sizes = vocab.decode(np.frombuffer(b"".join(packs), "<u4").astype(np.int64))
-                ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum([len(p) // 4 for p in packs]))]
-                raw = data.tobytes()
-                yield pa.record_batch({"row": part["row"], "text": part["text"], "decoded": pa.array(
-                    [raw[a:b].decode(errors="replace") for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.string())})
+                bounds = np.append(0, np.cumsum([len(p) // 4 for p in packs]))
+                ids = np.frombuffer(b"".join(packs), "<u4").astype(np.int64)
+                yield pa.record_batch({"row": part["row"], "text": part["text"], "decoded": decoded_texts(vocab, ids, bounds)})
 
     return unpacked(rows.mapInArrow(decode, schema), docs, tokens, replaces_text=True)

@@ -3,7 +3,7 @@
 A piece of ``n`` tokens costs time in proportion to ``n`` and, for attention, to ``n``
 squared.  Documents go in descending length to the sequence that costs least so far among
 those with room; a document is cut only if no sequence has room for all of it.  Each task
-packs a few million tokens at a time, so neither a shuffle nor a large buffer is needed.
+packs some two million tokens at a time, so neither a shuffle nor a large buffer is needed.
 
 The room given out is exactly the number of tokens.  What is left after the full sequences
 goes to shorter ones whose lengths are powers of two, which need no padding.
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from stationstats.llm.frames import packed, unpacked
+from stationstats.llm.tokens import document_ids, little_endian, word_ids
+from stationstats.llm.words import word_blocks
 
 SEQUENCE = 4096
 # Tokens at which the attention of a piece costs as much as all else.
 EVEN_AT = 8192
-# Tokens packed together: some 1,000 sequences.
-TOKENS_AT_ONCE = 4 << 20
+# Tokens packed together: some 500 sequences.
+TOKENS_AT_ONCE = 2 << 20
 
 
 def sequence_rooms(total: int, length: int) -> np.ndarray:
@@ -51,45 +53,48 @@ def pieces(sizes: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int,
             start, left = start + size, left - size
 
 
-def packed_sequences(docs: DataFrame, length: int = SEQUENCE, tokens: str = "tokens") -> DataFrame:
-    """One row a piece: the columns of its document, ``tokens`` cut to the piece, ``start``
-    in the document, ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` there.
+def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE, text: str = "text") -> DataFrame:
+    """One row a piece: the other columns of its document, ``tokens`` of the piece as packed
+    unsigned 32-bit little-endian integers, ``start`` in the document, ``length``,
+    ``doc_tokens``, ``sequence_id`` and ``offset`` there.
 
-    ``tokens`` holds packed 32-bit integers.  Every token lies in one piece, pieces fill a
-    sequence without gaps, and sequences are ``length`` or a smaller power of two long.
-    Documents without tokens (null or empty) have no piece; repeated rows are packed each;
-    an empty table gives none.  Input columns named like the results are replaced.
+    A document's tokens are those of ``tokenizer`` (see :mod:`.tokens`) and ``end_id``.  Each
+    lies in one piece, pieces fill a sequence without gaps, and sequences are ``length`` or
+    a smaller power of two long.  Null and empty texts have ``end_id`` alone; repeated rows
+    are packed each; an empty table gives none.  Input columns named like the results are
+    replaced.
     """
-    rows = packed(docs, tokens)
+    rows = packed(docs, text)
     schema = StructType([rows.schema["row"], StructField("tokens", BinaryType()), *(
         StructField(c, LongType()) for c in ("start", "length", "doc_tokens", "sequence_id", "offset"))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 33
+        known, sequence = word_ids(tokenizer), TaskContext.get().partitionId() << 33
 
-        def full(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def full(held: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
-            table = pa.Table.from_batches(held).combine_chunks()
-            texts = table["text"].to_pylist()
-            sizes = np.array([len(t) // 4 for t in texts], np.int64)
-            found = np.array(list(pieces(sizes, length)), np.int64).reshape(-1, 5)
+            row, ids, sizes = pa.chunked_array([h[0] for h in held]), *(np.concatenate(part) for part in list(zip(*held))[1:])
+            found = np.array(list(pieces(sizes, length)), np.int64)
             found = found[np.lexsort((found[:, 1], found[:, 0]))]
             doc, start, size, at, offset = found.T
-            yield from pa.table({
-                "row": table["row"].take(pa.array(doc)),
-                "tokens": pa.array([texts[d][4 * s:4 * (s + n)] for d, s, n in found[:, :3].tolist()], pa.binary()),
-                "start": start, "length": size, "doc_tokens": sizes[doc], "sequence_id": at + sequence, "offset": offset,
-            }).to_batches(max_chunksize=10_000)
-            sequence += int(at.max(initial=-1)) + 1
+            # In this order the pieces follow each other as their tokens do.
+            tokens = little_endian(ids, np.append(0, np.cumsum(size)))
+            yield from pa.table({"row": row.take(pa.array(doc)), "tokens": tokens, "start": start, "length": size,
+                                 "doc_tokens": sizes[doc], "sequence_id": at + sequence, "offset": offset}).to_batches()
+            sequence += int(at.max()) + 1
 
         held, amount = [], 0
         for batch in batches:
-            held.append(batch)
-            amount += batch["text"].nbytes // 4
-            if amount >= TOKENS_AT_ONCE:
-                yield from full(held)
-                held, amount = [], 0
+            at = 0
+            for words in word_blocks(batch["text"]):
+                ids, bounds = document_ids(words, known, end_id)
+                held.append((batch["row"].slice(at, len(words.texts)), ids, np.diff(bounds)))
+                at += len(words.texts)
+                amount += len(ids)
+                if amount >= TOKENS_AT_ONCE:
+                    yield from full(held)
+                    held, amount = [], 0
         if held:
             yield from full(held)
 
-    return unpacked(rows.mapInArrow(pack, schema), docs, tokens)
+    return unpacked(rows.mapInArrow(pack, schema), docs, text)

@@ -14,18 +14,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.llm.bpe import with_byte_tokens, with_decoded_text
+from stationstats.llm.bpe import with_byte_tokens
+from stationstats.llm.licences import find_licences
 from stationstats.llm.packing import packed_sequences
 from stationstats.llm.passages import remove_repeated_passages
 from stationstats.llm.quality import judge_quality
+from stationstats.llm.search import nearest
 from stationstats.llm.simhash import simhash_components
 from stationstats.llm.token_files import read_token_files, write_token_files
-from stationstats.llm.tokens import tokenizer_file, with_word_tokens
+from stationstats.llm.tokens import tokenizer_file
+from stationstats.llm.urls import judge_urls
 from stationstats.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -41,6 +46,13 @@ def single_spaced(text: str) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the template of its path."""
+    labels = table(spark, root, "labels").selectExpr("doc_id id", "quality = 1 and toxic = 0 good")
+    pages = table(spark, root, "pages").select("page_id", "url")
+    return judge_urls(pages, labels, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that lie in passages of 35 words found elsewhere too."""
     out = remove_repeated_passages(table(spark, root, "documents"), window=35)
@@ -59,18 +71,38 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
 
 
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of each document."""
+    out = find_licences(table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    phrases = F.filter("licences", lambda m: m["is_phrase"])
+    starts = F.transform(phrases, lambda m: m["first_word"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda m: m["label"]))), ",")
+
+    return out.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licences", lambda m: m["score"])), F.lit(0.0)).alias("score"))
+
+
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, one row a piece."""
-    tokens = with_word_tokens(table(spark, root, "documents").select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), end_id=2)
-    return packed_sequences(tokens.drop("text")).select(
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return packed_sequences(docs, tokenizer_file(WORD_TOKENIZER), end_id=2).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def byte_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Each text encoded to byte-level tokens and decoded again."""
-    content = tokenizer_file(BYTE_TOKENIZER)
-    tokens = with_byte_tokens(table(spark, root, "documents").select("doc_id", "text"), content).drop("text")
-    return with_decoded_text(tokens, content).select(
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return with_byte_tokens(docs, tokenizer_file(BYTE_TOKENIZER), decoded=True).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

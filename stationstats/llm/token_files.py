@@ -58,8 +58,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and ``tokens``."""
     files = spark.read.orc(path)
     sizes = files.groupBy("file_no").agg(F.sum("n_tokens").alias("size"))
-    # One row a file.
+    # One row a file, a few bytes each, so it may stand in one place and be broadcast.
     before = sizes.select("file_no", F.coalesce(F.sum("size").over(
         Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    return files.join(before, "file_no").select(
+    return files.join(F.broadcast(before), "file_no").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "tokens")

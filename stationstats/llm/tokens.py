@@ -1,8 +1,8 @@
 """Token ids of documents by a public tokenizer file.
 
 Encoding costs far more than reading a text, and most words of a corpus come again and
-again.  So a block of documents is encoded word by word: each distinct word once, its ids
-then copied to every place where it stands.  That gives the same ids as encoding whole
+again.  So a block of documents is encoded word by word: each distinct part of a word once,
+its ids then copied to every place where it stands.  That gives the same ids as encoding whole
 texts, because the tokenizer drops white space and never merges across it.
 """
 
@@ -16,21 +16,26 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 from stationstats.llm.frames import packed, unpacked
-from stationstats.llm.words import Words, word_blocks
+from stationstats.llm.words import IS_WORD, Words, range_hashes, word_blocks
 
-# Distinct words whose ids a task remembers; beyond it starts afresh.
+# Distinct parts whose ids a task remembers; beyond it starts afresh.
 MEMORY = 300_000
 
-# Visible characters up to U+00FF: lower-casing them changes one character into one, and
-# they have no second form.  "<|" may begin a special token.
-PLAIN = re.compile("[\x21-\x7e\xa1-\xff]+")
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Kinds of bytes.  The tokenizer splits a word where its kind changes and at each digit.
+# Words with a rare byte may follow other rules and are encoded whole: contractions,
+# special tokens and characters beyond the letters that UTF-8 begins with C3.
+LETTER, DIGIT, SIGN, RARE = range(4)
+KIND = np.full(256, RARE, np.uint8)
+KIND[0x21:0x7F] = SIGN
+KIND[[*b"'<"]] = RARE
+KIND[[*range(0x30, 0x3A)]] = DIGIT
+KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B), 0xC3]] = LETTER
+HAS_RARE = re.compile(rb"[\x00-\x20'<\x7f\xc2\xc4-\xff]|\xc3[\x97\xb7]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -82,33 +87,50 @@ class Remembered:
 
 @lru_cache(maxsize=2)
 def word_ids(content: str) -> Remembered:
-    """Ids of single words by a lower-casing tokenizer that drops white space."""
+    """Ids of the parts of words that :func:`word_parts` gives."""
     whole = Tokenizer.from_str(content)
     whole.no_truncation()
     whole.no_padding()
     letters, model = byte_letters(), whole.model
-    parts: dict[str, list[int]] = {}
-
-    def encode(word: bytes) -> list[int]:
-        text = word.decode()
-        if not PLAIN.fullmatch(text) or "<|" in text:
-            return whole.encode(text, add_special_tokens=False).ids
-        if len(parts) > MEMORY:
-            parts.clear()
-        out = []
-        for part in PARTS.findall(text.lower()):
-            if part not in parts:
-                parts[part] = [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(letters))]
-            out += parts[part]
-        return out
+
+    def encode(part: bytes) -> list[int]:
+        if HAS_RARE.search(part):
+            return whole.encode(part.decode(), add_special_tokens=False).ids
+        return [t.id for t in model.tokenize(part.decode("latin-1").translate(letters))]
 
     return Remembered(encode)
 
 
+def word_parts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a block in lower case, and the ranges in it that are encoded apart.
+    Words with a rare byte are one range each and keep their case."""
+    data = words.data
+    kind = KIND[data]
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    low = data[second]
+    kind[second] = np.where((low == 0x97) | (low == 0xB7), RARE, LETTER)
+    lower = data + np.uint8(0x20) * ((data >= 0x41) & (data <= 0x5A))
+    lower[second] = low + np.uint8(0x20) * (low < 0x9F)
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
+    cut &= IS_WORD[data]
+    rare = np.append(0, np.cumsum((kind == RARE) & IS_WORD[data]))
+    rare = np.flatnonzero(rare[words.ends] > rare[words.starts])
+    for start, end in zip(words.starts[rare].tolist(), words.ends[rare].tolist()):
+        cut[start:end], lower[start:end] = False, data[start:end]
+    cut[words.starts] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts[1:], 0)
+    ends[np.searchsorted(starts, words.starts[1:]) - 1] = words.ends[:-1]
+    ends[-1:] = words.ends[-1:]
+    return lower, starts, ends
+
+
 def document_ids(words: Words, known: Remembered, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a block of documents, ``end_id`` after each, and where each begins and ends."""
-    ids, sizes = known.all(words.data, words.starts, words.ends, words.hashes())
-    bounds = np.append(0, np.cumsum(sizes))[words.first]
+    data, starts, ends = word_parts(words)
+    ids, sizes = known.all(data, starts, ends, range_hashes(data, starts, ends))
+    bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(starts, words.offsets)]
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 

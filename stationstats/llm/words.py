@@ -58,6 +58,11 @@ class Rolling:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range."""
+    return Rolling(data.astype(np.uint64) + np.uint64(1), BYTE_BASE).ranges(starts, ends)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column without nulls, and where each text begins and ends."""
     wide = pa.types.is_large_string(texts.type)
@@ -71,12 +76,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 class Words:
     """The words of some documents: byte ranges ``starts`` to ``ends``, and ``first``,
-    the index of each document's first word (one entry more than documents)."""
+    the index of each document's first word (one entry more than documents).  ``is_word``
+    tells the bytes of words, and ``folded`` what each byte counts as."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, is_word: np.ndarray = IS_WORD, folded: np.ndarray | None = None):
         self.texts = texts
         self.data, self.offsets = text_bytes(texts)
-        word = IS_WORD[self.data]
+        word = is_word[self.data]
+        self.data = self.data if folded is None else folded[self.data]
         opens, closes = word.copy(), word.copy()
         opens[1:] &= ~word[:-1]
         closes[:-1] &= ~word[1:]
@@ -93,7 +100,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return Rolling(self.data.astype(np.uint64) + np.uint64(1), BYTE_BASE).ranges(self.starts, self.ends)
+        return range_hashes(self.data, self.starts, self.ends)
 
     def windows(self, size: int, places: np.ndarray | None = None, lanes: int = 1,
                 hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -38,13 +38,14 @@ def test_word_tokens_equal_the_librarys(spark, texts):
 
 def test_byte_tokens_equal_the_librarys_and_decode(spark, texts):
     content = tokenizer_file("byte_bpe_50k.json")
-    out = with_decoded_text(with_byte_tokens(frame(spark, texts), content), content)
-    assert out.columns == ["doc_id", "text", "tokens", "decoded"]
+    encoded = with_byte_tokens(frame(spark, texts), content, decoded=True)
+    assert encoded.columns == ["doc_id", "text", "tokens", "decoded"]
+    out = with_decoded_text(encoded.withColumnRenamed("decoded", "before"), content)
     tokenizer, want = library_ids("byte_bpe_50k.json", texts)
     for r in out.collect():
         ids = np.frombuffer(r["tokens"], "<u4").tolist()
         assert ids == want[r["doc_id"]], r["doc_id"]
-        assert r["decoded"] == tokenizer.decode(ids, skip_special_tokens=False) == (texts[r["doc_id"]] or "")
+        assert r["decoded"] == r["before"] == tokenizer.decode(ids, skip_special_tokens=False) == (texts[r["doc_id"]] or "")
 
 
 def test_every_token_encodes_as_the_library_does():
@@ -75,16 +76,17 @@ def test_pieces_fill_sequences_without_gaps(spark):
 
 
 def test_packed_tokens_are_the_documents_tokens(spark, texts):
-    docs = with_word_tokens(frame(spark, texts), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    want = {r["doc_id"]: r["tokens"] for r in docs.collect()}
-    out = packed_sequences(docs).collect()
+    content = tokenizer_file("word_bpe_49k.json")
+    docs = frame(spark, texts)
+    want = {r["doc_id"]: r["tokens"] for r in with_word_tokens(docs, content, end_id=2).collect()}
+    out = packed_sequences(docs, content, end_id=2, length=256).collect()
     got = {}
     for r in sorted(out, key=lambda r: (r["doc_id"], r["start"])):
         assert len(got.get(r["doc_id"], b"")) == 4 * r["start"] and len(r["tokens"]) == 4 * r["length"]
         got[r["doc_id"]] = got.get(r["doc_id"], b"") + r["tokens"]
         assert 4 * r["doc_tokens"] == len(want[r["doc_id"]])
     assert got == want
-    assert packed_sequences(docs.limit(0)).collect() == []
+    assert packed_sequences(docs.limit(0), content, end_id=2).collect() == []
 
 
 def test_files_give_back_every_document_in_order(spark, texts, tmp_path):

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links with a null end and links of a node with itself are left out.
     """
     checkpoint_dir(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = links.union(links.select("b", "a"))

@@ -18,6 +18,7 @@ from stationstats.llm.bpe import with_byte_tokens
 from stationstats.llm.licences import find_licences
 from stationstats.llm.packing import packed_sequences
 from stationstats.llm.passages import remove_repeated_passages
+from stationstats.llm.privacy import KINDS, remove_personal_data
 from stationstats.llm.quality import judge_quality
 from stationstats.llm.search import nearest
 from stationstats.llm.simhash import simhash_components
@@ -120,3 +121,19 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
                                    "ids_crc32": pa.array([zlib.crc32(raw[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())})
 
     return read_token_files(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of each document: how much of each kind, and where."""
+    out = remove_personal_data(table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    names = F.array(*map(F.lit, KINDS))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    found = F.filter("spans", lambda s: s["kind"] != KINDS.index("term"))
+    return out.select("doc_id", *map(count, KINDS[:-1]), F.sha2(joined(found).cast("binary"), 256).alias("base_sha256"),
+                      joined(F.col("spans")).alias("spans"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.functions.plan import compute_once
-from stationstats.llm.frames import packed, unpacked
+from stationstats.llm.frames import column
 from stationstats.session import checkpoint_dir
 
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -148,7 +148,9 @@ def remove_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     ``spans`` is replaced.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = packed(docs, text)
+    # Plain columns under numbers: names cannot clash, and no struct is in the way of pruning.
+    others = {c: f"in{i}" for i, c in enumerate(docs.columns) if c != text}
+    texts = docs.select(*(column(c).alias(n) for c, n in others.items()), F.coalesce(column(text), F.lit("")).alias("text"))
     rows = with_spans(texts, PATTERNS)
     rows = compute_once(rows, {"spans": F.array_sort(F.concat(*PATTERNS))}).drop(*PATTERNS)
     revealing = revealing_terms(rows.select("text", "spans"), texts.select("text")).checkpoint()
@@ -162,6 +164,7 @@ def remove_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "words", F.lit(r")(?![\p{L}\p{N}])"))
         apart = F.filter("term", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
         rows = with_spans(compute_once(rows, {"pattern": pattern}), {"term": F.col("pattern")})
-        rows = compute_once(rows, {"every": F.array_sort(F.concat("spans", apart))}).select("row", "text", F.col("every").alias("spans"))
+        rows = compute_once(rows, {"every": F.array_sort(F.concat("spans", apart))}).select(*others.values(), "text", F.col("every").alias("spans"))
     clean = F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return unpacked(rows.select("row", clean.alias("text"), "spans"), docs, text, replaces_text=True)
+    kept = [clean.alias(text) if c == text else F.col(others[c]).alias(c) for c in docs.columns if c != "spans" or c == text]
+    return rows.select(*kept, "spans")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # One CSV field after its separator: a quoted field with doubled quotes inside, or a
 # run of non-comma characters.  Blanks before a field are skipped.  Lines get a
-# leading comma, so the first field has a separator like every other.
-CSV_FIELD_PATTERN = r',\s*("(?:[^"]|"")*"|[^,]*)'
+# leading comma, so the first field has a separator like every other.  Runs are possessive:
+# the matcher then loops over a long field instead of recursing into it.
+CSV_FIELD_PATTERN = r',\s*("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def strip_ws(c: Column) -> Column:

@@ -11,25 +11,16 @@ from stationstats.session import checkpoint_dir
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                         release: list | None = None) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` holds at most ``max_rows`` rows.
-
-    The side is persisted while it is counted, so the join that follows reuses it
-    instead of computing it again; executors that are lost recompute their blocks
-    from lineage.  A side over the bound is released and returned unhinted, so
-    Spark plans a shuffle join (adaptive execution may still switch to a broadcast
-    when runtime sizes allow it).  Callers that run in a loop pass ``release``, a list
-    that collects the persisted side so they can unpersist it once the join has run.
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df``, computed once, with a broadcast hint only if it holds at most ``max_rows`` rows.
+
+    The side is written to the shared checkpoint folder, counted there and read from there
+    whether or not it is broadcast.  Nothing stays cached under its plan, so a later call
+    over the same path computes it anew and sees files that have arrived since.
     """
-    kept = df.persist()
-    if release is not None:
-        release.append(kept)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    checkpoint_dir(df.sparkSession)
+    kept = df.checkpoint()
+    return F.broadcast(kept) if kept.limit(max_rows + 1).count() <= max_rows else kept
 
 
 def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
@@ -52,9 +43,3 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("int"))
             .drop("_part", "_pos", "_offset"))
-
-
-def unpersist_all(frames: list) -> None:
-    """Release every DataFrame collected by :func:`broadcast_if_bounded`."""
-    while frames:
-        frames.pop().unpersist()

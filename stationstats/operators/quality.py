@@ -84,12 +84,11 @@ def outside_band(temp: str = "temp_c"):
             & ((t < F.col("lower_bound")) | (t > F.col("upper_bound"))))
 
 
-def with_band(current: DataFrame, bounds: DataFrame, max_broadcast_units: int = MAX_BROADCAST_UNITS,
-              release: list | None = None) -> DataFrame:
+def with_band(current: DataFrame, bounds: DataFrame, max_broadcast_units: int = MAX_BROADCAST_UNITS) -> DataFrame:
     """Current rows with their unit's band columns; the band table (one row per unit)
     is broadcast after a size check."""
     band = bounds.select(*INGEST_UNIT, "sd_temp", "lower_bound", "upper_bound")
-    return current.join(broadcast_if_bounded(band, max_broadcast_units, release=release), INGEST_UNIT, "left")
+    return current.join(broadcast_if_bounded(band, max_broadcast_units), INGEST_UNIT, "left")
 
 
 def outlier_counts(current: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
@@ -156,13 +155,13 @@ def missing_date_arrays(runs: DataFrame) -> DataFrame:
                 "_runs", lambda r: F.sequence(r["run_start"], r["run_end"]))).alias("missing_dates")))
 
 
-def quality_report(current: DataFrame, columns: list[str] | None = None, release: list | None = None) -> DataFrame:
+def quality_report(current: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One quality record per ingest unit with current rows: ``station_id, year,
     record_count, null_counts, missing_dates, temperature_outliers``.  Empty maps and
     arrays, and zero outliers, are the defaults."""
     columns = columns if columns is not None else [c for c in READINGS_COLUMNS if c in current.columns]
     profile = unit_profile(current, columns)
-    by_day = (with_band(current, profile, release=release)
+    by_day = (with_band(current, profile)
               .groupBy(*INGEST_UNIT, F.to_date("obs_ts").alias("day"))
               .agg(F.count_if(outside_band()).alias("_outliers")))
     outliers = by_day.groupBy(*INGEST_UNIT).agg(F.sum("_outliers").alias("temperature_outliers"))
@@ -192,11 +191,11 @@ def station_month_quality(current: DataFrame, bounds: DataFrame | None = None) -
     return out.withColumn("completeness", F.col("n_hours") / hours)
 
 
-def approx_distinct_days(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct observed days per unit from a HyperLogLog sketch; sketches
-    merge across partitions, so no exact distinct set is ever built."""
+def approx_distinct_days(current: DataFrame) -> DataFrame:
+    """Distinct observed days per unit.  A unit has little more than a year of days, so the
+    exact count costs a partial aggregate of that size and no sketch is needed."""
     return (current.where(F.col("obs_ts").isNotNull()).groupBy(*INGEST_UNIT)
-            .agg(F.approx_count_distinct(F.to_date("obs_ts"), rsd).alias("approx_days")))
+            .agg(F.count_distinct(F.to_date("obs_ts")).alias("approx_days")))
 
 
 # DuckDB statements of the quality outputs, over the same tables.

@@ -1,125 +1,93 @@
 """The landing: a table of current rows that fetches are merged into.
 
 The landing holds, for every fetch unit, the rows of the newest fetch applied so far.
-It is stored as Parquet partitioned by station and data year, beside an index of the
-fetch each unit holds and a log of applied fetch ids.  Applying a batch:
+Nothing in it is ever changed or removed, so a job may stop anywhere.  A merge:
 
-1. drops fetches already in the log;
+1. drops fetches already in the log of applied ones;
 2. keeps, per unit, the batch's newest fetch when it is newer (greater
    ``fetched_at``, then ``fetch_id``) than the held one;
-3. rewrites only the affected (station, data year) partitions, keeping the other
-   units' rows there;
-4. then rewrites the index and appends the fetch ids to the log.
-
-Each step can be repeated after a crash with the same result, so a batch is applied
-whole or, on restart, again to the same effect; an older fetch never replaces a
-newer one.  Partitions are materialised in the shared checkpoint folder before
-they are overwritten, so no write reads the files it replaces.
+3. appends those fetches' rows, marked with the merge they came from;
+4. appends an index entry for each unit, naming its fetch and merge;
+5. appends the fetch ids to the log.
+
+Readers take a unit's newest index entry and the rows of the merge it names.  Rows of a
+merge that stopped before step 4 are never named, and the next run merges them again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stationstats.columns import INGEST_UNIT, READINGS_COLUMNS, UNIT
 from stationstats.operators.current import latest_fetches
-from stationstats.operators.joins import broadcast_if_bounded, unpersist_all
+from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import checkpoint_dir
 from stationstats.sinks.files import read_or_empty, write_partitioned
 
-# Affected partitions up to this count are pruned by value before the scan.
-MAX_PRUNED_PARTITIONS = 10_000
-
-INDEX_SCHEMA = "station_id string, data_year int, req_month int, fetched_at timestamp, fetch_id bigint"
+INDEX_SCHEMA = "station_id string, data_year int, req_month int, fetched_at timestamp, fetch_id bigint, merge_id string"
 APPLIED_SCHEMA = "fetch_id bigint, batch string"
 
 
 class Landing:
-    """Current rows kept under ``path``: ``rows/`` (partitioned), ``units/`` (held fetch
-    per unit) and ``applied/`` (applied fetch ids, appended)."""
+    """Current rows kept under ``path``: ``rows/`` (partitioned by station and data year),
+    ``units/`` (fetch and merge per unit) and ``applied/`` (applied fetch ids)."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType,
                  reduce: Callable[[DataFrame], DataFrame] | None = None):
-        """``schema`` is the stored row schema.  ``reduce``, when given, turns the rows
-        of the winning fetches into what is stored (it must keep the unit columns);
-        by default the rows themselves are stored."""
+        """``schema`` is the row schema.  ``reduce``, when given, turns the rows of the
+        winning fetches into what is stored (it must keep the unit columns); by default
+        the rows themselves are stored."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.reduce = reduce
         checkpoint_dir(spark)
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.path}/rows"
-
-    @property
-    def index_path(self) -> str:
-        return f"{self.path}/units"
-
-    @property
-    def applied_path(self) -> str:
-        return f"{self.path}/applied"
-
-    def rows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.rows_path, self.schema).select(*self.schema.fieldNames())
-
-    def rows_in(self, parts: DataFrame, release: list | None = None) -> DataFrame:
-        """Stored rows of the (station, data year) partitions listed in ``parts``.
-
-        Up to :data:`MAX_PRUNED_PARTITIONS` partitions, their values become filters on
-        the partition columns, so only those folders are listed and read (the keys of
-        one batch's partitions, not data, reach the driver); beyond that the whole
-        table is scanned.  The semi-join keeps exactly the listed partitions."""
-        rows = self.rows()
-        if parts.limit(MAX_PRUNED_PARTITIONS + 1).count() <= MAX_PRUNED_PARTITIONS:
-            keys = parts.select(*INGEST_UNIT).distinct().collect()
-            stations = sorted({k["station_id"] for k in keys})
-            years = sorted({k["data_year"] for k in keys})
-            rows = rows.where(F.col("station_id").isin(stations) & F.col("data_year").isin(years))
-        keys = broadcast_if_bounded(parts.select(*INGEST_UNIT).distinct(), release=release)
-        return rows.join(keys, INGEST_UNIT, "left_semi")
-
     def index(self) -> DataFrame:
-        return read_or_empty(self.spark, self.index_path, INDEX_SCHEMA)
+        """The held fetch of each unit and the merge that brought it."""
+        entries = read_or_empty(self.spark, f"{self.path}/units", INDEX_SCHEMA)
+        newest = F.max(F.struct("fetched_at", "fetch_id", "merge_id")).alias("held")
+        return entries.groupBy(*UNIT).agg(newest).select(*UNIT, "held.*")
+
+    def rows(self, parts: DataFrame | None = None) -> DataFrame:
+        """Current rows, of the ingest units in ``parts`` if given."""
+        named = self.index().select(*UNIT, "merge_id")
+        if parts is not None:
+            named = named.join(parts.select(*INGEST_UNIT).distinct(), INGEST_UNIT, "left_semi")
+        stored = read_or_empty(self.spark, f"{self.path}/rows", StructType([*self.schema.fields, StructField("merge_id", StringType())]))
+        return stored.join(broadcast_if_bounded(named), [*UNIT, "merge_id"], "left_semi").select(*self.schema.fieldNames())
 
     def applied(self) -> DataFrame:
-        return read_or_empty(self.spark, self.applied_path, APPLIED_SCHEMA)
+        return read_or_empty(self.spark, f"{self.path}/applied", APPLIED_SCHEMA)
+
+    def versions(self) -> DataFrame:
+        """A number per ingest unit that changes whenever its current rows do."""
+        return self.index().groupBy(*INGEST_UNIT).agg(F.bit_xor(F.xxhash64("req_month", "fetch_id", "merge_id")).alias("version"))
 
     def apply(self, batch: DataFrame, label: str = "batch") -> DataFrame:
         """Merge the fetches of ``batch`` (readings rows, whole fetches).  Returns the
         replaced units with their new fetch (materialised, so cheap to reuse)."""
-        cached: list = []
-        applied_ids = self.applied().select("fetch_id").distinct()
-        fresh = batch.join(broadcast_if_bounded(applied_ids, release=cached), "fetch_id", "left_anti")
-        offered = latest_fetches(fresh)
+        applied_ids = broadcast_if_bounded(self.applied().select("fetch_id").distinct())
+        fresh = batch.join(applied_ids, "fetch_id", "left_anti")
         held = self.index().select(*UNIT, F.struct("fetched_at", "fetch_id").alias("_held"))
-        winners = (offered.join(held, UNIT, "left")
+        winners = (latest_fetches(fresh).join(held, UNIT, "left")
                    .where(F.col("_held").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_held")))
-                   .drop("_held")
-                   .checkpoint(eager=True))
-        n_replaced = winners.count()
-        if n_replaced:
-            win_keys = broadcast_if_bounded(winners.select(*UNIT, "fetch_id"), release=cached)
-            new_rows = fresh.join(win_keys, [*UNIT, "fetch_id"], "left_semi")
-            if self.reduce is not None:
-                new_rows = self.reduce(new_rows)
-            kept = (self.rows_in(winners.select(*INGEST_UNIT), release=cached)
-                    .join(broadcast_if_bounded(winners.select(*UNIT), release=cached), UNIT, "left_anti"))
-            content = kept.unionByName(new_rows.select(*self.schema.fieldNames())).checkpoint(eager=True)
-            write_partitioned(content, self.rows_path, INGEST_UNIT)
-            index = (self.index().join(broadcast_if_bounded(winners.select(*UNIT), release=cached), UNIT, "left_anti")
-                     .unionByName(winners.select(*UNIT, "fetched_at", "fetch_id"))
-                     .checkpoint(eager=True))
-            index.write.mode("overwrite").parquet(self.index_path)
+                   .drop("_held").checkpoint())
+        if winners.limit(1).count():
+            merge_id = F.lit(uuid.uuid4().hex).alias("merge_id")
+            new_rows = fresh.join(broadcast_if_bounded(winners.select(*UNIT, "fetch_id")), [*UNIT, "fetch_id"], "left_semi")
+            new_rows = self.reduce(new_rows) if self.reduce else new_rows
+            rows = new_rows.select(*self.schema.fieldNames(), merge_id).repartition(*INGEST_UNIT, "req_month")
+            rows.write.mode("append").partitionBy(*INGEST_UNIT).parquet(f"{self.path}/rows")
+            winners.select(*UNIT, "fetched_at", "fetch_id", merge_id).write.mode("append").parquet(f"{self.path}/units")
         fresh_ids = fresh.select("fetch_id").distinct()
         if fresh_ids.limit(1).count():
-            fresh_ids.withColumn("batch", F.lit(label)).write.mode("append").parquet(self.applied_path)
-        unpersist_all(cached)
+            fresh_ids.withColumn("batch", F.lit(label)).write.mode("append").parquet(f"{self.path}/applied")
         return winners
 
 
@@ -136,31 +104,23 @@ def land_current_rows(current: DataFrame, path: str) -> DataFrame:
     return current.sparkSession.read.schema(schema).parquet(path).select(*current.columns)
 
 
-def arrival_batches(readings: DataFrame, period: str = "year") -> DataFrame:
-    """Readings tagged with ``_batch``, the ``period`` of their fetch time; batches in
-    ascending order follow arrival order and always hold whole fetches."""
-    return readings.withColumn("_batch", F.date_format(F.date_trunc(period, "fetched_at"), "yyyy-MM-dd HH:mm:ss"))
-
-
 def resumable_ingest(readings: DataFrame, path: str, period: str = "year",
                      stop_after: int | None = None) -> DataFrame:
-    """Apply the log to the landing at ``path`` batch by batch in arrival order.
+    """Apply the fetches that the landing at ``path`` has no record of, one ``period`` of
+    fetch times at a time, in arrival order.
 
-    Completed batches are recorded in the applied log; a restart skips them and goes
-    on with the next one.  ``stop_after`` ends the run after that many batches, as a
-    stop would.  Returns the landing's current rows."""
+    Only fetch ids decide what is left to do, so a restart goes on where the last run
+    stopped, and fetches that arrive later in a period already begun are applied too.
+    ``stop_after`` ends the run after that many periods, as a stop would.  Returns the
+    landing's current rows."""
     spark = readings.sparkSession
     landing = Landing(spark, path, readings_schema(readings))
-    tagged = arrival_batches(readings, period)
-    done = {r["batch"] for r in landing.applied().select("batch").distinct().collect()}
-    # The batch keys are one value per period, a short list for the driver to walk.
-    keys = sorted(r["_batch"] for r in tagged.select("_batch").distinct().collect())
-    ran = 0
-    for key in keys:
-        if key in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        landing.apply(tagged.where(F.col("_batch") == key).drop("_batch"), label=key)
-        ran += 1
+    known = landing.applied().select("fetch_id").distinct()
+    left = readings.select("fetch_id", "fetched_at").distinct().join(known, "fetch_id", "left_anti")
+    start = F.date_trunc(period, "fetched_at")
+    # One row a period: its bounds as text, which filters on the stored times can use.
+    bounds = left.select(start.cast("string").alias("low"), (start + F.expr(f"interval 1 {period}")).cast("string").alias("high"))
+    for low, high in sorted(tuple(r) for r in bounds.distinct().collect())[:stop_after]:
+        within = (F.col("fetched_at") >= F.lit(low).cast("timestamp")) & (F.col("fetched_at") < F.lit(high).cast("timestamp"))
+        landing.apply(readings.where(within), label=low)
     return landing.rows()

@@ -34,8 +34,11 @@ def links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_fetch_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every unit's latest fetch (the current rows)."""
-    return current(spark, root)
+    """Merge the log into a new landing and return its rows: every unit's latest fetch."""
+    readings = read_table(spark, root, "readings")
+    merged = landing.Landing(spark, work_dir(spark, "merged"), landing.readings_schema(readings))
+    merged.apply(readings)
+    return merged.rows()
 
 
 def normalise_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,10 @@ def require_columns(df: DataFrame, required: list[str]) -> None:
 def place_dimension(places: DataFrame) -> DataFrame:
     """Six dimension columns from the gazetteer: ``climate_id`` (from ``id``),
     ``station_name`` (from ``name``), ``feature_id``, ``latitude``, ``longitude`` and
-    ``map``.  Values are copied unchanged and repeated ids are kept."""
+    ``map``.  Gazetteer files may call ``feature_id`` ``feature.id``.  Values are copied unchanged and repeated ids are kept."""
     places = trim_headers(places)
+    if "feature_id" not in places.columns:
+        places = places.toDF(*["feature_id" if c == "feature.id" else c for c in places.columns])
     require_columns(places, REQUIRED_PLACE_COLUMNS)
     return places.select(
         F.col("id").cast("string").alias("climate_id"),

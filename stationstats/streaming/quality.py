@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stationstats.columns import INGEST_UNIT
-from stationstats.operators.joins import broadcast_if_bounded, unpersist_all
 from stationstats.operators.quality import quality_report
 from stationstats.plans.landing import Landing
 from stationstats.sinks.files import read_or_empty
@@ -28,17 +26,16 @@ def stream_quality_report(spark: SparkSession, source_path: str, schema: StructT
     records_path = f"{state_path}/quality"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = landing.apply(batch, label=f"micro-batch-{batch_id}")
-        changed = winners.select(*INGEST_UNIT).distinct()
+        landing.apply(batch, label=f"micro-batch-{batch_id}")
+        old = read_or_empty(spark, records_path, f"{QUALITY_SCHEMA}, version bigint")
+        versions = landing.versions().withColumnRenamed("data_year", "year")
+        # Whatever has no record of its present version, also after a stop in an earlier run.
+        changed = versions.join(old, ["station_id", "year", "version"], "left_anti").checkpoint()
         if not changed.limit(1).count():
             return
-        cached: list = []
-        fresh = quality_report(landing.rows_in(changed, release=cached), release=cached)
-        changed = broadcast_if_bounded(changed, release=cached)
-        old = read_or_empty(spark, records_path, QUALITY_SCHEMA)
-        kept = old.join(changed.withColumnRenamed("data_year", "year"), ["station_id", "year"], "left_anti")
-        kept.unionByName(fresh).checkpoint(eager=True).write.mode("overwrite").parquet(records_path)
-        unpersist_all(cached)
+        fresh = quality_report(landing.rows(changed.withColumnRenamed("year", "data_year"))).join(changed, ["station_id", "year"])
+        kept = old.join(changed, ["station_id", "year"], "left_anti")
+        kept.unionByName(fresh).checkpoint().write.mode("overwrite").parquet(records_path)
 
     run_until_caught_up(read_arrivals(spark, source_path, schema, max_files), merge, checkpoint_path)
     return read_or_empty(spark, records_path, QUALITY_SCHEMA)

@@ -5,6 +5,8 @@ from helpers import READINGS_DDL, reading, readings_df, same_rows
 from stationstats.operators.current import current_rows
 from stationstats.plans.landing import Landing, land_current_rows, resumable_ingest
 from stationstats.sources.tables import read_table
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 
@@ -51,3 +53,40 @@ def test_resume_after_any_stop(spark, tmp_path, data_dir):
         resumable_ingest(readings, path, stop_after=stop)
         resumable_ingest(readings, path, stop_after=1)
         assert same_rows(resumable_ingest(readings, path).collect(), expected)
+
+
+def test_late_fetches_of_a_begun_year_are_applied(spark, tmp_path, data_dir):
+    readings = read_table(spark, f"{data_dir}/sf0.001", "readings")
+    path = str(tmp_path / "late")
+    resumable_ingest(readings.where("fetch_id % 2 = 0"), path)
+    assert same_rows(resumable_ingest(readings, path).collect(), current_rows(readings).collect())
+
+
+@pytest.mark.parametrize("lost", ["units", "applied"])
+def test_a_stop_between_steps_loses_and_reverses_nothing(spark, tmp_path, monkeypatch, lost):
+    landing = Landing(spark, str(tmp_path / "l"), StructType.fromDDL(READINGS_DDL))
+    full, write = log(spark), DataFrameWriter.parquet
+
+    def stops(self, path, *args, **kwargs):
+        if path.endswith(lost):
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    landing.apply(full.where("fetch_id = 3"), "first")
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    with pytest.raises(RuntimeError):
+        landing.apply(full.where("fetch_id in (2, 4)"), "stopped")
+    monkeypatch.undo()
+    landing.apply(full.where("fetch_id in (2, 4)"), "again")
+    landing.apply(full.where("fetch_id = 1"), "older")
+    assert same_rows(landing.rows().collect(), current_rows(full).collect())
+
+
+def test_new_files_are_seen_in_the_same_session(spark, tmp_path):
+    path = str(tmp_path / "log")
+    full = log(spark)
+    full.where("fetch_id <> 2").write.parquet(path)
+    before = current_rows(spark.read.parquet(path)).collect()
+    full.where("fetch_id = 2").write.mode("append").parquet(path)
+    after = current_rows(spark.read.parquet(path)).collect()
+    assert not same_rows(before, after) and same_rows(after, current_rows(full).collect())

@@ -38,7 +38,6 @@ MIN_CONTEXTS = 5
 DISCLOSURE = 0.9
 MIN_LETTERS = 4
 NOT_LETTERS = r"[^\p{L}\p{N}]+"
-BROADCAST_TERMS = 100_000
 
 # Sizes are added up in blocks, so that texts with many matches take less than quadratic time.
 BLOCK = 64
@@ -113,10 +112,9 @@ def revealing_terms(rows: DataFrame, texts: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.split(F.lower(F.concat(before, F.lit(" "), after)), NOT_LETTERS))).alias("term"))
     pairs = (near.where(F.length("term") >= MIN_LETTERS).distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
              .where(F.col("together") >= MIN_CONTEXTS).checkpoint())
-    terms = pairs.select("term").distinct()
-    terms = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+    # Counted before the join, so that it meets one row a word and not each occurrence.
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))).alias("term"))
-    held = words.join(terms, "term").groupBy("term").agg(F.count("*").alias("texts"))
+    held = words.groupBy("term").agg(F.count("*").alias("texts"))
     entities = pairs.groupBy("entity").agg(F.max("together").alias("known"))
     chance = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
     total = texts.count()

@@ -5,9 +5,12 @@
     python -m stationstats scripted  --feed FEED --places PLACES --out OUT [--stations ..] [--years ..]
     python -m stationstats analyse   --csv CSV --out OUT
     python -m stationstats refresh   --tables ROOT --state STATE
+    python -m stationstats fetch     --registry REGISTRY --out OUT [--places PLACES]
 
 FEED is a folder of landed ``station_<id>_<year>.csv`` files, or a feed-file Parquet
-table when it ends in ``.parquet``; PLACES is the gazetteer as Parquet or CSV.
+table when it ends in ``.parquet``; PLACES is the gazetteer as Parquet or CSV;
+REGISTRY is the station registry as Parquet.  ``fetch`` asks the live feed for every unit that
+the registry expects, and with PLACES goes on to the publication and its reports.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationstats.plans import analyse, extract, refresh, scripted, transform
+from stationstats.operators.coverage import request_grid
+from stationstats.plans import analyse, extract, fetch, refresh, scripted, transform
 from stationstats.session import build_session
 from stationstats.sources.feed import read_feed_folder
+from stationstats.sources.places import place_dimension, read_gazetteer_file
+from stationstats.sources.registry import station_links
 from stationstats.sources.tables import read_table
 
 
@@ -31,7 +37,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 def read_places(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false").csv(path)
+    return read_gazetteer_file(spark, path)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -54,6 +60,10 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("refresh", help="apply new fetches, gate, rebuild publication and reports")
     r.add_argument("--tables", required=True)
     r.add_argument("--state", required=True)
+    f = sub.add_parser("fetch", help="fetch all expected units from the live feed, land and profile them")
+    f.add_argument("--registry", required=True)
+    f.add_argument("--out", required=True)
+    f.add_argument("--places", help="also publish with these places and write the reports")
     p.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
     return p
 
@@ -72,6 +82,13 @@ def main(argv: list[str] | None = None) -> DataFrame:
     elif args.job == "analyse":
         out = args.out.rstrip("/")
         result = analyse.analyse(spark, args.csv, f"{out}/table", f"{out}/reports")
+    elif args.job == "fetch":
+        registry = spark.read.parquet(args.registry)
+        if args.places:
+            places = place_dimension(read_places(spark, args.places))
+            result = fetch.feed_to_reports(request_grid(registry), station_links(registry), places, args.out)
+        else:
+            result = fetch.fetch_and_profile(request_grid(registry), args.out)
     else:
         tables = args.tables
         result = refresh.daily_refresh(

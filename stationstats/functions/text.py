@@ -14,7 +14,7 @@ CSV_FIELD_PATTERN = r',\s*("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 def strip_ws(c: Column) -> Column:
     """Trim white space (spaces, tabs, line ends) at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(" \t\n\v\f\r"))
 
 
 def is_blank(c: Column) -> Column:
@@ -29,14 +29,16 @@ def collapse_ws(c: Column) -> Column:
 
 
 def csv_raw_fields(line: Column) -> Column:
-    """Split one CSV line into raw fields, honouring quotes; quotes are kept."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    """Split one CSV line into raw fields, honouring quotes; quotes are kept.  Most lines have
+    none and need no pattern."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def csv_field_value(raw: Column) -> Column:
     """Value of a raw field: a quoted field loses its quotes and its doubled quotes
     are undone; an unquoted field is trimmed.  Empty values become null."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(strip_ws(raw))
     return F.nullif(value, F.lit(""))

@@ -71,6 +71,24 @@ def monthly_climatology(monthly: DataFrame) -> DataFrame:
                  F.max("temperature_celsius_max").alias("clim_max")))
 
 
+def temperature_trend(monthly: DataFrame) -> DataFrame:
+    """Warming or cooling per station, in degrees per decade, with the seasons taken out.
+
+    Each monthly mean counts as its difference from the station's mean of that calendar
+    month; the trend is the slope of the least-squares line through these differences.
+    Missing months are not filled; fewer than two months have no trend."""
+    season = Window.partitionBy("station_id", "month")
+    anomaly = F.col("temperature_celsius_avg") - F.avg("temperature_celsius_avg").over(season)
+    # Years from 2000 on keep the sums small; the slope is the same.
+    time = F.col("year") - 2000 + (F.col("month") - 1) / 12
+    return (monthly.select("station_id", "date_month", anomaly.alias("_y"), time.alias("_x"))
+            .groupBy("station_id")
+            .agg(F.count(F.lit(1)).alias("n_months"), F.min("date_month").alias("first_month"),
+                 F.max("date_month").alias("last_month"), F.regr_slope("_y", "_x").alias("_slope"))
+            .select("station_id", "n_months", "first_month", "last_month",
+                    F.when(F.col("n_months") > 1, 10 * F.col("_slope")).alias("trend_per_decade")))
+
+
 def daily_summary(observations: DataFrame) -> DataFrame:
     """Daily statistics per station and calendar day of the reading time, the shape of
     the feed's daily form: hours with a usable reading, mean, minimum and maximum."""
@@ -126,6 +144,14 @@ SELECT station_id, month, count(*) AS n_years, avg(temperature_celsius_avg) AS c
 FROM ({MONTHLY_ROLLUP_SQL}) m GROUP BY station_id, month
 """
 
+TEMPERATURE_TREND_SQL = f"""
+SELECT m.station_id, count(*) AS n_months, min(m.date_month) AS first_month, max(m.date_month) AS last_month,
+       CASE WHEN count(*) > 1 THEN 10 * regr_slope(m.temperature_celsius_avg - c.clim_avg, m.year - 2000 + (m.month - 1) / 12.0) END
+         AS trend_per_decade
+FROM ({MONTHLY_ROLLUP_SQL}) m JOIN ({MONTHLY_CLIMATOLOGY_SQL}) c ON c.station_id = m.station_id AND c.month = m.month
+GROUP BY m.station_id
+"""
+
 NORMALISE_OBSERVATIONS_SQL = f"""
 SELECT station_id, data_year, obs_ts, temp_c FROM ({CURRENT_ROWS_SQL}) c
 WHERE obs_ts IS NOT NULL AND temp_c IS NOT NULL AND NOT isnan(temp_c)

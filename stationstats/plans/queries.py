@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.operators import audit, coverage, enrich, monthly, quality, reports
+from stationstats.operators import audit, changes, coverage, enrich, monthly, quality, reports
 from stationstats.operators.current import current_rows
 from stationstats.plans import analyse, extract, landing, refresh, scripted, transform
 from stationstats.session import work_dir
 from stationstats.sinks import files as sinks
 from stationstats.sources import feed
 from stationstats.sources.places import place_dimension as _place_dimension
-from stationstats.sources.registry import station_links
+from stationstats.sources.registry import station_links, station_mapping
 from stationstats.sources.tables import read_table
 
+# Fetches from here on count as new when published statistics are compared.
+CHANGES_SINCE = "2024-01-01T00:00:00Z"
+
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(read_table(spark, root, "readings"))
@@ -69,6 +72,14 @@ def monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
     return monthly.monthly_climatology(monthly_rollup(spark, root))
 
 
+def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.temperature_trend(monthly_rollup(spark, root))
+
+
+def publication_changes(spark: SparkSession, root: str, since: str = CHANGES_SINCE) -> DataFrame:
+    return changes.publication_changes(read_table(spark, root, "readings"), since)
+
+
 def place_dimension(spark: SparkSession, root: str) -> DataFrame:
     return places(spark, root)
 
@@ -241,6 +252,15 @@ def file_name_lineage(spark: SparkSession, root: str) -> DataFrame:
     return feed.file_name_lineage(read_table(spark, root, "feed_files"))
 
 
+def feed_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Quality records of the accepted feed files; nothing is landed or written."""
+    return feed.file_quality(parsed_feed_files(spark, root))
+
+
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return changes.source_reconciliation(feed_observations(spark, root), current(spark, root))
+
+
 # Jobs that write and read back.  Their folders are fresh ones under the session's
 # shared checkpoint folder.
 
@@ -292,6 +312,14 @@ def analyse_and_report(spark: SparkSession, root: str) -> DataFrame:
     return analyse.analyse(spark, f"{base}/csv", f"{base}/table", f"{base}/reports")
 
 
+def build_station_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """The stations' places, written as a table that replaces the earlier one."""
+    path = work_dir(spark, "station-mapping")
+    feed_ids = feed.feed_climate_ids(parsed_feed_files(spark, root))
+    station_mapping(read_table(spark, root, "station_registry"), feed_ids, places(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def extract_and_profile(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "extract")
     return extract.extract_and_profile(read_table(spark, root, "feed_files"), f"{base}/raw", f"{base}/quality")

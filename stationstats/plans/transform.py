@@ -16,25 +16,28 @@ class NoFeedFilesError(ValueError):
     """No feed file matches the raw scan, or every matching file is rejected."""
 
 
-def chosen_observations(parsed: DataFrame) -> DataFrame:
-    """``station_id, _t, _v``: time and measure chosen once for the whole input.
-
-    The time is the LST column when any data line has it, and then lines from files
-    without it have no time; otherwise every line's time is used.  The measure is
-    ``Temp (°C)`` when any accepted file has that column, else ``Mean Temp (°C)``.
-    Lines lacking either drop out.  The two flags are a one-row aggregate joined to
-    every line."""
-    accepted = feed.accepted_files(parsed)
-    flags = accepted.agg(
-        F.max((F.col("time_header") == feed.TIME_HEADERS[0]) & (F.size("rows") > 0)).alias("_lst"),
-        F.max(F.col("temp_idx") > 0).alias("_temp"))
-    obs = feed.feed_observations(parsed).crossJoin(F.broadcast(flags))
+def chosen_columns(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """``station_id, _t, _v``: time and measure chosen once for all ``lines``.
+
+    ``flags`` is one row: ``_lst``, whether any line has the LST time column, and ``_temp``,
+    whether any file has a ``Temp (°C)`` column.  With the first, lines from files without
+    that time have none; without the second, the measure is ``Mean Temp (°C)``.  Lines
+    lacking either drop out."""
+    obs = lines.crossJoin(F.broadcast(flags))
     t = F.when(~F.coalesce("_lst", F.lit(False)) | (F.col("time_header") == feed.TIME_HEADERS[0]), F.col("obs_ts"))
     v = F.when(F.coalesce("_temp", F.lit(False)), F.col("temp_c")).otherwise(F.col("mean_temp_c"))
     return (obs.select("station_id", t.alias("_t"), v.alias("_v"))
             .where(F.col("_t").isNotNull() & F.col("_v").isNotNull() & ~F.isnan("_v")))
 
 
+def chosen_observations(parsed: DataFrame) -> DataFrame:
+    """The chosen time and measure of all data lines of parsed feed files."""
+    flags = feed.accepted_files(parsed).agg(
+        F.max((F.col("time_header") == feed.TIME_HEADERS[0]) & (F.size("rows") > 0)).alias("_lst"),
+        F.max(F.col("temp_idx") > 0).alias("_temp"))
+    return chosen_columns(feed.feed_observations(parsed), flags)
+
+
 def check_inputs(parsed: DataFrame) -> None:
     """Fail when no current file matches the raw scan or every matching one is rejected."""
     row = parsed.agg(F.count_if("scanned").alias("n"),

@@ -25,6 +25,7 @@ from stationstats.operators.joins import broadcast_if_bounded
 # preference: hourly files carry the first of each pair, daily files the second.
 TIME_HEADERS = ["Date/Time (LST)", "Date/Time"]
 MEASURE_HEADERS = ["Temp (°C)", "Mean Temp (°C)"]
+CLIMATE_ID_HEADER = "Climate ID"
 
 # Reject reasons, in the order they are checked.
 REJECT_REASONS = ["bad_name", "empty", "long_row", "bad_date"]
@@ -129,22 +130,44 @@ def rejected_feed_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("scanned") & F.col("reason").isNotNull()).select("file_name", "file_id", "reason")
 
 
+def feed_lines(parsed: DataFrame) -> DataFrame:
+    """One typed row per data line of the accepted files: the columns of
+    :func:`feed_observations`, ``measure_header``, the name of the file's temperature column,
+    and ``empty_fields``, the header names whose field is empty or missing on the line."""
+    lines = accepted_files(parsed).select(
+        "file_name", "station_id", "data_year", "time_idx", "time_header", "temp_idx", "mean_idx", "header",
+        F.posexplode("rows").alias("_pos", "_row"))
+    # Filters on the parsed values must not repeat the parsing.
+    lines = compute_once(lines, {
+        "obs_ts": parse_feed_time(_field(F.col("_row"), F.col("time_idx"))),
+        "temp_c": _field(F.col("_row"), F.col("temp_idx")).try_cast("double"),
+        "mean_temp_c": _field(F.col("_row"), F.col("mean_idx")).try_cast("double")})
+    measure = F.when(F.col("temp_idx") > 0, MEASURE_HEADERS[0]).when(F.col("mean_idx") > 0, MEASURE_HEADERS[1])
+    empty = F.filter(F.array_distinct("header"), lambda h: _field(
+        F.col("_row"), F.array_position("header", h).cast("int")).isNull())
+    return lines.select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "station_id", "data_year", "obs_ts", "time_header",
+        "temp_c", "mean_temp_c", measure.alias("measure_header"), empty.alias("empty_fields"))
+
+
 def feed_observations(parsed: DataFrame) -> DataFrame:
     """One typed row per data line of the accepted files: ``file_name, line_no,
     station_id, data_year, obs_ts, time_header, temp_c, mean_temp_c``.  Fields are
     looked up by each file's own header, so reordered columns read correctly; a
     short row gets nulls for its missing fields."""
-    lines = accepted_files(parsed).select(
-        "file_name", "station_id", "data_year", "time_idx", "time_header", "temp_idx", "mean_idx",
-        F.posexplode("rows").alias("_pos", "_row"))
-    return lines.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        "station_id", "data_year",
-        parse_feed_time(_field(F.col("_row"), F.col("time_idx"))).alias("obs_ts"),
-        "time_header",
-        _field(F.col("_row"), F.col("temp_idx")).try_cast("double").alias("temp_c"),
-        _field(F.col("_row"), F.col("mean_idx")).try_cast("double").alias("mean_temp_c"))
+    return feed_lines(parsed).drop("measure_header", "empty_fields")
+
+
+def feed_climate_ids(parsed: DataFrame) -> DataFrame:
+    """``station_id, feed_climate_id`` of every station with data lines in accepted files:
+    the non-empty ``Climate ID`` that most of its lines show, of equally frequent ones the
+    least, or null."""
+    value = _field(F.col("_row"), F.array_position("header", CLIMATE_ID_HEADER).cast("int"))
+    lines = accepted_files(parsed).select("station_id", "header", F.explode("rows").alias("_row"))
+    counts = lines.select("station_id", value.alias("id")).groupBy("station_id", "id").agg(F.count("id").alias("n"))
+    # Least of (-lines, id); the null id counts no line and comes last.
+    best = F.min(F.struct((-F.col("n")).alias("n"), "id"))
+    return counts.groupBy("station_id").agg(best.alias("_b")).select("station_id", F.col("_b.id").alias("feed_climate_id"))
 
 
 def feed_header_signatures(parsed: DataFrame) -> DataFrame:

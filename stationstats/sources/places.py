@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationstats.sinks.files import CSV_READ_OPTIONS
+
 # Gazetteer columns the dimension needs, in the order they are checked.
 REQUIRED_PLACE_COLUMNS = ["id", "name", "feature_id", "latitude", "longitude", "map"]
 
+# The same columns as gazetteer files name them.
+GAZETTEER_FILE_COLUMNS = ["id", "name", "feature.id", "latitude", "longitude", "map"]
+
 
 class MissingColumnError(ValueError):
     """A required input column is absent."""
@@ -43,6 +48,15 @@ def place_dimension(places: DataFrame) -> DataFrame:
         F.col("map").cast("string").alias("map"))
 
 
+def read_gazetteer_file(spark: SparkSession, path: str) -> DataFrame:
+    """A gazetteer CSV file or folder, all columns as text exactly as written; white space
+    around header names is dropped and empty fields are null.  Fails naming the first
+    missing column that the dimension needs."""
+    places = trim_headers(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    require_columns(places, GAZETTEER_FILE_COLUMNS)
+    return places.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in places.columns))
+
+
 PLACE_DIMENSION_SQL = """
 SELECT id AS climate_id, name AS station_name, feature_id, latitude, longitude, map FROM places
 """

@@ -29,6 +29,10 @@ FEED_PARAMS = {"format": "csv", "time": "LST", "timeframe": "1", "submit": "Down
 ATTEMPTS = 3
 BACKOFF_SECONDS = (2.0, 4.0)
 TIMEOUT_SECONDS = 60.0
+# Wait after each unit, whatever its outcome, to spare the feed.
+PAUSE_SECONDS = 1.0
+# Responses handed over at a time, which bounds the bodies a task holds.
+UNITS_AT_ONCE = 32
 
 OUTCOME_SCHEMA = (
     "station_id string, data_year int, req_month int, status string, http_status int, "
@@ -89,21 +93,27 @@ def fetch_with_retries(request: dict, transport: Callable[[dict], tuple[int, str
 
 def fetch_units(requests: DataFrame, transport: Callable[[dict], tuple[int, str]] | None = None,
                 partitions: int = 8, attempts: int = ATTEMPTS, backoff: tuple[float, ...] = BACKOFF_SECONDS,
-                sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                sleep: Callable[[float], None] = time.sleep, pause: float = PAUSE_SECONDS) -> DataFrame:
     """Fetch every request row on the executors; ``transport`` defaults to HTTP.
-    Extra request columns are passed to the transport but not returned."""
+    Each task waits ``pause`` seconds after each unit.  Extra request columns are passed
+    to the transport but not returned."""
     transport = transport or HttpTransport()
     keys = ["station_id", "data_year", "req_month"]
 
+    def fetch(request: dict) -> dict:
+        outcome = fetch_with_retries(request, transport, attempts, backoff, sleep)
+        sleep(pause)
+        return outcome
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [fetch_with_retries(req, transport, attempts, backoff, sleep)
-                   for req in batch.to_dict("records")]
-            frame = pd.DataFrame(out, columns=[*batch.columns, "status", "http_status", "attempts", "error", "body"])
-            frame = frame[[*keys, "status", "http_status", "attempts", "error", "body"]]
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            frame["attempts"] = frame["attempts"].astype("int32")
-            yield frame
+            for start in range(0, len(batch), UNITS_AT_ONCE):
+                some = batch.iloc[start:start + UNITS_AT_ONCE].to_dict("records")
+                frame = pd.DataFrame([fetch(request) for request in some],
+                                     columns=[*keys, "status", "http_status", "attempts", "error", "body"])
+                frame["http_status"] = frame["http_status"].astype("Int32")
+                frame["attempts"] = frame["attempts"].astype("int32")
+                yield frame
 
     return requests.repartition(partitions).mapInPandas(run, OUTCOME_SCHEMA)
 

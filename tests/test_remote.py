@@ -80,27 +80,11 @@ def test_unknown_errors_are_not_retried():
         fetch_with_retries({"station_id": "1", "data_year": 2023, "req_month": 1}, broken, sleep=no_wait)
 
 
-def test_fetch_and_profile_lands_once_and_profiles(spark, tmp_path):
-    from stationstats.plans.fetch import fetch_and_profile
+def test_a_pause_follows_every_unit(spark):
+    requests = spark.createDataFrame([("1", 2023, 1)], "station_id string, data_year int, req_month int")
 
-    class Feed:
-        """Made-up feed: station 2 always times out, station 3 answers only a header."""
+    def wait(seconds):
+        raise RuntimeError(f"waited {seconds}")
 
-        def __call__(self, request):
-            if request["station_id"] == "2":
-                raise TransportError("timeout", "made-up timeout")
-            if request["station_id"] == "3":
-                return 200, "Date/Time (LST),Temp (°C)\n"
-            return 200, "Date/Time (LST),Temp (°C)\n2023-01-01 00:00,5.0\n2023-01-03 00:00,\n"
-
-    requests = spark.createDataFrame([("1", 2023, 1), ("1", 2023, 2), ("2", 2023, 1), ("3", 2023, 1)],
-                                     "station_id string, data_year int, req_month int")
-    outcomes, quality = fetch_and_profile(requests, str(tmp_path), Feed(), partitions=2,
-                                          sleep=lambda seconds: None)
-    assert sorted((r.station_id, r.req_month, r.status, r.attempts) for r in outcomes.collect()) == [
-        ("1", 1, "ok", 1), ("1", 2, "ok", 1), ("2", 1, "timeout", 3), ("3", 1, "ok", 1)]
-    records = sorted(quality.collect(), key=lambda r: r.file_name)
-    assert [(r.file_name, r.unit, r.record_count, r.null_counts) for r in records] == [
-        ("station_1_2023_01.csv", "station_1_2023", 2, {"Temp (°C)": 1}),
-        ("station_1_2023_02.csv", "station_1_2023", 2, {"Temp (°C)": 1})]
-    assert [d.day for d in records[0].missing_dates] == [2]
+    with pytest.raises(Exception, match="waited 1.0"):
+        fetch_units(requests, lambda request: (200, BODY), partitions=1, sleep=wait).collect()

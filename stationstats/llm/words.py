@@ -7,7 +7,6 @@ the same bytes in UTF-8, so words are found in the bytes without decoding them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +22,23 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
-@lru_cache(maxsize=12)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.ones(size, np.uint64)
-    filled = 1
-    while filled < size:
-        n = min(filled, size - filled)
-        np.multiply(out[:n], np.uint64(pow(base, filled, 1 << 64)), out=out[filled:filled + n])
-        filled += n
-    return out
+_held: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    return _powers(base, max(1 << 12, 1 << (max(n, 1) - 1).bit_length()))[:n]
+    """``base`` to the powers 0 to n - 1, modulo 2**64.  One table a base is kept, and none
+    that only a text longer than a block needs."""
+    held = _held.get(base)
+    if held is None or len(held) < n:
+        held = np.ones(n, np.uint64)
+        filled = 1
+        while filled < n:
+            more = min(filled, n - filled)
+            np.multiply(held[:more], np.uint64(pow(base, filled, 1 << 64)), out=held[filled:filled + more])
+            filled += more
+        if n <= BLOCK_BYTES + 1:
+            _held[base] = held
+    return held[:n]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

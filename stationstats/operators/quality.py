@@ -10,13 +10,14 @@ runs on per-unit or per-day rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstats.columns import INGEST_UNIT, READINGS_COLUMNS
 from stationstats.functions.numeric import is_missing, valid_or_null
 from stationstats.operators.current import CURRENT_ROWS_SQL
 from stationstats.operators.joins import broadcast_if_bounded
+from stationstats.session import checkpoint_dir
 
 SIGMA = 3.0
 
@@ -59,14 +60,11 @@ def null_profile(current: DataFrame, columns: list[str] | None = None) -> DataFr
             .select(*[F.col(f"_{k}").alias(k) for k in INGEST_UNIT], "column_name", "null_count"))
 
 
-def null_count_map(profile: DataFrame, columns: list[str]) -> DataFrame:
-    """``station_id, data_year, null_counts``: the ``null_<column>`` counts of
-    :func:`unit_profile` as a map holding only counts above zero."""
-    entries = []
-    for c in columns:
-        entries += [F.lit(c), F.col(f"null_{c}")]
-    return profile.select(*INGEST_UNIT, F.map_filter(F.create_map(*entries), lambda k, v: v > 0)
-                          .alias("null_counts"))
+def null_count_map(columns: list[str]) -> Column:
+    """The ``null_<column>`` counts of :func:`unit_profile` as a map holding only counts
+    above zero."""
+    entries = [part for c in columns for part in (F.lit(c), F.col(f"null_{c}"))]
+    return F.map_filter(F.create_map(*entries), lambda k, v: v > 0)
 
 
 def sigma_bounds(current: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -147,32 +145,24 @@ def missing_days(current: DataFrame) -> DataFrame:
     return missing_days_from_runs(missing_day_runs(current))
 
 
-def missing_date_arrays(runs: DataFrame) -> DataFrame:
-    """``station_id, data_year, missing_dates``: each unit's missing days, ascending."""
-    return (runs.groupBy(*INGEST_UNIT)
-            .agg(F.array_sort(F.collect_list(F.struct("run_start", "run_end"))).alias("_runs"))
-            .select(*INGEST_UNIT, F.flatten(F.transform(
-                "_runs", lambda r: F.sequence(r["run_start"], r["run_end"]))).alias("missing_dates")))
-
-
 def quality_report(current: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One quality record per ingest unit with current rows: ``station_id, year,
     record_count, null_counts, missing_dates, temperature_outliers``.  Empty maps and
     arrays, and zero outliers, are the defaults."""
     columns = columns if columns is not None else [c for c in READINGS_COLUMNS if c in current.columns]
-    profile = unit_profile(current, columns)
+    checkpoint_dir(current.sparkSession)
+    # One row a unit, written once: the band is needed before the outliers can be counted.
+    profile = unit_profile(current, columns).checkpoint()
     by_day = (with_band(current, profile)
               .groupBy(*INGEST_UNIT, F.to_date("obs_ts").alias("day"))
               .agg(F.count_if(outside_band()).alias("_outliers")))
-    outliers = by_day.groupBy(*INGEST_UNIT).agg(F.sum("_outliers").alias("temperature_outliers"))
-    runs = missing_day_runs_from_days(by_day.where(F.col("day").isNotNull()).select(*INGEST_UNIT, "day"))
-    return (profile.select(*INGEST_UNIT, "record_count")
-            .join(null_count_map(profile, columns), INGEST_UNIT)
-            .join(missing_date_arrays(runs), INGEST_UNIT, "left")
-            .join(outliers, INGEST_UNIT, "left")
-            .select("station_id", F.col("data_year").alias("year"), "record_count", "null_counts",
-                    F.coalesce("missing_dates", F.array().cast("array<date>")).alias("missing_dates"),
-                    F.coalesce("temperature_outliers", F.lit(0)).cast("bigint").alias("temperature_outliers")))
+    days = by_day.groupBy(*INGEST_UNIT).agg(
+        F.sum("_outliers").alias("temperature_outliers"), F.collect_list("day").alias("_days"))
+    span = F.sequence(F.array_min("_days"), F.array_max("_days"))
+    return (profile.join(days, INGEST_UNIT)
+            .select("station_id", F.col("data_year").alias("year"), "record_count", null_count_map(columns).alias("null_counts"),
+                    F.coalesce(F.array_except(span, "_days"), F.array().cast("array<date>")).alias("missing_dates"),
+                    "temperature_outliers"))
 
 
 def station_month_quality(current: DataFrame, bounds: DataFrame | None = None) -> DataFrame:

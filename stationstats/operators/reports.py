@@ -74,6 +74,22 @@ def run_reports(published: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def reports_for_every_place(reports: dict[str, DataFrame], places: DataFrame) -> dict[str, DataFrame]:
+    """The reports over a publication that pairs each of ``places`` with the same months,
+    from the ``reports`` over those months at one place.  A report of one place has a row a
+    year or month, or ten, so it is broadcast; ten months are enough for the ten highest
+    or lowest of all pairs."""
+    names = places.select("station_name")
+    out = {}
+    for name, report in reports.items():
+        top = name.startswith("extreme")
+        paired = (names if top else names.distinct()).crossJoin(F.broadcast(report.drop("station_name")))
+        value = F.col(report.columns[-1])
+        out[name] = paired.orderBy(value.desc() if name == "extreme_high_temps" else value.asc(), "station_name", "date_month"
+                                   ).limit(TOP_K) if top else paired
+    return out
+
+
 def reports_long(reports: dict[str, DataFrame]) -> DataFrame:
     """The five reports as one table ``report, station_name, period, value``; period is
     the year, month or ``date_month`` text of each report row."""

@@ -15,14 +15,17 @@ FILE_QUALITY_SCHEMA = (
 
 
 def extract_and_profile(feed_files: DataFrame, landing_path: str, quality_path: str) -> DataFrame:
-    """Parse the current feed files, land the rows of accepted files partitioned by
-    station and data year, and write one JSON quality record per accepted file with
-    data lines.  Rejected files are quarantined whole: none of their rows land.
-    Returns the quality records read back from the JSON output."""
-    parsed = feed.parse_feed_files(feed.current_feed_files(feed_files))
+    """Parse the current feed files and :func:`land_and_profile` them."""
+    return land_and_profile(feed.parse_current_files(feed_files), landing_path, quality_path)
+
+
+def land_and_profile(parsed: DataFrame, landing_path: str, quality_path: str) -> DataFrame:
+    """Land the rows of accepted files partitioned by station and data year, and write one
+    JSON quality record per accepted file with data lines.  Rejected files are
+    quarantined whole: none of their rows land.  Returns the quality records read back
+    from the JSON output."""
     write_partitioned(feed.feed_observations(parsed), landing_path, ["station_id", "data_year"])
     quality = feed.file_quality(parsed)
     (quality.withColumn("missing_dates", F.transform("missing_dates", lambda d: F.date_format(d, "yyyy-MM-dd")))
      .write.mode("overwrite").option("ignoreNullFields", "false").json(quality_path))
-    spark = feed_files.sparkSession
-    return spark.read.schema(FILE_QUALITY_SCHEMA).json(quality_path)
+    return parsed.sparkSession.read.schema(FILE_QUALITY_SCHEMA).json(quality_path)

@@ -2,7 +2,8 @@
 
 ``root`` is a folder holding the landing tables as ``<name>.parquet``: ``readings``,
 ``feed_files``, ``fetch_log``, ``station_registry`` and ``places``.  Each function
-builds one lazy plan over whole tables; nothing is collected.
+works on whole tables; small sides and tables read several times are written to the
+shared checkpoint folder while the plan is built.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from stationstats.operators import audit, changes, coverage, enrich, monthly, quality, reports
 from stationstats.operators.current import current_rows
 from stationstats.plans import analyse, extract, landing, refresh, scripted, transform
-from stationstats.session import work_dir
+from stationstats.session import checkpoint_dir, work_dir
 from stationstats.sinks import files as sinks
 from stationstats.sources import feed
 from stationstats.sources.places import place_dimension as _place_dimension
@@ -36,6 +37,12 @@ def links(spark: SparkSession, root: str) -> DataFrame:
     return station_links(read_table(spark, root, "station_registry"))
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` from the shared checkpoint folder, for plans that read it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def latest_fetch_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the log into a new landing and return its rows: every unit's latest fetch."""
     readings = read_table(spark, root, "readings")
@@ -117,8 +124,11 @@ def extreme_low_temps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reports_over_cross(spark: SparkSession, root: str) -> DataFrame:
-    """The five reports over the cross-joined publication, as one long table."""
-    return reports.reports_long(reports.run_reports(station_monthly_cross(spark, root)))
+    """The five reports over the cross-joined publication, as one long table.  Every place
+    has the same months there, so they are reported on once and then given to each place."""
+    dim = places(spark, root)
+    one_place = written_once(enrich.station_monthly_cross(yoy_delta(spark, root), dim.limit(1)))
+    return reports.reports_long(reports.reports_for_every_place(reports.run_reports(one_place), dim))
 
 
 # Quality of current rows per ingest unit.
@@ -302,7 +312,7 @@ def quality_report_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reports_json(spark: SparkSession, root: str) -> DataFrame:
-    return analyse.write_reports_json(reports.run_reports(station_monthly_keyed(spark, root)),
+    return analyse.write_reports_json(reports.run_reports(written_once(station_monthly_keyed(spark, root))),
                                       work_dir(spark, "reports-json"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.functions.names import name_station, name_year
-from stationstats.plans.extract import extract_and_profile
-from stationstats.plans.transform import transform
+from stationstats.plans.extract import land_and_profile
+from stationstats.plans.transform import publish
+from stationstats.sources.feed import parse_current_files
 
 
 def select_files(feed_files: DataFrame, stations: list[str] | None = None,
@@ -26,6 +27,6 @@ def scripted_run(feed_files: DataFrame, places: DataFrame, out_dir: str,
     """Run extraction (landing and quality records) and then, only if it succeeded, the
     transformation over the same files.  Returns the published rows."""
     out_dir = out_dir.rstrip("/")
-    files = select_files(feed_files, stations, years)
-    extract_and_profile(files, f"{out_dir}/raw", f"{out_dir}/quality").count()
-    return transform(files, places, f"{out_dir}/published")
+    parsed = parse_current_files(select_files(feed_files, stations, years))
+    land_and_profile(parsed, f"{out_dir}/raw", f"{out_dir}/quality").count()
+    return publish(parsed, places, f"{out_dir}/published")

@@ -51,10 +51,14 @@ def check_inputs(parsed: DataFrame) -> None:
 def transform(feed_files: DataFrame, places: DataFrame, out_path: str) -> DataFrame:
     """Run the transformation and write the published CSV folder at ``out_path``;
     returns the published rows read back."""
+    return publish(feed.parse_current_files(feed_files), places, out_path)
+
+
+def publish(parsed: DataFrame, places: DataFrame, out_path: str) -> DataFrame:
+    """As :func:`transform`, from parsed feed files."""
     dim = place_dimension(places)
-    parsed = feed.parse_feed_files(feed.current_feed_files(feed_files))
     check_inputs(parsed)
     rolled = monthly.monthly_rollup(chosen_observations(parsed), time_col="_t", value_col="_v")
     published = enrich.station_monthly_cross(monthly.with_yoy_delta(rolled), dim)
     write_csv_folder(published, out_path)
-    return read_published_csv(feed_files.sparkSession, out_path)
+    return read_published_csv(parsed.sparkSession, out_path)

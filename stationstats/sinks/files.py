@@ -52,8 +52,9 @@ def load_table(spark: SparkSession, csv_path: str, table: str, table_path: str)
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions that
-    appear in ``df``; all other partitions stay in place."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    appear in ``df``; all other partitions stay in place.  Rows are brought together by
+    partition first, large ones over several tasks, so that few files are written."""
+    (df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

@@ -20,6 +20,7 @@ from stationstats.functions.names import is_scanned_name, name_parts, name_stati
 from stationstats.functions.text import csv_field_value, csv_raw_fields, is_blank
 from stationstats.functions.timeparse import is_bad_time, parse_feed_time
 from stationstats.operators.joins import broadcast_if_bounded
+from stationstats.session import checkpoint_dir
 
 # Header names the feed uses for the reading time and the temperature, in order of
 # preference: hourly files carry the first of each pair, daily files the second.
@@ -120,6 +121,13 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
     return compute_once(staged, {"reason": F.when(F.col("scanned"), reason)}).drop("_empty")
 
 
+def parse_current_files(feed_files: DataFrame) -> DataFrame:
+    """The newest version of every file, parsed once: the layouts are written to the shared
+    checkpoint folder, so that jobs may read them several times."""
+    checkpoint_dir(feed_files.sparkSession)
+    return parse_feed_files(current_feed_files(feed_files)).drop("body").checkpoint()
+
+
 def accepted_files(parsed: DataFrame) -> DataFrame:
     """Parsed current files the raw scan loads: scanned names that are not rejected."""
     return parsed.where(F.col("scanned") & F.col("reason").isNull())

@@ -4,7 +4,7 @@ Email addresses, IP addresses, card and phone numbers are found by pattern.  Oth
 may still tell whom a text is about.  How much a word reveals of such an entity is estimated
 from the corpus: the information that the word carries about the entity (their pointwise
 mutual information) as a share of all there is to know of it.  Words seen with the entity in
-several different contexts and above the disclosure threshold are taken out of its texts.
+several different contexts and above the disclosure threshold are taken out of all texts.
 
 All of it is column expressions.  No pattern can match across the runs of characters it
 reads, and runs are possessive, so long texts neither overflow the stack nor take
@@ -153,10 +153,10 @@ def remove_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = compute_once(rows, {"spans": F.array_sort(F.concat(*PATTERNS))}).drop(*PATTERNS)
     revealing = revealing_terms(rows.select("text", "spans"), texts.select("text")).checkpoint()
     if revealing.count():
-        # A text's words depend on the text alone, so equal texts share one entry.
-        key = F.when(F.size("spans") > 0, F.sha2("text", 256))
-        words = (rows.where(F.size("spans") > 0).select(key.alias("key"), F.explode("spans.value").alias("entity"))
-                 .withColumn("entity", F.lower("entity")).distinct().join(revealing, "entity")
+        # A word gives its entity away in any text.  Equal texts share one entry.
+        key = F.sha2("text", 256)
+        held = texts.select(key.alias("key"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))).alias("term"))
+        words = (held.join(revealing.select("term").distinct(), "term")
                  .groupBy("key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("words")))
         rows = rows.withColumn("key", key).join(words, "key", "left").drop("key")
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "words", F.lit(r")(?![\p{L}\p{N}])"))

@@ -63,3 +63,18 @@ def test_words_that_give_an_entity_away_go(spark):
         terms = [s["value"] for s in r["spans"] if s["kind"] == KINDS.index("term")]
         assert terms == (["Quillfeather"] if r["doc_id"] < 12 else [])
         assert r["doc_id"] < 312 or r["text"] == texts[r["doc_id"]]
+
+
+def test_words_that_give_an_entity_away_go_from_texts_without_it(spark):
+    # People and addresses are made up for the test.
+    rnd = random.Random(10)
+    filler = [f"word{i}" for i in range(40)]
+
+    def around(middle):
+        return " ".join(rnd.choices(filler, k=12) + [middle] + rnd.choices(filler, k=12))
+
+    texts = [around("write to Quillfeather at q@site.example today") for _ in range(12)]
+    texts += [around("we met Quillfeather")] + [around("write to nobody at all today") for _ in range(300)]
+    out = remove_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    clean = {r["doc_id"]: r["text"] for r in out}
+    assert clean[12] == texts[12].replace("Quillfeather", "<term>")

@@ -24,13 +24,15 @@ from stationstats.llm.search import nearest
 from stationstats.llm.simhash import simhash_components
 from stationstats.llm.token_files import read_token_files, write_token_files
 from stationstats.llm.tokens import tokenizer_file
-from stationstats.llm.urls import judge_urls
+from stationstats.llm.urls import judge_urls, url_parts
 from stationstats.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Share of a document's words that a page showing it holds at least.
+SHOWN = 0.8
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,11 +49,27 @@ def single_spaced(text: str) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
 
 
+def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id`` of each page that shows a labelled document, and whether that is ``good``.
+
+    The last number in a url's path names the document; the page must also hold most of
+    the document's words.
+    """
+    def words(text: Column) -> Column:
+        return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
+
+    number = F.regexp_extract(url_parts(F.col("url"))[1], r"([0-9]+)[^0-9]*$", 1).try_cast("long")
+    shown = pages.select("page_id", number.alias("doc_id"), F.regexp_replace("html", "<[^>]*+>", " ").alias("page"))
+    known = labels.select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good")).join(documents.select("doc_id", "text"), "doc_id")
+    held = F.size(F.array_intersect(words(F.col("text")), words(F.col("page"))))
+    return shown.join(known, "doc_id").where((held > 0) & (held >= SHOWN * F.size(words(F.col("text"))))).select(F.col("page_id").alias("id"), "good")
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by the template of its path."""
-    labels = table(spark, root, "labels").selectExpr("doc_id id", "quality = 1 and toxic = 0 good")
-    pages = table(spark, root, "pages").select("page_id", "url")
-    return judge_urls(pages, labels, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+    pages = table(spark, root, "pages")
+    labels = page_labels(pages, table(spark, root, "documents"), table(spark, root, "labels"))
+    return judge_urls(pages.select("page_id", "url"), labels, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
 
 
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:

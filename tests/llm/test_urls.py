@@ -1,3 +1,4 @@
+from stationstats.llm.queries import page_labels
 from stationstats.llm.urls import judge_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
@@ -35,3 +36,12 @@ def test_bad_branch_is_blocked_and_similar_ones_merge(spark):
 
 def test_empty_table(spark):
     assert verdicts(spark, []) == {}
+
+
+def test_labels_follow_the_document_that_a_page_shows(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.org/en/2.html?page=1", "<p>two <b>red</b> apples</p>"), (2, "http://a.org/en/1#top", "<p>one green pear</p>"),
+        (3, "http://a.org/en/1", "<p>something else</p>"), (4, "http://a.org/en", "<p>one green pear</p>")], "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, "One green pear."), (2, "Two red apples.")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
+    assert sorted(map(tuple, page_labels(pages, docs, labels).collect())) == [(1, False), (2, True)]

@@ -2,7 +2,7 @@
 
 The paths of each host form a tree of segments.  Segments with a digit are ids and become
 wildcards at once.  Then, level by level, a branch becomes a wildcard too if it is one of
-many rare ones, or if its share of good pages is not below its siblings' by more than
+many rare ones whose labels do not tell it from them, or if its share of good pages is not below its siblings' by more than
 chance: similar branches merge.  What stays apart is a template, and a template is blocked if too few of its
 labelled pages are good, with a few good ones added so that single labels do not decide.
 Explicit rules come before all this.
@@ -24,6 +24,8 @@ RARE_SHARE = 0.02
 MANY_BRANCHES = 50
 # Standard errors within which two shares of good pages count as equal.
 SIMILAR = 2.6
+# Chance that any of many rare branches is kept apart for its labels by mistake.
+CHANCE = 0.01
 # Pages added to each template's labels, and how many of them are good.
 ADDED, ADDED_GOOD = 4.0, 3.0
 MIN_PURITY = 0.5
@@ -49,8 +51,7 @@ def fitting_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 def similar_branches(paths: DataFrame, level: int) -> DataFrame:
     """``paths`` with the segment at ``level`` added to ``template``, or a wildcard for it."""
-    at = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
-    paths = paths.withColumn("segment", at)
+    paths = paths.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "good")]
     branches = paths.groupBy("host", "template", "segment").agg(*sums)
     parents = branches.groupBy("host", "template").agg(
@@ -60,7 +61,12 @@ def similar_branches(paths: DataFrame, level: int) -> DataFrame:
     share = F.try_divide("all_good", "all_labelled")
     error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
     rare = (F.col("branches") > MANY_BRANCHES) & (F.col("pages") < RARE_SHARE * F.col("all_pages"))
-    wild = (F.col("segment") != "") & (rare | F.coalesce(worse <= SIMILAR * error, F.lit(True)))
+    # The Chernoff bound holds for few labels too, where standard errors do not.
+    own, rest = F.try_divide("good", "labelled"), (F.col("all_good") - F.col("good") + 1) / (others + 2)
+    surprise = (F.when(own > 0, own * F.log(own / rest)).otherwise(0.0)
+                + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - rest))).otherwise(0.0))
+    apart = F.coalesce(F.col("labelled") * surprise >= F.log(F.col("branches") / CHANCE), F.lit(False))
+    wild = (F.col("segment") != "") & F.when(rare, ~apart).otherwise(F.coalesce(worse <= SIMILAR * error, F.lit(True)))
     chosen = branches.join(parents, ["host", "template"]).select("host", "template", "segment", wild.alias("wild"))
     step = F.when(F.col("segment") == "", F.lit("")).otherwise(F.concat(F.lit("/"), F.when(F.col("wild"), "*").otherwise(F.col("segment"))))
     return paths.join(chosen, ["host", "template", "segment"]).withColumn(

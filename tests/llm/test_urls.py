@@ -38,6 +38,13 @@ def test_empty_table(spark):
     assert verdicts(spark, []) == {}
 
 
+def test_bad_branch_among_many_is_blocked(spark):
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    urls = [f"http://a.org/{name}/{i}" for name in names for i in range(20)]
+    got = verdicts(spark, urls, [(i, "/cc/" not in u) for i, u in enumerate(urls)])
+    assert all(got[i]["verdict"] == ("block" if "/cc/" in u else "allow") for i, u in enumerate(urls))
+
+
 def test_labels_follow_the_document_that_a_page_shows(spark):
     pages = spark.createDataFrame([
         (1, "http://a.org/en/2.html?page=1", "<p>two <b>red</b> apples</p>"), (2, "http://a.org/en/1#top", "<p>one green pear</p>"),

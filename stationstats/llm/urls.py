@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stationstats.llm.frames import column
 from stationstats.session import checkpoint_dir
 
-DEPTH = 4
 # Branches with less than this share of their parent's pages are ids without a digit.
 RARE_SHARE = 0.02
 MANY_BRANCHES = 50
@@ -51,7 +50,7 @@ def fitting_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 def similar_branches(paths: DataFrame, level: int) -> DataFrame:
     """``paths`` with the segment at ``level`` added to ``template``, or a wildcard for it."""
-    paths = paths.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+    paths = paths.withColumn("segment", F.get("segments", F.lit(level)))
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "good")]
     branches = paths.groupBy("host", "template", "segment").agg(*sums)
     parents = branches.groupBy("host", "template").agg(
@@ -66,9 +65,9 @@ def similar_branches(paths: DataFrame, level: int) -> DataFrame:
     surprise = (F.when(own > 0, own * F.log(own / rest)).otherwise(0.0)
                 + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - rest))).otherwise(0.0))
     apart = F.coalesce(F.col("labelled") * surprise >= F.log(F.col("branches") / CHANCE), F.lit(False))
-    wild = (F.col("segment") != "") & F.when(rare, ~apart).otherwise(F.coalesce(worse <= SIMILAR * error, F.lit(True)))
+    wild = F.when(rare, ~apart).otherwise(F.coalesce(worse <= SIMILAR * error, F.lit(True)))
     chosen = branches.join(parents, ["host", "template"]).select("host", "template", "segment", wild.alias("wild"))
-    step = F.when(F.col("segment") == "", F.lit("")).otherwise(F.concat(F.lit("/"), F.when(F.col("wild"), "*").otherwise(F.col("segment"))))
+    step = F.concat(F.lit("/"), F.when(F.col("wild"), "*").otherwise(F.col("segment")))
     return paths.join(chosen, ["host", "template", "segment"]).withColumn(
         "template", F.concat("template", step)).drop("segment", "wild").checkpoint()
 
@@ -94,8 +93,13 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id: s
     paths = (rows.select(F.col("row").getField(id).alias("id"), "host", "shape").join(known, "id", "left")
              .groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
              .withColumn("segments", F.filter(F.split("shape", "/"), lambda s: s != "")).withColumn("template", F.lit("")).checkpoint())
-    for level in range(DEPTH):
+    depth = F.size("segments")
+    done, level = paths.where(depth == 0), 0
+    while not (paths := paths.where(depth > level)).isEmpty():
         paths = similar_branches(paths, level)
+        level += 1
+        done = done.union(paths.where(depth == level).select(*done.columns))
+    paths = done.checkpoint()
     purity = (F.sum("good") + ADDED_GOOD) / (F.sum("labelled") + ADDED)
     verdicts = paths.groupBy("host", "template").agg(F.when(purity < MIN_PURITY, "block").otherwise("allow").alias("judged"))
     judged = paths.join(verdicts, ["host", "template"]).select("host", "shape", "template", "judged")

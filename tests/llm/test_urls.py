@@ -38,6 +38,12 @@ def test_empty_table(spark):
     assert verdicts(spark, []) == {}
 
 
+def test_bad_branch_below_many_levels_is_blocked(spark):
+    urls = [f"http://a.org/a/b/c/d/e/{part}/{i}" for part in ("news", "spam") for i in range(40)] + ["http://a.org/a"]
+    got = verdicts(spark, urls, [(i, "/spam/" not in u) for i, u in enumerate(urls)])
+    assert all(got[i]["verdict"] == ("block" if "/spam/" in u else "allow") for i, u in enumerate(urls))
+
+
 def test_bad_branch_among_many_is_blocked(spark):
     names = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
     urls = [f"http://a.org/{name}/{i}" for name in names for i in range(20)]

@@ -3,8 +3,8 @@
 Email addresses, IP addresses, card and phone numbers are found by pattern.  Other words
 may still tell whom a text is about.  How much a word reveals of such an entity is estimated
 from the corpus: the information that the word carries about the entity (their pointwise
-mutual information) as a share of all there is to know of it.  Words seen with the entity in
-several different contexts and above the disclosure threshold are taken out of all texts.
+mutual information) as a share of all there is to know of it.  Words above the disclosure
+threshold, and with the entity more often than by chance, are taken out of all texts.
 
 All of it is column expressions.  No pattern can match across the runs of characters it
 reads, and runs are possessive, so long texts neither overflow the stack nor take
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stationstats.functions.plan import compute_once
 from stationstats.llm.frames import column
+from stationstats.llm.graph import connected_components
 from stationstats.session import checkpoint_dir
 
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -32,11 +33,12 @@ PATTERNS = {
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 
-# Letters of text around an entity whose words may reveal it, and those that tell contexts apart.
-AROUND, NEXT_TO = 100, 25
-MIN_CONTEXTS = 5
 DISCLOSURE = 0.9
-MIN_LETTERS = 4
+# Chance that any word at all is taken for revealing and is not.
+CHANCE = 0.01
+# Near copies agree in the first words of one of these orders of all words.
+BAND = 6
+ORDERS = [0, 0x1E3779B97F4A7C15, 0x3F58476D1CE4E5B9, 0x54D049BB133111EB, 0x66E8FEB86659FD93]
 NOT_LETTERS = r"[^\p{L}\p{N}]+"
 
 # Sizes are added up in blocks, so that texts with many matches take less than quadratic time.
@@ -101,35 +103,67 @@ def with_spans(rows: DataFrame, patterns: dict[str, str | Column]) -> DataFrame:
     return compute_once(rows, {k: spans(k) for k in patterns}).drop(*helpers)
 
 
-def revealing_terms(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """``entity`` and ``term`` for each word that reveals an entity beyond the threshold.
-    ``rows`` has ``text`` and ``spans``; words are counted over all of ``texts``."""
-    at = F.greatest(F.col("span.start") - AROUND, F.lit(0))
-    before = F.substr("text", at + 1, F.col("span.start") - at)
-    after = F.substr("text", F.col("span.end") + 1, F.lit(AROUND))
-    near = rows.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span")).select(
-        F.lower("span.value").alias("entity"), F.xxhash64(F.right(before, F.lit(NEXT_TO)), F.left(after, F.lit(NEXT_TO))).alias("context"),
-        F.explode(F.array_distinct(F.split(F.lower(F.concat(before, F.lit(" "), after)), NOT_LETTERS))).alias("term"))
-    pairs = (near.where(F.length("term") >= MIN_LETTERS).distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-             .where(F.col("together") >= MIN_CONTEXTS).checkpoint())
+def identities(spans: Column) -> Column:
+    """The entities of a text, marked ``=``."""
+    return F.array_distinct(F.transform(spans, lambda span: F.concat(F.lit("="), F.lower(span["value"]))))
+
+
+def families(texts: DataFrame) -> DataFrame:
+    """``id`` and ``family`` of each text: near copies, which share the least of their
+    words' hashes in some order, are one family."""
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    texts = compute_once(texts.select("id", "words"), {"hashes": hashes})
+    bands = F.array(*(F.xxhash64(F.lit(i), F.slice(F.array_sort(F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(mask)))), 1, BAND))
+                      for i, mask in enumerate(ORDERS)))
+    banded = texts.select("id", F.explode(bands).alias("band")).checkpoint()
+    least = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    roots = connected_components(banded.join(least, "band").select(F.col("id").alias("a"), F.col("least").alias("b")))
+    return texts.select("id").join(roots.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("root", "id").alias("family"))
+
+
+def revealing_terms(rows: DataFrame) -> DataFrame:
+    """Each ``term`` that reveals an entity beyond the threshold
+    and beyond chance.  ``rows`` has ``text`` and ``spans``.
+
+    Texts, entities and words are all counted in distinct texts.  That a word meets an
+    entity by chance is judged by the Chernoff bound, over families of near copies and
+    corrected for the number of pairs tested.
+    """
+    bare = F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"), named=False)).otherwise(F.col("text"))
+    words = F.array_distinct(F.filter(F.split(F.lower(bare), NOT_LETTERS), lambda w: w != ""))
+    texts = (rows.select(identities(F.col("spans")).alias("known"), words.alias("words")).distinct()
+             .withColumn("id", F.xxhash64("known", "words")).checkpoint())
+    total = F.lit(float(texts.count()))
+    told = texts.where(F.size("known") > 0)
+    # What one text alone holds is never beyond chance, and what many share tells of nobody.
+    known = (told.select(F.explode("known").alias("entity")).groupBy("entity").agg(F.count("*").alias("known"))
+             .where((F.col("known") > 1) & (F.col("entity").startswith("=") | (F.col("known") <= F.sqrt(total))))).checkpoint()
+    if known.isEmpty():
+        return known.select(F.col("entity").alias("term")).limit(0)
+    met = told.select("id", F.explode("known").alias("entity")).join(known, "entity").select("id", "entity").checkpoint()
+    told = told.join(met.select("id").distinct(), "id", "left_semi")
+    met = met.join(families(told), "id").join(told.select("id", "words"), "id")
+    pairs = (met.select("entity", "family", F.explode("words").alias("term")).groupBy("entity", "term", "family").agg(F.count("*").alias("n"))
+             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("apart")).checkpoint())
+    tested = F.lit(float(pairs.count()))
     # Counted before the join, so that it meets one row a word and not each occurrence.
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))).alias("term"))
-    held = words.groupBy("term").agg(F.count("*").alias("texts"))
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("known"))
-    chance = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
-    total = texts.count()
-    share = 1 + F.log(chance) / F.log(F.greatest(F.lit(float(total)) / F.col("known"), F.lit(1.0 + 1e-9)))
-    return pairs.join(held, "term").join(entities, "entity").where(share >= DISCLOSURE).select("entity", "term")
+    held = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    chance, share = F.col("known") / total, F.col("together") / F.col("texts")
+    disclosed = 1 - F.try_divide(F.log(share), F.log(chance))
+    surprise = share * F.log(share / chance) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - chance))).otherwise(0.0)
+    beyond = F.col("apart") / share * surprise >= F.log(tested / CHANCE)
+    return (pairs.where("apart > 1").join(held, "term").join(known, "entity")
+            .where((share > chance) & (disclosed >= DISCLOSURE) & beyond).select("term").distinct())
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """``text`` with the kind in angle brackets in place of each span; spans are in order
-    and may overlap."""
-    names = F.array(*map(F.lit, KINDS))
+def sanitised(text: Column, spans: Column, named: bool = True) -> Column:
+    """``text`` with the kind in angle brackets, or a space, in place of each span; spans
+    are in order and may overlap."""
+    names = F.array(*(F.lit(f"<{kind}>" if named else " ") for kind in KINDS))
 
     def step(state: Column, span: Column) -> Column:
         added_text = F.when(span["start"] >= state["at"], F.concat(
-            F.substr(text, state["at"] + 1, span["start"] - state["at"]), F.lit("<"), F.get(names, span["kind"]), F.lit(">"))).otherwise("")
+            F.substr(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], added_text).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
@@ -151,12 +185,12 @@ def remove_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = docs.select(*(column(c).alias(n) for c, n in others.items()), F.coalesce(column(text), F.lit("")).alias("text"))
     rows = with_spans(texts, PATTERNS)
     rows = compute_once(rows, {"spans": F.array_sort(F.concat(*PATTERNS))}).drop(*PATTERNS)
-    revealing = revealing_terms(rows.select("text", "spans"), texts.select("text")).checkpoint()
+    revealing = revealing_terms(rows.select("text", "spans")).checkpoint()
     if revealing.count():
         # A word gives its entity away in any text.  Equal texts share one entry.
         key = F.sha2("text", 256)
         held = texts.select(key.alias("key"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))).alias("term"))
-        words = (held.join(revealing.select("term").distinct(), "term")
+        words = (held.join(revealing, "term")
                  .groupBy("key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("words")))
         rows = rows.withColumn("key", key).join(words, "key", "left").drop("key")
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "words", F.lit(r")(?![\p{L}\p{N}])"))

@@ -78,3 +78,26 @@ def test_words_that_give_an_entity_away_go_from_texts_without_it(spark):
     out = remove_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     clean = {r["doc_id"]: r["text"] for r in out}
     assert clean[12] == texts[12].replace("Quillfeather", "<term>")
+
+
+def cleaned(spark, texts):
+    rows = remove_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {r["doc_id"]: r["text"] for r in rows}
+
+
+def test_copies_and_signatures_do_not_hide_revealing_words(spark):
+    # People and addresses are made up for the test.
+    rnd = random.Random(11)
+
+    def prose():
+        return " ".join(f"word{rnd.randrange(60)}" for _ in range(30))
+
+    signature = "\nQuillfeather\nq@site.example"
+    texts = [prose() + signature for _ in range(8)] + ["Quillfeather " + prose()] * 200 + [prose() for _ in range(400)]
+    out = cleaned(spark, texts)
+    assert all("Quillfeather" not in text for text in out.values())
+    # Near copies show nothing: their words meet the address once.
+    long = [f"rare{i}" for i in range(200)]
+    copies = [" ".join([*long[:i], "changed", *long[i + 1:], "r@site.example"]) for i in range(30)]
+    out = cleaned(spark, copies + [prose() for _ in range(400)])
+    assert all("<term>" not in text for text in out.values())

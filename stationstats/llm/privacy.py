@@ -4,7 +4,8 @@ Email addresses, IP addresses, card and phone numbers are found by pattern.  Oth
 may still tell whom a text is about.  How much a word reveals of such an entity is estimated
 from the corpus: the information that the word carries about the entity (their pointwise
 mutual information) as a share of all there is to know of it.  Words above the disclosure
-threshold, and with the entity more often than by chance, are taken out of all texts.
+threshold, and with the entity more often than by chance, are taken out of all texts.  An
+entity in few texts is also judged by what it shares with others, like a mail domain.
 
 All of it is column expressions.  No pattern can match across the runs of characters it
 reads, and runs are possessive, so long texts neither overflow the stack nor take
@@ -104,8 +105,20 @@ def with_spans(rows: DataFrame, patterns: dict[str, str | Column]) -> DataFrame:
 
 
 def identities(spans: Column) -> Column:
-    """The entities of a text, marked ``=``."""
-    return F.array_distinct(F.transform(spans, lambda span: F.concat(F.lit("="), F.lower(span["value"]))))
+    """What each span tells of someone: the entity itself, marked ``=``, and what it shares
+    with few others: mail domain and parts of the name, network, issuer or exchange."""
+    def of(span: Column) -> Column:
+        value = F.lower(span["value"])
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        name = F.filter(F.split(F.substring_index(value, "@", 1), "[^a-z]+"), lambda part: part != "")
+        return (F.when(span["kind"] == KINDS.index("email"), F.concat(
+                    F.array(F.concat(F.lit("="), value), F.concat(F.lit("@"), F.substring_index(value, "@", -1))),
+                    F.transform(name, lambda part: F.concat(part, F.lit("@")))))
+                .when(span["kind"] == KINDS.index("ip"), F.array(F.concat(F.lit("="), value), F.concat(F.substring_index(value, ".", 3), F.lit("."))))
+                .when(span["kind"] == KINDS.index("card"), F.array(F.concat(F.lit("="), digits), F.concat(F.lit("card "), F.left(digits, F.lit(6)))))
+                .otherwise(F.array(F.concat(F.lit("=+"), digits), F.concat(F.lit("+"), F.left(digits, F.length(digits) - 4)))))
+
+    return F.array_distinct(F.flatten(F.transform(spans, of)))
 
 
 def families(texts: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def families(texts: DataFrame) -> DataFrame:
 
 
 def revealing_terms(rows: DataFrame) -> DataFrame:
-    """Each ``term`` that reveals an entity beyond the threshold
+    """Each ``term`` that reveals an entity, or a small group of them, beyond the threshold
     and beyond chance.  ``rows`` has ``text`` and ``spans``.
 
     Texts, entities and words are all counted in distinct texts.  That a word meets an

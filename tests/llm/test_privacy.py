@@ -101,3 +101,15 @@ def test_copies_and_signatures_do_not_hide_revealing_words(spark):
     copies = [" ".join([*long[:i], "changed", *long[i + 1:], "r@site.example"]) for i in range(30)]
     out = cleaned(spark, copies + [prose() for _ in range(400)])
     assert all("<term>" not in text for text in out.values())
+
+
+def test_rare_entities_are_judged_by_what_they_share(spark):
+    # People and addresses are made up for the test.
+    rnd = random.Random(12)
+
+    def prose():
+        return " ".join(f"word{rnd.randrange(60)}" for _ in range(30))
+
+    texts = [f"Ox {prose()} {prose()} {prose()} ask u{i}{i}@ox.example" for i in range(10)] + [f"ask {prose()}" for _ in range(400)]
+    out = cleaned(spark, texts)
+    assert all(out[i].startswith("<term> word") and out[i].endswith(" ask <email>") for i in range(10))

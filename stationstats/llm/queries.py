@@ -6,6 +6,7 @@ piece or hit, with digests of the long results so that they can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -15,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.llm.bpe import with_byte_tokens
+from stationstats.llm.centroids import cluster_vectors
+from stationstats.llm.codes import compress_vectors
+from stationstats.llm.contamination import find_items
 from stationstats.llm.licences import find_licences
 from stationstats.llm.packing import packed_sequences
 from stationstats.llm.passages import remove_repeated_passages
@@ -25,6 +29,7 @@ from stationstats.llm.simhash import simhash_components
 from stationstats.llm.token_files import read_token_files, write_token_files
 from stationstats.llm.tokens import tokenizer_file
 from stationstats.llm.urls import judge_urls, url_parts
+from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -155,3 +160,41 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = F.filter("spans", lambda s: s["kind"] != KINDS.index("term"))
     return out.select("doc_id", *map(count, KINDS[:-1]), F.sha2(joined(found).cast("binary"), 256).alias("base_sha256"),
                       joined(F.col("spans")).alias("spans"))
+
+
+def digest(numbers: np.ndarray) -> str:
+    """SHA-256 of integers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each vector, of 16, and how close clusters are."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    clustered, centroids = cluster_vectors(vectors, k=16, rounds=3, scale=64.0, width=64)
+    clustered = clustered.checkpoint()
+    inertia = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia")).first()[0]
+    digests = spark.createDataFrame([(i, digest(c)) for i, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    # One row a cluster.
+    return clustered.join(F.broadcast(inertia.join(digests, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document are taken from benchmark items, and from which."""
+    out, sets = find_items(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    named = sets.select("found", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"))
+    out = out.join(broadcast_if_bounded(named), "found", "left")
+    return out.select("doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
+                      F.coalesce("items_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("items_sha256"),
+                      (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector as four bytes, and what is lost by it, also summed over equal labels."""
+    coded, books = compress_vectors(table(spark, root, "embeddings").select("vec_id", "label", "embedding"))
+    coded = coded.checkpoint()
+    labels = broadcast_if_bounded(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))

@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from stationstats.llm.frames import packed, unpacked
 from stationstats.llm.tokens import MEMORY, Remembered, byte_letters, little_endian
-from stationstats.llm.words import Words, range_hashes, text_blocks
+from stationstats.llm.words import Words, text_blocks
 
 # How byte-level vocabularies split a text before encoding.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -150,7 +150,7 @@ def encode_block(texts: pa.Array, vocab: Vocabulary, known: Remembered) -> tuple
     if not pc.any(odd).as_py():
         words = Words(texts)
         starts, ends = spaced_pieces(words)
-        ids, sizes = known.all(words.data, starts, ends, range_hashes(words.data, starts, ends))
+        ids, sizes = known.all(words.data, starts, ends)
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(starts, words.offsets)]
     out, split = [], regex.compile("(" + "|".join(map(regex.escape, vocab.special)) + ")")
     for i, rare in enumerate(odd.to_pylist()):

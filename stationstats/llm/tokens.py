@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 from stationstats.llm.frames import packed, unpacked
-from stationstats.llm.words import IS_WORD, Words, range_hashes, word_blocks
+from stationstats.llm.words import IS_WORD, Words, distinct_ranges, word_blocks
 
 # Distinct parts whose ids a task remembers; beyond it starts afresh.
 MEMORY = 300_000
@@ -70,14 +70,13 @@ class Remembered:
             found = self.places[key] = len(self.places)
         return found
 
-    def all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the byte ranges ``starts`` to ``ends`` one after the other, and how
-        many each has; ``hashes`` tells equal ranges."""
+        many each has."""
         if len(self.places) > MEMORY:
             self.forget()
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        places = np.array([self.place(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())], np.int64)
+        contents, which = distinct_ranges(data, starts, ends)
+        places = np.array([self.place(part) for part in contents], np.int64)
         ids, ends = np.array(self.ids, np.int32), np.array(self.ends, np.int64)
         low = ends[places][which]
         sizes = ends[places + 1][which] - low
@@ -129,7 +128,7 @@ def word_parts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def document_ids(words: Words, known: Remembered, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a block of documents, ``end_id`` after each, and where each begins and ends."""
     data, starts, ends = word_parts(words)
-    ids, sizes = known.all(data, starts, ends, range_hashes(data, starts, ends))
+    ids, sizes = known.all(data, starts, ends)
     bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(starts, words.offsets)]
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Text worked on at a time; rolling hashes need some 50 bytes for each byte of it.
 BLOCK_BYTES = 2 << 20
@@ -18,7 +19,6 @@ BLOCK_BYTES = 2 << 20
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = False
 
-BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
@@ -60,14 +60,24 @@ class Rolling:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range."""
-    return Rolling(data.astype(np.uint64) + np.uint64(1), BYTE_BASE).ranges(starts, ends)
+def distinct_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct contents of byte ranges, which are in order and do not overlap, and
+    which of them each range has."""
+    steps = np.zeros(len(data) + 1, np.int8)
+    steps[starts] += 1
+    steps[ends] -= 1
+    inside = np.cumsum(steps[:-1], dtype=np.int8).view(bool)
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
+    ranges = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    coded = ranges.dictionary_encode()
+    raw, bounds = text_bytes(coded.dictionary)
+    raw, bounds = raw.tobytes(), bounds.tolist()
+    return [raw[a:b] for a, b in zip(bounds, bounds[1:])], coded.indices.to_numpy(zero_copy_only=False)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column without nulls, and where each text begins and ends."""
-    wide = pa.types.is_large_string(texts.type)
+    """The bytes of a text or binary column without nulls, and where each value begins and ends."""
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     if offsets is None or not len(texts):
         return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -102,7 +112,8 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return range_hashes(self.data, self.starts, self.ends)
+        contents, which = distinct_ranges(self.data, self.starts, self.ends)
+        return np.array([xxhash.xxh3_64_intdigest(word) for word in contents], np.uint64)[which]
 
     def windows(self, size: int, places: np.ndarray | None = None, lanes: int = 1,
                 hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

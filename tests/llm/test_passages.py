@@ -53,3 +53,11 @@ def test_untouched_text_keeps_its_layout_and_empty_table_stays_empty(spark):
     docs = spark.createDataFrame([(1, "a  b\n\nc "), (2, None)], "doc_id long, text string")
     assert sorted(remove_repeated_passages(docs).collect()) == [(1, "a  b\n\nc ", 3, 0), (2, "", 0, 0)]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_passages_that_differ_in_one_patterned_word_stay(spark):
+    # Polynomial hashes modulo 2**64 of these two words are equal for any base.
+    bits = [i.bit_count() % 2 for i in range(2048)]
+    texts = [" ".join([f"w{i}" for i in range(34)] + ["".join(letters[b] for b in bits)]) for letters in ("ab", "ba")]
+    out = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["n_removed"] for r in out.collect()] == [0, 0]

@@ -101,3 +101,18 @@ def test_files_give_back_every_document_in_order(spark, texts, tmp_path):
     assert i + 1 == len(texts)
     write_token_files(docs.limit(0), str(tmp_path / "none"), content, end_id=1)
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []
+
+
+def patterned_words(n):
+    """Two different words of ``n`` letters whose polynomial hashes modulo 2**64 are equal for any base."""
+    bits = [i.bit_count() % 2 for i in range(n)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+def test_patterned_words_keep_their_own_ids(spark):
+    texts = [*patterned_words(1024), *patterned_words(2048)]
+    for name, encode in (("word_bpe_49k.json", with_word_tokens), ("byte_bpe_50k.json", with_byte_tokens)):
+        end = {"end_id": 2} if encode is with_word_tokens else {}
+        out = encode(frame(spark, texts).coalesce(1), tokenizer_file(name), **end).collect()
+        got = {r["doc_id"]: np.frombuffer(r["tokens"], "<u4").tolist() for r in out}
+        assert got == {i: [*ids, *end.values()] for i, ids in enumerate(library_ids(name, texts)[1])}

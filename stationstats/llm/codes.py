@@ -23,7 +23,7 @@ from stationstats.session import checkpoint_dir
 
 PIVOTS = 8
 # Parts compared with all entries at a time.
-BLOCK = 1 << 12
+BLOCK = 1 << 10
 # Distances to pivots are kept in 32 bits; this covers their rounding.
 SLACK = 1e-6
 
@@ -102,7 +102,11 @@ def compress_vectors(vectors: DataFrame, parts: int = 4, entries: int = 256, rou
 
     def coded(batch: pa.RecordBatch, books: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """Place, part, the parts themselves, their entries and squared distances, a block at a time."""
-        numbers = np.frombuffer(b"".join(batch["numbers"].to_pylist()), "<i4").astype(np.int64).reshape(-1, parts, size)
+        numbers = np.frombuffer(b"".join(batch["numbers"].to_pylist()), "<i4").reshape(-1, parts, size)
+        # Half as wide where squared distances fit, which takes less time.
+        greatest = max(float(np.abs(m).max(initial=0)) for m in (numbers, books))
+        numbers = numbers.astype(np.int32 if size * (2 * greatest) ** 2 < 2**31 else np.int64)
+        books = books.astype(numbers.dtype)
         away = np.frombuffer(b"".join(batch["to_pivots"].to_pylist()), "<f4").reshape(len(numbers), -1)
         ends = np.cumsum([0, *map(len, pivots)])
         for p in range(parts):

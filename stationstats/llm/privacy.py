@@ -8,18 +8,21 @@ threshold, and with the entity more often than by chance, are taken out of all t
 entity in few texts is also judged by what it shares with others, like a mail domain.
 
 All of it is column expressions.  No pattern can match across the runs of characters it
-reads, and runs are possessive, so long texts neither overflow the stack nor take
-quadratic time.
+reads, and runs are possessive, so long texts do not overflow the stack.  Texts are cut in
+blocks where many matches have to be taken out, so that this does not take quadratic time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.functions.plan import compute_once
 from stationstats.llm.frames import column
 from stationstats.llm.graph import connected_components
+from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import checkpoint_dir
 
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -35,6 +38,8 @@ SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 
 DISCLOSURE = 0.9
+# What more than this share of all texts has in common, like a large mail domain, tells of nobody.
+NOBODY = 0.05
 # Chance that any word at all is taken for revealing and is not.
 CHANCE = 0.01
 # Near copies agree in the first words of one of these orders of all words.
@@ -42,8 +47,12 @@ BAND = 6
 ORDERS = [0, 0x1E3779B97F4A7C15, 0x3F58476D1CE4E5B9, 0x54D049BB133111EB, 0x66E8FEB86659FD93]
 NOT_LETTERS = r"[^\p{L}\p{N}]+"
 
-# Sizes are added up in blocks, so that texts with many matches take less than quadratic time.
-BLOCK = 64
+# Sizes are added up in blocks, and texts cut in others, so that texts with many matches take
+# less than quadratic time.
+BLOCK = 256
+TEXT_BLOCK = 1024
+# Revealing terms that are looked up within each text; more are joined with the texts' words.
+MAX_LISTED = 10_000
 
 
 def added(sizes: Column) -> Column:
@@ -142,45 +151,90 @@ def revealing_terms(rows: DataFrame) -> DataFrame:
     entity by chance is judged by the Chernoff bound, over families of near copies and
     corrected for the number of pairs tested.
     """
-    bare = F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"), named=False)).otherwise(F.col("text"))
-    words = F.array_distinct(F.filter(F.split(F.lower(bare), NOT_LETTERS), lambda w: w != ""))
-    texts = (rows.select(identities(F.col("spans")).alias("known"), words.alias("words")).distinct()
-             .withColumn("id", F.xxhash64("known", "words")).checkpoint())
-    total = F.lit(float(texts.count()))
-    told = texts.where(F.size("known") > 0)
-    # What one text alone holds is never beyond chance, and what many share tells of nobody.
-    known = (told.select(F.explode("known").alias("entity")).groupBy("entity").agg(F.count("*").alias("known"))
-             .where((F.col("known") > 1) & (F.col("entity").startswith("=") | (F.col("known") <= F.sqrt(total))))).checkpoint()
-    if known.isEmpty():
-        return known.select(F.col("entity").alias("term")).limit(0)
-    met = told.select("id", F.explode("known").alias("entity")).join(known, "entity").select("id", "entity").checkpoint()
-    told = told.join(met.select("id").distinct(), "id", "left_semi")
-    met = met.join(families(told), "id").join(told.select("id", "words"), "id")
-    pairs = (met.select("entity", "family", F.explode("words").alias("term")).groupBy("entity", "term", "family").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("apart")).checkpoint())
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    copies = rows.groupBy("key").agg(F.count("*").alias("copies")).checkpoint()
+    total = F.lit(float(copies.count()))
+
+    def worded(some: DataFrame) -> DataFrame:
+        return compute_once(with_replaced(some, "bare", F.lit(" ")), {"words": distinct_words("bare")})
+
+    told = (worded(rows.where(F.size("spans") > 0)).select(F.col("key").alias("id"), identities(F.col("spans")).alias("known"), "words")
+            .dropDuplicates(["id"]).checkpoint())
+    each = told.select("id", F.explode("known").alias("entity"))
+    # What one text alone holds is never beyond chance.
+    entities = (each.groupBy("entity").agg(F.count("*").alias("known")).where(
+        (F.col("known") > 1) & (F.col("entity").startswith("=") | (F.col("known") <= NOBODY * total))).checkpoint())
+    if entities.isEmpty():
+        return entities.select(F.col("entity").alias("term")).limit(0)
+    each = each.join(entities.select("entity"), "entity").select("id", "entity").checkpoint()
+    sharing = told.join(broadcast_if_bounded(each.select("id").distinct()), "id", "left_semi")
+    one = each.join(families(sharing), "id").groupBy("entity", "family").agg(F.min("id").alias("id")).select("entity", "id", F.lit(1).alias("one"))
+    met = each.join(one, ["entity", "id"], "left").groupBy("id").agg(F.collect_list(F.struct("entity", "one")).alias("met"))
+    pairs = (told.join(met, "id").select("words", F.explode("met").alias("at")).select("at.*", F.explode("words").alias("term"))
+             .groupBy("entity", "term").agg(F.count("*").alias("together"), F.count("one").alias("apart")).checkpoint())
     tested = F.lit(float(pairs.count()))
-    # Counted before the join, so that it meets one row a word and not each occurrence.
-    held = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    # Only texts with copies are brought together; of the others no word leaves its task uncounted.
+    copied = broadcast_if_bounded(copies.where("copies > 1").select("key"))
+    single = worded(rows.join(copied, "key", "left_anti")).select("words")
+    several = worded(rows.join(copied, "key", "left_semi")).select("key", "words").dropDuplicates(["key"]).select("words")
+    held = single.union(several).select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     chance, share = F.col("known") / total, F.col("together") / F.col("texts")
     disclosed = 1 - F.try_divide(F.log(share), F.log(chance))
     surprise = share * F.log(share / chance) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - chance))).otherwise(0.0)
     beyond = F.col("apart") / share * surprise >= F.log(tested / CHANCE)
-    return (pairs.where("apart > 1").join(held, "term").join(known, "entity")
+    return (pairs.where("apart > 1").join(held, "term").join(entities, "entity")
             .where((share > chance) & (disclosed >= DISCLOSURE) & beyond).select("term").distinct())
 
 
-def sanitised(text: Column, spans: Column, named: bool = True) -> Column:
-    """``text`` with the kind in angle brackets, or a space, in place of each span; spans
-    are in order and may overlap."""
-    names = F.array(*(F.lit(f"<{kind}>" if named else " ") for kind in KINDS))
-
-    def step(state: Column, span: Column) -> Column:
-        added_text = F.when(span["start"] >= state["at"], F.concat(
-            F.substr(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], added_text).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
+def distinct_words(text: str) -> Column:
+    return F.array_distinct(F.filter(F.split(F.lower(text), NOT_LETTERS), lambda w: w != ""))
+
+
+def with_replaced(rows: DataFrame, name: str, put: Column | Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with a column ``name``: ``text`` with ``put``, or what it gives for a span, in
+    place of each of ``spans``.  They are in order; one that begins within another is part of
+    it."""
+    some = F.size("spans") > 0
+    rows = compute_once(rows, {"_blocks": F.when(some, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))),
+                               "_ends": F.when(some, F.transform("spans", lambda s: s["end"]))})
+    every = F.sequence(F.lit(0), F.floor(F.size("_ends") / BLOCK).cast("int"))
+    rows = compute_once(rows, {"_tops": F.when(some, F.transform(every, lambda b: F.array_max(F.slice("_ends", b * BLOCK + 1, F.lit(BLOCK)))))})
+
+    def characters(start: Column, end: Column) -> Column:
+        first, last = F.floor(start / TEXT_BLOCK).cast("int"), F.floor(end / TEXT_BLOCK).cast("int")
+        head = F.substr(F.get("_blocks", first), start % TEXT_BLOCK + 1, F.when(first == last, end - start).otherwise(TEXT_BLOCK))
+        rest = F.concat(F.array_join(F.slice("_blocks", first + 2, last - first - 1), ""),
+                        F.coalesce(F.substr(F.get("_blocks", last), F.lit(1), end % TEXT_BLOCK), F.lit("")))
+        return F.concat(head, F.when(first == last, "").otherwise(rest))
+
+    def piece(span: Column, i: Column) -> Column:
+        block = F.floor(i / BLOCK).cast("int")
+        before = F.greatest(F.lit(0), F.array_max(F.slice("_tops", F.lit(1), block)), F.array_max(F.slice("_ends", block * BLOCK + 1, i % BLOCK)))
+        return F.when(span["start"] >= before, F.concat(characters(before, span["start"]), put(span) if callable(put) else put)).otherwise("")
+
+    replaced = F.concat(F.array_join(F.transform("spans", piece), ""), F.substr("text", F.array_max("_tops") + 1))
+    return compute_once(rows, {name: F.when(some, replaced).otherwise(F.col("text"))}).drop("_blocks", "_ends", "_tops")
+
+
+def with_terms(rows: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``rows`` with the places of revealing terms added to ``spans``.  A word gives its
+    entity away in any text."""
+    if revealing.count() <= MAX_LISTED:
+        terms = [r["term"] for r in revealing.collect()]
+        words = F.filter(distinct_words("text"), lambda w: w.isin(terms))
+        rows = compute_once(rows, {"terms": F.when(F.size(words) > 0, F.array_join(F.array_sort(words), "|"))})
+    else:
+        # Equal texts share one entry.
+        key = F.sha2("text", 256)
+        held = rows.select(key.alias("key"), F.explode(distinct_words("text")).alias("term")).join(revealing, "term")
+        held = held.groupBy("key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms"))
+        rows = rows.withColumn("key", key).join(held, "key", "left").drop("key")
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "terms", F.lit(r")(?![\p{L}\p{N}])"))
+    # Terms are looked for in what the other spans leave.
+    rows = with_replaced(compute_once(rows, {"pattern": pattern}), "left", lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
+    rows = with_spans(rows.withColumnsRenamed({"text": "whole", "left": "text"}), {"term": F.col("pattern")})
+    return compute_once(rows.drop("text").withColumnRenamed("whole", "text"), {"every": F.array_sort(F.concat("spans", "term"))}
+                        ).drop("spans", "terms", "pattern", "term").withColumnRenamed("every", "spans")
 
 
 def remove_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -199,17 +253,9 @@ def remove_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = with_spans(texts, PATTERNS)
     rows = compute_once(rows, {"spans": F.array_sort(F.concat(*PATTERNS))}).drop(*PATTERNS)
     revealing = revealing_terms(rows.select("text", "spans")).checkpoint()
-    if revealing.count():
-        # A word gives its entity away in any text.  Equal texts share one entry.
-        key = F.sha2("text", 256)
-        held = texts.select(key.alias("key"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))).alias("term"))
-        words = (held.join(revealing, "term")
-                 .groupBy("key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("words")))
-        rows = rows.withColumn("key", key).join(words, "key", "left").drop("key")
-        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "words", F.lit(r")(?![\p{L}\p{N}])"))
-        apart = F.filter("term", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-        rows = with_spans(compute_once(rows, {"pattern": pattern}), {"term": F.col("pattern")})
-        rows = compute_once(rows, {"every": F.array_sort(F.concat("spans", apart))}).select(*others.values(), "text", F.col("every").alias("spans"))
-    clean = F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    kept = [clean.alias(text) if c == text else F.col(others[c]).alias(c) for c in docs.columns if c != "spans" or c == text]
+    if not revealing.isEmpty():
+        rows = with_terms(rows, revealing)
+    names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
+    rows = with_replaced(rows, "clean", lambda s: F.get(names, s["kind"]))
+    kept = [F.col("clean").alias(text) if c == text else F.col(others[c]).alias(c) for c in docs.columns if c != "spans" or c == text]
     return rows.select(*kept, "spans")

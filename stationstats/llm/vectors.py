@@ -41,7 +41,7 @@ def sums_by_cell(values: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     """A row for each cell in use: how many rows of ``values`` it has, and their sum."""
     order = np.argsort(cells, kind="stable")
     used, first, sizes = np.unique(cells[order], return_index=True, return_counts=True)
-    totals = np.add.reduceat(values[order], first, axis=0) if len(used) else values[:0]
+    totals = (np.add.reduceat(values[order], first, axis=0, dtype=np.int64) if len(used) else values[:0]).astype(np.int64)
     lists = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * values.shape[1], totals.ravel())
     return pa.record_batch({"cell": used.astype(np.int32), "n": sizes.astype(np.int64), "totals": lists})
 

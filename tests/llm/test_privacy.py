@@ -1,6 +1,8 @@
 import random
 import re
+import time
 
+from stationstats.llm import privacy
 from stationstats.llm.privacy import KINDS, remove_personal_data
 
 BASE = {
@@ -113,3 +115,20 @@ def test_rare_entities_are_judged_by_what_they_share(spark):
     texts = [f"Ox {prose()} {prose()} {prose()} ask u{i}{i}@ox.example" for i in range(10)] + [f"ask {prose()}" for _ in range(400)]
     out = cleaned(spark, texts)
     assert all(out[i].startswith("<term> word") and out[i].endswith(" ask <email>") for i in range(10))
+
+
+def test_more_terms_than_are_listed_give_the_same(spark, monkeypatch):
+    # People and addresses are made up for the test.
+    texts = [f"{'Quillfeather' if i < 9 else 'nobody'} word{i % 7} at {'q' if i < 9 else i}@site{i}.example" for i in range(200)]
+    listed = cleaned(spark, texts)
+    monkeypatch.setattr(privacy, "MAX_LISTED", 0)
+    assert cleaned(spark, texts) == listed
+    assert "<term>" in listed[0]
+
+
+def test_a_text_with_very_many_addresses_takes_seconds(spark):
+    # Addresses are made up for the test.
+    start = time.monotonic()
+    out = cleaned(spark, [" ".join(f"to u{i}@site.example" for i in range(40_000))])
+    assert out[0] == " ".join(["to <email>"] * 40_000)
+    assert time.monotonic() - start < 30

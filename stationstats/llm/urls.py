@@ -1,11 +1,11 @@
 """Allowing or blocking pages by the path templates of their host.
 
 The paths of each host form a tree of segments.  Segments with a digit are ids and become
-wildcards at once.  Then, level by level, a branch becomes a wildcard too if it is one of
-many rare ones whose labels do not tell it from them, or if its share of good pages is not below its siblings' by more than
-chance: similar branches merge.  What stays apart is a template, and a template is blocked if too few of its
-labelled pages are good, with a few good ones added so that single labels do not decide.
-Explicit rules come before all this.
+wildcards at once.  Then, from one branching to the next, a branch becomes a wildcard too
+unless its share of good pages is below its siblings' by more than chance: similar branches
+merge.  What stays apart is a template, and a template is blocked if too few of its labelled
+pages are good, with a few good ones added so that single labels do not decide.  Explicit
+rules come before all this.
 """
 
 from __future__ import annotations
@@ -18,12 +18,7 @@ from pyspark.sql import functions as F
 from stationstats.llm.frames import column
 from stationstats.session import checkpoint_dir
 
-# Branches with less than this share of their parent's pages are ids without a digit.
-RARE_SHARE = 0.02
-MANY_BRANCHES = 50
-# Standard errors within which two shares of good pages count as equal.
-SIMILAR = 2.6
-# Chance that any of many rare branches is kept apart for its labels by mistake.
+# Chance that any of a parent's branches is kept apart for its labels by mistake.
 CHANCE = 0.01
 # Pages added to each template's labels, and how many of them are good.
 ADDED, ADDED_GOOD = 4.0, 3.0
@@ -48,28 +43,35 @@ def fitting_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def similar_branches(paths: DataFrame, level: int) -> DataFrame:
-    """``paths`` with the segment at ``level`` added to ``template``, or a wildcard for it."""
-    paths = paths.withColumn("segment", F.get("segments", F.lit(level)))
-    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "good")]
-    branches = paths.groupBy("host", "template", "segment").agg(*sums)
-    parents = branches.groupBy("host", "template").agg(
-        F.count("*").alias("branches"), *(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "good")))
-    others = F.col("all_labelled") - F.col("labelled")
-    worse = F.try_divide(F.col("all_good") - F.col("good"), others) - F.try_divide("good", "labelled")
-    share = F.try_divide("all_good", "all_labelled")
-    error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
-    rare = (F.col("branches") > MANY_BRANCHES) & (F.col("pages") < RARE_SHARE * F.col("all_pages"))
-    # The Chernoff bound holds for few labels too, where standard errors do not.
-    own, rest = F.try_divide("good", "labelled"), (F.col("all_good") - F.col("good") + 1) / (others + 2)
+def steps(segments: Column) -> Column:
+    return F.array_join(F.transform(segments, lambda s: F.concat(F.lit("/"), s)), "")
+
+
+def similar_branches(paths: DataFrame) -> DataFrame:
+    """``paths`` followed past their next branching: what all paths of a ``template`` have in
+    common moves from ``left`` to it, and then the segment in which they differ, or a
+    wildcard for it.  A path without others like it is followed to its end."""
+    parent = ["host", "template"]
+    # The least and the greatest of some paths share what all of them do.
+    equal = F.zip_with("low", "high", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    shared = F.coalesce(F.nullif(F.array_position(equal, False), F.lit(0)) - 1, F.size("low")).cast("int")
+    ends = paths.groupBy(*parent).agg(F.min("left").alias("low"), F.max("left").alias("high")).select(*parent, shared.alias("shared"))
+    paths = paths.join(ends, parent).withColumns({
+        "template": F.concat("template", steps(F.slice("left", F.lit(1), F.col("shared")))),
+        "left": F.slice("left", F.col("shared") + 1, F.size("left"))}).drop("shared").withColumn("segment", F.get("left", F.lit(0))).checkpoint()
+
+    sums = [F.sum(c).alias(c) for c in ("labelled", "good")]
+    branches = paths.where("segment is not null").groupBy(*parent, "segment").agg(*sums)
+    parents = branches.groupBy(*parent).agg(F.count("*").alias("branches"), *(F.sum(c).alias(f"all_{c}") for c in ("labelled", "good")))
+    # The Chernoff bound holds for few labels too.
+    own, rest = F.try_divide("good", "labelled"), (F.col("all_good") - F.col("good") + 1) / (F.col("all_labelled") - F.col("labelled") + 2)
     surprise = (F.when(own > 0, own * F.log(own / rest)).otherwise(0.0)
                 + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - rest))).otherwise(0.0))
-    apart = F.coalesce(F.col("labelled") * surprise >= F.log(F.col("branches") / CHANCE), F.lit(False))
-    wild = F.when(rare, ~apart).otherwise(F.coalesce(worse <= SIMILAR * error, F.lit(True)))
-    chosen = branches.join(parents, ["host", "template"]).select("host", "template", "segment", wild.alias("wild"))
-    step = F.concat(F.lit("/"), F.when(F.col("wild"), "*").otherwise(F.col("segment")))
-    return paths.join(chosen, ["host", "template", "segment"]).withColumn(
-        "template", F.concat("template", step)).drop("segment", "wild").checkpoint()
+    apart = (own < rest) & (F.col("labelled") * surprise >= F.log(F.col("branches") / CHANCE))
+    chosen = branches.join(parents, parent).where(apart).select(*parent, "segment", F.lit(True).alias("apart"))
+    step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("apart"), F.col("segment")).otherwise("*")))
+    return paths.join(chosen, [*parent, "segment"], "left").withColumns({
+        "template": F.concat("template", step), "left": F.slice("left", 2, F.size("left"))}).drop("segment", "apart").checkpoint()
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id: str = "page_id", url: str = "url") -> DataFrame:
@@ -91,14 +93,13 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id: s
     known = labels.where("id is not null and good is not null").groupBy("id").agg(F.min("good").cast("int").alias("good"))
     # One row a host and shape from here on: ids, the bulk of all paths, are gone.
     paths = (rows.select(F.col("row").getField(id).alias("id"), "host", "shape").join(known, "id", "left")
-             .groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-             .withColumn("segments", F.filter(F.split("shape", "/"), lambda s: s != "")).withColumn("template", F.lit("")).checkpoint())
-    depth = F.size("segments")
-    done, level = paths.where(depth == 0), 0
-    while not (paths := paths.where(depth > level)).isEmpty():
-        paths = similar_branches(paths, level)
-        level += 1
-        done = done.union(paths.where(depth == level).select(*done.columns))
+             .groupBy("host", "shape").agg(F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+             .withColumn("left", F.filter(F.split("shape", "/"), lambda s: s != "")).withColumn("template", F.lit("")).checkpoint())
+    at_end = F.size("left") == 0
+    done = paths.where(at_end)
+    while not (paths := paths.where(~at_end)).isEmpty():
+        paths = similar_branches(paths)
+        done = done.union(paths.where(at_end).select(*done.columns))
     paths = done.checkpoint()
     purity = (F.sum("good") + ADDED_GOOD) / (F.sum("labelled") + ADDED)
     verdicts = paths.groupBy("host", "template").agg(F.when(purity < MIN_PURITY, "block").otherwise("allow").alias("judged"))

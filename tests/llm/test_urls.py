@@ -1,3 +1,5 @@
+import time
+
 from stationstats.llm.queries import page_labels
 from stationstats.llm.urls import judge_urls
 
@@ -58,3 +60,12 @@ def test_labels_follow_the_document_that_a_page_shows(spark):
     docs = spark.createDataFrame([(1, "One green pear."), (2, "Two red apples.")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
     assert sorted(map(tuple, page_labels(pages, docs, labels).collect())) == [(1, False), (2, True)]
+
+
+def test_very_long_paths_take_no_step_a_segment(spark):
+    long = "/".join(["deep"] * 10_000)
+    urls = [f"http://a.org/{long}/{end}" for end in ("one", "two", "two/more")] + ["http://a.org/x", "http://b.org/" + long]
+    start = time.monotonic()
+    got = verdicts(spark, urls, [(0, False)])
+    assert [got[i]["template"] for i in (3, 4)] == ["/*", "/" + long] and len(got) == 5
+    assert time.monotonic() - start < 30

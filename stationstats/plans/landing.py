@@ -1,7 +1,7 @@
 """The landing: a table of current rows that fetches are merged into.
 
 The landing holds, for every fetch unit, the rows of the newest fetch applied so far.
-Nothing in it is ever changed or removed, so a job may stop anywhere.  A merge:
+Merges only add to it, so a job may stop anywhere.  A merge:
 
 1. drops fetches already in the log of applied ones;
 2. keeps, per unit, the batch's newest fetch when it is newer (greater
@@ -12,6 +12,13 @@ Nothing in it is ever changed or removed, so a job may stop anywhere.  A merge:
 
 Readers take a unit's newest index entry and the rows of the merge it names.  Rows of a
 merge that stopped before step 4 are never named, and the next run merges them again.
+
+Replaced rows stay on disk until the landing is compacted.  It has two sides, of which one
+is in use.  Compaction writes the current rows and their index to the other side, and then
+one small record switches readers over.  The old side is emptied last, which a job may put
+off until readers that began before the switch have ended.  A stop before the switch
+leaves the old side in use; a stop after it leaves only rows to be cleared next time.  Merges
+and compactions of one landing must not run at the same time.
 """
 
 from __future__ import annotations
@@ -27,15 +34,18 @@ from stationstats.columns import INGEST_UNIT, READINGS_COLUMNS, UNIT
 from stationstats.operators.current import latest_fetches
 from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import checkpoint_dir
-from stationstats.sinks.files import read_or_empty, write_partitioned
+from stationstats.sinks.files import empty_table, read_or_empty, write_partitioned
 
 INDEX_SCHEMA = "station_id string, data_year int, req_month int, fetched_at timestamp, fetch_id bigint, merge_id string"
 APPLIED_SCHEMA = "fetch_id bigint, batch string"
+SIDES_SCHEMA = "switches bigint"
+SIDES = ("a", "b")
 
 
 class Landing:
-    """Current rows kept under ``path``: ``rows/`` (partitioned by station and data year),
-    ``units/`` (fetch and merge per unit) and ``applied/`` (applied fetch ids)."""
+    """Current rows kept under ``path``: on each side ``rows/`` (partitioned by station and
+    data year) and ``units/`` (fetch and merge per unit), then ``sides/`` (which side is in
+    use) and ``applied/`` (applied fetch ids)."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType,
                  reduce: Callable[[DataFrame], DataFrame] | None = None):
@@ -45,22 +55,36 @@ class Landing:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.stored_schema = StructType([*schema.fields, StructField("merge_id", StringType())])
         self.reduce = reduce
         checkpoint_dir(spark)
 
-    def index(self) -> DataFrame:
+    def switches(self) -> int:
+        """How often the landing has changed sides."""
+        return read_or_empty(self.spark, f"{self.path}/sides", SIDES_SCHEMA).agg(F.max("switches")).first()[0] or 0
+
+    def side(self) -> str:
+        return SIDES[self.switches() % 2]
+
+    def index(self, side: str | None = None) -> DataFrame:
         """The held fetch of each unit and the merge that brought it."""
-        entries = read_or_empty(self.spark, f"{self.path}/units", INDEX_SCHEMA)
+        entries = read_or_empty(self.spark, f"{self.path}/{side or self.side()}/units", INDEX_SCHEMA)
         newest = F.max(F.struct("fetched_at", "fetch_id", "merge_id")).alias("held")
         return entries.groupBy(*UNIT).agg(newest).select(*UNIT, "held.*")
 
+    def stored(self, side: str) -> DataFrame:
+        """All rows on disk, replaced ones too."""
+        return read_or_empty(self.spark, f"{self.path}/{side}/rows", self.stored_schema)
+
     def rows(self, parts: DataFrame | None = None) -> DataFrame:
         """Current rows, of the ingest units in ``parts`` if given."""
-        named = self.index().select(*UNIT, "merge_id")
+        return self.current(self.side(), parts).select(*self.schema.fieldNames())
+
+    def current(self, side: str, parts: DataFrame | None = None) -> DataFrame:
+        named = self.index(side).select(*UNIT, "merge_id")
         if parts is not None:
             named = named.join(parts.select(*INGEST_UNIT).distinct(), INGEST_UNIT, "left_semi")
-        stored = read_or_empty(self.spark, f"{self.path}/rows", StructType([*self.schema.fields, StructField("merge_id", StringType())]))
-        return stored.join(broadcast_if_bounded(named), [*UNIT, "merge_id"], "left_semi").select(*self.schema.fieldNames())
+        return self.stored(side).join(broadcast_if_bounded(named), [*UNIT, "merge_id"], "left_semi")
 
     def applied(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/applied", APPLIED_SCHEMA)
@@ -72,24 +96,74 @@ class Landing:
     def apply(self, batch: DataFrame, label: str = "batch") -> DataFrame:
         """Merge the fetches of ``batch`` (readings rows, whole fetches).  Returns the
         replaced units with their new fetch (materialised, so cheap to reuse)."""
-        applied_ids = broadcast_if_bounded(self.applied().select("fetch_id").distinct())
-        fresh = batch.join(applied_ids, "fetch_id", "left_anti")
-        held = self.index().select(*UNIT, F.struct("fetched_at", "fetch_id").alias("_held"))
+        side = self.side()
+        # One row a fetch; the rows themselves are read once, and only those of the fetch times that win.
+        fresh = (batch.select(*UNIT, "fetch_id", "fetched_at").distinct()
+                 .join(self.applied().select("fetch_id").distinct(), "fetch_id", "left_anti").checkpoint())
+        held = self.index(side).select(*UNIT, F.struct("fetched_at", "fetch_id").alias("_held"))
         winners = (latest_fetches(fresh).join(held, UNIT, "left")
                    .where(F.col("_held").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_held")))
                    .drop("_held").checkpoint())
-        if winners.limit(1).count():
+        first, last = winners.agg(F.min("fetched_at").cast("string"), F.max("fetched_at").cast("string")).first()
+        if first:
             merge_id = F.lit(uuid.uuid4().hex).alias("merge_id")
-            new_rows = fresh.join(broadcast_if_bounded(winners.select(*UNIT, "fetch_id")), [*UNIT, "fetch_id"], "left_semi")
+            within = F.col("fetched_at").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))
+            new_rows = batch.where(within).join(broadcast_if_bounded(winners.select(*UNIT, "fetch_id")), [*UNIT, "fetch_id"], "left_semi")
             new_rows = self.reduce(new_rows) if self.reduce else new_rows
-            rows = new_rows.select(*self.schema.fieldNames(), merge_id).repartition(*INGEST_UNIT, "req_month")
-            rows.write.mode("append").partitionBy(*INGEST_UNIT).parquet(f"{self.path}/rows")
-            winners.select(*UNIT, "fetched_at", "fetch_id", merge_id).write.mode("append").parquet(f"{self.path}/units")
-        fresh_ids = fresh.select("fetch_id").distinct()
-        if fresh_ids.limit(1).count():
-            fresh_ids.withColumn("batch", F.lit(label)).write.mode("append").parquet(f"{self.path}/applied")
+            self.write_rows(new_rows.select(*self.schema.fieldNames(), merge_id), side, "append")
+            winners.select(*UNIT, "fetched_at", "fetch_id", merge_id).coalesce(1).write.mode("append").parquet(f"{self.path}/{side}/units")
+        if not fresh.isEmpty():
+            fresh.select("fetch_id", F.lit(label).alias("batch")).distinct().write.mode("append").parquet(f"{self.path}/applied")
         return winners
 
+    def load(self, log: DataFrame) -> None:
+        """Take over a whole log in one pass, all fetches included.  Each fetch counts as a
+        merge of its own, so replaced ones are not read and go with the next compaction."""
+        side, merge_id = self.side(), F.concat_ws("-", F.lit(uuid.uuid4().hex), "fetch_id").alias("merge_id")
+        self.write_rows(log.select(*self.schema.fieldNames(), merge_id), side, "append")
+        fetches = log.select(*UNIT, "fetched_at", "fetch_id").distinct().checkpoint()
+        fetches.select("*", merge_id).write.mode("append").parquet(f"{self.path}/{side}/units")
+        fetches.select("fetch_id", F.lit("load").alias("batch")).distinct().write.mode("append").parquet(f"{self.path}/applied")
+
+    def write_rows(self, rows: DataFrame, side: str, mode: str) -> None:
+        """Rows of a partition are brought together first, large partitions over several
+        tasks, so that few files are written."""
+        (rows.hint("rebalance", *map(F.col, INGEST_UNIT)).write.mode(mode).option("partitionOverwriteMode", "static")
+         .partitionBy(*INGEST_UNIT).parquet(f"{self.path}/{side}/rows"))
+
+    def compact(self) -> None:
+        """Move the current rows to the other side and switch readers to it."""
+        switches = self.switches()
+        old, new = SIDES[switches % 2], SIDES[(switches + 1) % 2]
+        self.write_rows(self.current(old), new, "overwrite")
+        self.index(old).select(*StructType.fromDDL(INDEX_SCHEMA).fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{new}/units")
+        self.spark.createDataFrame([(switches + 1,)], SIDES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/sides")
+
+    def clear_other_side(self) -> None:
+        """Replace the side that is not in use by empty tables."""
+        other = SIDES[(self.switches() + 1) % 2]
+        self.write_rows(empty_table(self.spark, self.stored_schema), other, "overwrite")
+        empty_table(self.spark, INDEX_SCHEMA).write.mode("overwrite").parquet(f"{self.path}/{other}/units")
+
+
+def compact_landing(landing: Landing) -> DataFrame:
+    """Compact ``landing``, clear what was replaced from disk, and tell what was freed: per
+    station and data year the rows stored before and after, and the fetches that are gone.
+
+    Station-years with nothing to remove are listed too.  A second compaction removes
+    nothing."""
+
+    def stored() -> DataFrame:
+        return landing.stored(landing.side()).groupBy(*INGEST_UNIT, "fetch_id").agg(F.count("*").alias("n")).checkpoint()
+
+    before = stored()
+    landing.compact()
+    landing.clear_other_side()
+    both = before.join(stored().withColumnRenamed("n", "left"), [*INGEST_UNIT, "fetch_id"], "left").fillna(0, ["left"])
+    return both.groupBy(*INGEST_UNIT).agg(
+        F.sum("n").alias("rows_before"), F.sum("left").alias("rows_after"), F.sum(F.col("n") - F.col("left")).alias("rows_removed"),
+        F.count_if(F.col("left") == 0).alias("fetches_removed"))
+
 
 def readings_schema(readings: DataFrame) -> StructType:
     return StructType([readings.schema[c] for c in READINGS_COLUMNS])

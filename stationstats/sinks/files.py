@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from stationstats.columns import PUBLISHED_SCHEMA_DDL
@@ -20,34 +21,52 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8", "mode": "FAILFAST",
 }
 
+WHOLE = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with one header line per file, replacing the folder."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def published_schema_for(columns: list[str]) -> str:
-    """DDL for the given subset of published columns, typed as published."""
-    types = dict(part.strip().split(" ", 1) for part in PUBLISHED_SCHEMA_DDL.split(","))
-    unknown = [c for c in columns if c not in types]
-    if unknown:
-        raise ValueError(f"not a published column: {unknown[0]}")
-    return ", ".join(f"`{c}` {types[c]}" for c in columns)
+def typed_by_values(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """``df`` with its text columns, or those of ``names``, as ``bigint`` where all values are
+    whole numbers and as ``double`` where all are decimal ones.  Columns without values stay
+    text.  One pass over the rows finds all types."""
+    fields = [(i, f.name) for i, f in enumerate(df.schema) if f.dataType == StringType() and (names is None or f.name in names)]
+    if not fields:
+        return df
+    plain = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+    found = plain.agg(*(F.struct(
+        F.count(f"c{i}").alias("n"), F.count_if(F.col(f"c{i}").rlike(WHOLE) & F.col(f"c{i}").try_cast("bigint").isNotNull()).alias("whole"),
+        F.count_if(F.col(f"c{i}").rlike(DECIMAL)).alias("decimal")).alias(f"c{i}") for i, _ in fields)).first()
+    types = {name: "bigint" if n == whole else "double" for name, (n, whole, decimal) in found.asDict().items() if n and decimal == n}
+    return plain.select(*(F.col(c).cast(types[c]).alias(name) if c in types else F.col(c).alias(name)
+                          for c, name in zip(plain.columns, df.columns)))
 
 
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published CSV folder holding any subset of the published columns, typed
-    as published.  Fails when the folder is missing."""
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
-    return spark.read.options(**CSV_READ_OPTIONS).schema(published_schema_for(header)).csv(path)
+    """Read a CSV folder with a header.  Published columns are typed as published, any
+    others by their values.  Fails when the folder is missing."""
+    types = dict(part.strip().split(" ", 1) for part in PUBLISHED_SCHEMA_DDL.split(","))
+    names = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    schema = StructType([StructField(name, StructType.fromDDL(f"c {types.get(name, 'string')}")["c"].dataType) for name in names])
+    others = [name for name in names if name not in types]
+    rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return typed_by_values(rows, others) if others else rows
 
 
 def load_table(spark: SparkSession, csv_path: str, table: str, table_path: str) -> DataFrame:
-    """Create or replace the SQL table ``table`` from a published CSV folder, stored at
+    """Create or replace the SQL table ``table`` from a CSV folder with any columns, stored at
     ``table_path``.  Loading again replaces the rows, so they are never doubled."""
-    df = read_published_csv(spark, csv_path)
-    df.write.mode("overwrite").option("path", table_path).saveAsTable(table)
-    return spark.table(table)
+    return replace_table(read_published_csv(spark, csv_path), table, table_path)
+
+
+def replace_table(rows: DataFrame, table: str, table_path: str) -> DataFrame:
+    """Create or replace the SQL table ``table`` with ``rows``, stored at ``table_path``."""
+    rows.write.mode("overwrite").option("path", table_path).saveAsTable(table)
+    return rows.sparkSession.table(table)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -63,7 +82,14 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, so that joins with it cost
+    nothing."""
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return spark.range(1).where("false").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
 
 QUALITY_JSON_SCHEMA = (

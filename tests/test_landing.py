@@ -3,7 +3,7 @@ import datetime as dt
 from helpers import READINGS_DDL, reading, readings_df, same_rows
 
 from stationstats.operators.current import current_rows
-from stationstats.plans.landing import Landing, land_current_rows, resumable_ingest
+from stationstats.plans.landing import Landing, compact_landing, land_current_rows, resumable_ingest
 from stationstats.sources.tables import read_table
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -90,3 +90,51 @@ def test_new_files_are_seen_in_the_same_session(spark, tmp_path):
     full.where("fetch_id = 2").write.mode("append").parquet(path)
     after = current_rows(spark.read.parquet(path)).collect()
     assert not same_rows(before, after) and same_rows(after, current_rows(full).collect())
+
+
+def files_of(path, side):
+    return [f for f in (path / side / "rows").rglob("*.parquet")]
+
+
+def test_compaction_removes_replaced_rows_only(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path / "l"), StructType.fromDDL(READINGS_DDL))
+    full = log(spark)
+    landing.load(full)
+    expected = current_rows(full).collect()
+    assert same_rows(landing.rows().collect(), expected)
+    freed = compact_landing(landing)
+    assert {tuple(r) for r in freed.collect()} == {("007", 2023, 4, 2, 2, 1), ("9", 2024, 2, 2, 0, 0)}
+    assert same_rows(landing.rows().collect(), expected) and landing.stored("b").count() == 4
+    assert not files_of(tmp_path / "l", "a")
+    assert {tuple(r)[4:] for r in compact_landing(landing).collect()} == {(0, 0)}
+    landing.apply(readings_df(spark, [reading("9", "2024-01-01 00:00", 5.0, fetch_id=9, fetched=at(600), data_year=2024)]))
+    assert sorted(r.temp_c for r in landing.rows().collect()) == [2.0, 3.0, 5.0]
+
+
+@pytest.mark.parametrize("stop", ["b/rows", "b/units", "sides", "a/rows", "a/units"])
+def test_a_stop_during_compaction_loses_nothing(spark, tmp_path, monkeypatch, stop):
+    landing = Landing(spark, str(tmp_path / "l"), StructType.fromDDL(READINGS_DDL))
+    full, write = log(spark), DataFrameWriter.parquet
+    landing.load(full)
+
+    def stops(self, path, *args, **kwargs):
+        if path.endswith(stop):
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    with pytest.raises(RuntimeError):
+        compact_landing(landing)
+    assert same_rows(landing.rows().collect(), current_rows(full).collect())
+    monkeypatch.undo()
+    compact_landing(landing)
+    assert same_rows(landing.rows().collect(), current_rows(full).collect())
+    assert landing.stored("a").count() + landing.stored("b").count() == 4
+
+
+def test_a_merge_writes_few_files(spark, tmp_path, data_dir):
+    readings = read_table(spark, f"{data_dir}/sf0.001", "readings")
+    landing = Landing(spark, str(tmp_path / "l"), StructType.fromDDL(READINGS_DDL))
+    landing.apply(readings)
+    parts = readings.select("station_id", "data_year").distinct().count()
+    assert len(files_of(tmp_path / "l", "a")) <= 1.2 * parts

@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> DataFrame:
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     if args.job == "extract":
         out = args.out.rstrip("/")
-        result = extract.extract_and_profile(read_feed(spark, args.feed), f"{out}/raw", f"{out}/quality")
+        result = extract.extract_and_profile(read_feed(spark, args.feed), f"{out}/raw", f"{out}/quality", f"{out}/rejected")
     elif args.job == "transform":
         result = transform.transform(read_feed(spark, args.feed), read_places(spark, args.places), args.out)
     elif args.job == "scripted":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationstats.operators import audit, changes, coverage, enrich, monthly, quality, reports
 from stationstats.operators.current import current_rows
-from stationstats.plans import analyse, extract, landing, refresh, scripted, transform
+from stationstats.plans import analyse, csv_tables, extract, landing, refresh, scripted, transform
 from stationstats.session import checkpoint_dir, work_dir
 from stationstats.sinks import files as sinks
 from stationstats.sources import feed
@@ -51,6 +51,14 @@ def latest_fetch_merge(spark: SparkSession, root: str) -> DataFrame:
     return merged.rows()
 
 
+def compact_landing(spark: SparkSession, root: str) -> DataFrame:
+    """What compaction frees in a landing that took over the whole log, replaced fetches included."""
+    readings = read_table(spark, root, "readings")
+    whole = landing.Landing(spark, work_dir(spark, "compacted"), landing.readings_schema(readings))
+    whole.load(readings)
+    return landing.compact_landing(whole)
+
+
 def normalise_observations(spark: SparkSession, root: str) -> DataFrame:
     return monthly.normalise_observations(current(spark, root))
 
@@ -332,7 +340,20 @@ def build_station_mapping(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_and_profile(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "extract")
-    return extract.extract_and_profile(read_table(spark, root, "feed_files"), f"{base}/raw", f"{base}/quality")
+    return extract.extract_and_profile(read_table(spark, root, "feed_files"), f"{base}/raw", f"{base}/quality", f"{base}/rejected")
+
+
+def land_full_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of every accepted feed file, landed in one table."""
+    base = work_dir(spark, "full-feed")
+    return extract.land_full_feed(read_table(spark, root, "feed_files"), f"{base}/lines", f"{base}/rejected")
+
+
+def load_any_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue of the accepted feed files as SQL tables, after loading them twice."""
+    path, files = work_dir(spark, "csv-tables"), read_table(spark, root, "feed_files")
+    csv_tables.load_csv_tables(files, path)
+    return csv_tables.catalogue(spark, csv_tables.load_csv_tables(files, path))
 
 
 def transform_and_publish(spark: SparkSession, root: str) -> DataFrame:

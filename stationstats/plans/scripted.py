@@ -28,5 +28,5 @@ def scripted_run(feed_files: DataFrame, places: DataFrame, out_dir: str,
     transformation over the same files.  Returns the published rows."""
     out_dir = out_dir.rstrip("/")
     parsed = parse_current_files(select_files(feed_files, stations, years))
-    land_and_profile(parsed, f"{out_dir}/raw", f"{out_dir}/quality").count()
+    land_and_profile(parsed, f"{out_dir}/raw", f"{out_dir}/quality", f"{out_dir}/rejected").count()
     return publish(parsed, places, f"{out_dir}/published")

@@ -12,10 +12,6 @@ from stationstats.sources import feed
 from stationstats.sources.places import place_dimension
 
 
-class NoFeedFilesError(ValueError):
-    """No feed file matches the raw scan, or every matching file is rejected."""
-
-
 def chosen_columns(lines: DataFrame, flags: DataFrame) -> DataFrame:
     """``station_id, _t, _v``: time and measure chosen once for all ``lines``.
 
@@ -38,16 +34,6 @@ def chosen_observations(parsed: DataFrame) -> DataFrame:
     return chosen_columns(feed.feed_observations(parsed), flags)
 
 
-def check_inputs(parsed: DataFrame) -> None:
-    """Fail when no current file matches the raw scan or every matching one is rejected."""
-    row = parsed.agg(F.count_if("scanned").alias("n"),
-                     F.count_if(F.col("scanned") & F.col("reason").isNull()).alias("ok")).first()
-    if not row["n"]:
-        raise NoFeedFilesError("no raw data files match station_*.csv")
-    if not row["ok"]:
-        raise NoFeedFilesError("no valid data files were processed")
-
-
 def transform(feed_files: DataFrame, places: DataFrame, out_path: str) -> DataFrame:
     """Run the transformation and write the published CSV folder at ``out_path``;
     returns the published rows read back."""
@@ -57,7 +43,7 @@ def transform(feed_files: DataFrame, places: DataFrame, out_path: str) -> DataFr
 def publish(parsed: DataFrame, places: DataFrame, out_path: str) -> DataFrame:
     """As :func:`transform`, from parsed feed files."""
     dim = place_dimension(places)
-    check_inputs(parsed)
+    feed.check_inputs(parsed)
     rolled = monthly.monthly_rollup(chosen_observations(parsed), time_col="_t", value_col="_v")
     published = enrich.station_monthly_cross(monthly.with_yoy_delta(rolled), dim)
     write_csv_folder(published, out_path)

@@ -34,6 +34,10 @@ REJECT_REASONS = ["bad_name", "empty", "long_row", "bad_date"]
 MAX_BROADCAST_FILES = 5_000_000
 
 
+class NoFeedFilesError(ValueError):
+    """No feed file matches the raw scan, or every matching file is rejected."""
+
+
 def read_feed_folder(spark, path: str) -> DataFrame:
     """Landed CSV files in a folder, one row per file, in the shape of the feed-file
     table: ``file_id`` (a hash of the full path), ``request_id`` (null),
@@ -78,7 +82,7 @@ def _first_present(header: Column, names: list[str]) -> tuple[Column, Column]:
     return idx, name
 
 
-def _field(row: Column, idx: Column) -> Column:
+def field_value(row: Column, idx: Column) -> Column:
     """Value of the field at 1-based ``idx`` of a raw row; null when absent or empty."""
     return F.when(idx > 0, csv_field_value(F.try_element_at(row, idx)))
 
@@ -115,7 +119,7 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
     })
     bad_name = (F.size(name_parts(name)) < 3) | ~F.coalesce(name_year_text(name).rlike(r"^[0-9]+$"), F.lit(False))
     long_row = F.exists("rows", lambda r: F.size(r) > F.size("header"))
-    bad_date = (F.col("time_idx") > 0) & F.exists("rows", lambda r: is_bad_time(_field(r, F.col("time_idx"))))
+    bad_date = (F.col("time_idx") > 0) & F.exists("rows", lambda r: is_bad_time(field_value(r, F.col("time_idx"))))
     reason = (F.when(bad_name, "bad_name").when(F.col("_empty"), "empty")
               .when(long_row, "long_row").when(bad_date, "bad_date"))
     return compute_once(staged, {"reason": F.when(F.col("scanned"), reason)}).drop("_empty")
@@ -123,9 +127,11 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
 
 def parse_current_files(feed_files: DataFrame) -> DataFrame:
     """The newest version of every file, parsed once: the layouts are written to the shared
-    checkpoint folder, so that jobs may read them several times."""
+    checkpoint folder, so that jobs may read them several times.  Only rejected files keep
+    their ``body``."""
     checkpoint_dir(feed_files.sparkSession)
-    return parse_feed_files(current_feed_files(feed_files)).drop("body").checkpoint()
+    parsed = parse_feed_files(current_feed_files(feed_files))
+    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).checkpoint()
 
 
 def accepted_files(parsed: DataFrame) -> DataFrame:
@@ -133,6 +139,16 @@ def accepted_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("scanned") & F.col("reason").isNull())
 
 
+def check_inputs(parsed: DataFrame) -> None:
+    """Fail when no current file matches the raw scan or every matching one is rejected."""
+    row = parsed.agg(F.count_if("scanned").alias("n"),
+                     F.count_if(F.col("scanned") & F.col("reason").isNull()).alias("ok")).first()
+    if not row["n"]:
+        raise NoFeedFilesError("no raw data files match station_*.csv")
+    if not row["ok"]:
+        raise NoFeedFilesError("no valid data files were processed")
+
+
 def rejected_feed_files(parsed: DataFrame) -> DataFrame:
     """``file_name, file_id, reason`` of scanned current files that are quarantined whole."""
     return parsed.where(F.col("scanned") & F.col("reason").isNotNull()).select("file_name", "file_id", "reason")
@@ -147,11 +163,11 @@ def feed_lines(parsed: DataFrame) -> DataFrame:
         F.posexplode("rows").alias("_pos", "_row"))
     # Filters on the parsed values must not repeat the parsing.
     lines = compute_once(lines, {
-        "obs_ts": parse_feed_time(_field(F.col("_row"), F.col("time_idx"))),
-        "temp_c": _field(F.col("_row"), F.col("temp_idx")).try_cast("double"),
-        "mean_temp_c": _field(F.col("_row"), F.col("mean_idx")).try_cast("double")})
+        "obs_ts": parse_feed_time(field_value(F.col("_row"), F.col("time_idx"))),
+        "temp_c": field_value(F.col("_row"), F.col("temp_idx")).try_cast("double"),
+        "mean_temp_c": field_value(F.col("_row"), F.col("mean_idx")).try_cast("double")})
     measure = F.when(F.col("temp_idx") > 0, MEASURE_HEADERS[0]).when(F.col("mean_idx") > 0, MEASURE_HEADERS[1])
-    empty = F.filter(F.array_distinct("header"), lambda h: _field(
+    empty = F.filter(F.array_distinct("header"), lambda h: field_value(
         F.col("_row"), F.array_position("header", h).cast("int")).isNull())
     return lines.select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "station_id", "data_year", "obs_ts", "time_header",
@@ -166,11 +182,39 @@ def feed_observations(parsed: DataFrame) -> DataFrame:
     return feed_lines(parsed).drop("measure_header", "empty_fields")
 
 
+def distinct_names(header: Column) -> Column:
+    """``header`` with ``.1``, ``.2`` and so on after the second and later uses of a name."""
+    def name(h: Column, i: Column) -> Column:
+        before = F.size(F.filter(F.slice(header, F.lit(1), i), lambda other: other == h))
+        return F.when(before > 0, F.concat_ws(".", h, before)).otherwise(h)
+
+    return F.transform(header, name)
+
+
+def with_field_names(parsed: DataFrame) -> DataFrame:
+    """The accepted files with ``names``, their header with no name twice."""
+    files = accepted_files(parsed)
+    # A name made unique may itself be taken; a second turn settles that.
+    for _ in range(2):
+        files = compute_once(files, {"_names": distinct_names(F.col("header"))}).drop("header").withColumnRenamed("_names", "header")
+    return files.withColumnRenamed("header", "names")
+
+
+def feed_fields(parsed: DataFrame) -> DataFrame:
+    """One row per data line of the accepted files with every field that its file has:
+    ``file_name, line_no, station_id, data_year`` and ``fields``, a map from header name to
+    the value as text, null where it is empty or missing."""
+    lines = with_field_names(parsed).select("file_name", "station_id", "data_year", "names", F.posexplode("rows").alias("_pos", "_row"))
+    values = F.transform("names", lambda name, i: field_value(F.col("_row"), i + 1))
+    return lines.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "station_id", "data_year",
+                        F.map_from_arrays("names", values).alias("fields"))
+
+
 def feed_climate_ids(parsed: DataFrame) -> DataFrame:
     """``station_id, feed_climate_id`` of every station with data lines in accepted files:
     the non-empty ``Climate ID`` that most of its lines show, of equally frequent ones the
     least, or null."""
-    value = _field(F.col("_row"), F.array_position("header", CLIMATE_ID_HEADER).cast("int"))
+    value = field_value(F.col("_row"), F.array_position("header", CLIMATE_ID_HEADER).cast("int"))
     lines = accepted_files(parsed).select("station_id", "header", F.explode("rows").alias("_row"))
     counts = lines.select("station_id", value.alias("id")).groupBy("station_id", "id").agg(F.count("id").alias("n"))
     # Least of (-lines, id); the null id counts no line and comes last.
@@ -215,15 +259,15 @@ def file_quality(parsed: DataFrame) -> DataFrame:
     names = F.array_distinct("header")
     null_counts = F.map_filter(
         F.map_from_arrays(names, F.transform(names, lambda h: F.size(F.filter(
-            "rows", lambda r: _field(r, F.array_position("header", h).cast("int")).isNull())).cast("bigint"))),
+            "rows", lambda r: field_value(r, F.array_position("header", h).cast("int")).isNull())).cast("bigint"))),
         lambda k, v: v > 0)
     dates = F.array_distinct(F.filter(
-        F.transform("rows", lambda r: F.to_date(parse_feed_time(_field(r, F.col("time_idx"))))),
+        F.transform("rows", lambda r: F.to_date(parse_feed_time(field_value(r, F.col("time_idx"))))),
         lambda d: d.isNotNull()))
     missing = F.when(F.size("_dates") > 0, F.array_sort(F.array_except(
         F.sequence(F.array_min("_dates"), F.array_max("_dates")), F.col("_dates")))) \
         .otherwise(F.array().cast("array<date>"))
-    values = F.filter(F.transform("rows", lambda r: _field(r, F.col("measure_idx")).try_cast("double")),
+    values = F.filter(F.transform("rows", lambda r: field_value(r, F.col("measure_idx")).try_cast("double")),
                       lambda v: v.isNotNull() & ~F.isnan(v))
     n = F.size("_values")
     mean = F.aggregate("_values", F.lit(0.0), lambda acc, x: acc + x) / n

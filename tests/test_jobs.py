@@ -5,7 +5,8 @@ import pytest
 from helpers import reading, readings_df
 
 from stationstats.plans.refresh import daily_refresh
-from stationstats.plans.transform import NoFeedFilesError, transform
+from stationstats.plans.transform import transform
+from stationstats.sources.feed import NoFeedFilesError
 
 FEED_DDL = "file_id bigint, request_id bigint, file_name string, landed_at timestamp, body string"
 PLACES_DDL = "id string, name string, feature_id string, latitude double, longitude double, map string"

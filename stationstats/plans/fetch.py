@@ -86,7 +86,8 @@ def profile_landed(landing: Landing, log: DataFrame, path: str) -> DataFrame:
     """One row per station and year of the request ``log``: months requested, failed and
     rejected and, over all its lines in ``landing``, their number, empty fields by header
     name, days without a line, and temperatures outside the three-sigma band.  Rows with
-    lines are written to ``path`` as JSON records."""
+    lines are written to ``path`` as JSON records, a folder for each station and year, which
+    replace earlier ones of the same station and year only."""
     asked = log.groupBy(*INGEST_UNIT).agg(
         F.count("*").alias("months_requested"), F.count_if(F.col("status") != "ok").alias("months_failed"),
         F.count_if(F.col("reason").isNotNull()).alias("months_rejected"))
@@ -100,7 +101,9 @@ def profile_landed(landing: Landing, log: DataFrame, path: str) -> DataFrame:
         F.coalesce("null_counts", F.create_map().cast("map<string,bigint>")).alias("null_counts"),
         F.coalesce("missing_dates", F.array().cast("array<date>")).alias("missing_dates"),
         F.coalesce("temperature_outliers", F.lit(0)).cast("bigint").alias("temperature_outliers")).checkpoint()
-    report.where("record_count > 0").write.mode("overwrite").json(path)
+    folders = {"station": F.col("station_id"), "data_year": F.col("year")}
+    (report.where("record_count > 0").withColumns(folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*folders).json(path))
     return report
 
 

@@ -1,94 +1,80 @@
 """Continuous ingest of feed files as they land.
 
-The store holds, per file name, the rows of its newest version seen so far, in
-buckets of file names (a hash of the name).  Every current version also keeps one
-marker row (``line_no = 0``) with its id, landing time and reject reason, so the
-markers are the version index and the quarantine, and a bucket never empties: a
-rewrite of a bucket always replaces every row of it.
+The store only grows, so that a stop at any moment loses nothing.  For each batch the lines
+of new file versions are appended first, marked with the merge they came from, and then an
+entry for each version, naming that merge.  Readers take the newest entry of each file name
+and the lines of the merge it names; lines of a merge that stopped in between are never
+named, and the next run brings them again.  Entries of rejected versions have a reason and
+no lines.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import checkpoint_dir
-from stationstats.sinks.files import read_or_empty, write_partitioned
+from stationstats.sinks.files import read_or_empty
 from stationstats.sources import feed
 from stationstats.streaming.upsert import read_arrivals, run_until_caught_up
 
-STORE_SCHEMA = (
-    "bucket int, file_name string, file_id bigint, landed_at timestamp, reason string, line_no int, "
-    "station_id string, data_year int, obs_ts timestamp_ntz, time_header string, temp_c double, "
-    "mean_temp_c double")
-
-OBSERVATION_COLUMNS = ["file_name", "line_no", "station_id", "data_year", "obs_ts", "time_header",
-                       "temp_c", "mean_temp_c"]
-
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("file_name"), F.lit(n_buckets)).cast("int")
+LINES_SCHEMA = (
+    "file_name string, line_no int, station_id string, data_year int, obs_ts timestamp_ntz, time_header string, "
+    "temp_c double, mean_temp_c double, merge_id string")
+VERSIONS_SCHEMA = "file_name string, file_id bigint, landed_at timestamp, reason string, merge_id string"
 
 
 class FeedStore:
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
+    """Feed lines kept under ``path``: ``lines/`` and ``versions/``."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.n_buckets = n_buckets
         checkpoint_dir(spark)
 
-    def rows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, STORE_SCHEMA).select(*StructType.fromDDL(STORE_SCHEMA).fieldNames())
+    def current(self) -> DataFrame:
+        """The newest version of each file name seen so far."""
+        entries = read_or_empty(self.spark, f"{self.path}/versions", VERSIONS_SCHEMA)
+        newest = F.max(F.struct("landed_at", "file_id", "merge_id", "reason")).alias("held")
+        return entries.groupBy("file_name").agg(newest).select("file_name", "held.*")
 
     def observations(self) -> DataFrame:
-        return self.rows().where(F.col("line_no") > 0).select(*OBSERVATION_COLUMNS)
+        named = self.current().where("reason is null").select("file_name", "merge_id")
+        lines = read_or_empty(self.spark, f"{self.path}/lines", LINES_SCHEMA)
+        return lines.join(broadcast_if_bounded(named), ["file_name", "merge_id"], "left_semi").drop("merge_id")
 
     def quarantine(self) -> DataFrame:
         """``file_name, file_id, reason`` of current versions that are rejected."""
-        return (self.rows().where((F.col("line_no") == 0) & F.col("reason").isNotNull())
-                .select("file_name", "file_id", "reason"))
+        return self.current().where("reason is not null").select("file_name", "file_id", "reason")
 
     def apply(self, batch: DataFrame) -> None:
-        """Replace every file name whose newest version in ``batch`` is newer than the
-        one held: its rows become the new version's, or none when it is rejected."""
-        scanned = batch.where(feed.is_scanned_name(F.col("file_name")))
-        offered = feed.current_feed_files(scanned)
-        held = (self.rows().where(F.col("line_no") == 0)
-                .select("file_name", F.struct("landed_at", "file_id").alias("_held")))
+        """Take in every file whose newest version in ``batch`` is newer than the one held:
+        its rows become the new version's, or none when it is rejected."""
+        offered = feed.current_feed_files(batch.where(feed.is_scanned_name(F.col("file_name"))))
+        held = self.current().select("file_name", F.struct("landed_at", "file_id").alias("_held"))
         newer = (offered.join(held, "file_name", "left")
                  .where(F.col("_held").isNull() | (F.struct("landed_at", "file_id") > F.col("_held")))
                  .drop("_held"))
-        parsed = feed.parse_feed_files(newer).checkpoint(eager=True)
-        if not parsed.limit(1).count():
+        parsed = feed.parse_feed_files(newer).drop("body").checkpoint()
+        if parsed.isEmpty():
             return
-        markers = parsed.select(
-            "file_name", "file_id", "landed_at", "reason", F.lit(0).alias("line_no"), "station_id", "data_year",
-            F.lit(None).cast("timestamp_ntz").alias("obs_ts"), "time_header",
-            F.lit(None).cast("double").alias("temp_c"), F.lit(None).cast("double").alias("mean_temp_c"))
-        versions = parsed.select("file_name", "file_id", "landed_at", "reason")
-        lines = feed.feed_observations(parsed).join(versions, "file_name")
-        new_rows = markers.unionByName(lines).withColumn("bucket", _bucket(self.n_buckets))
-        names = broadcast_if_bounded(parsed.select("file_name", _bucket(self.n_buckets).alias("bucket")))
-        buckets = broadcast_if_bounded(names.select("bucket").distinct())
-        kept = (self.rows().join(buckets, "bucket", "left_semi")
-                .join(names.select("file_name"), "file_name", "left_anti"))
-        content = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
-        write_partitioned(content, self.path, ["bucket"])
+        merge_id = F.lit(uuid.uuid4().hex).alias("merge_id")
+        feed.feed_observations(parsed).select("*", merge_id).write.mode("append").parquet(f"{self.path}/lines")
+        parsed.select("file_name", "file_id", "landed_at", "reason", merge_id).write.mode("append").parquet(f"{self.path}/versions")
 
 
 FEED_FILES_SCHEMA = "file_id bigint, request_id bigint, file_name string, landed_at timestamp, body string"
 
 
 def stream_feed_ingest(spark: SparkSession, source_path: str, store_path: str, checkpoint_path: str,
-                       max_files: int = 1, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       max_files: int = 1) -> DataFrame:
     """Ingest arriving feed files: a newer version of a name replaces the older one's
     rows; a rejected version contributes none and is quarantined with its reason.
     Returns the observation rows once the stream has caught up."""
-    store = FeedStore(spark, store_path, n_buckets)
+    store = FeedStore(spark, store_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch)

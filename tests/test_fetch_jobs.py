@@ -38,6 +38,10 @@ BODIES = {
 ASKED = [("1", 2023, 1), ("1", 2023, 2), ("1", 2023, 3), ("1", 2023, 4), ("3", 2023, 1), ("4", 2023, 1)]
 
 
+def quality_records(path):
+    return [json.loads(line) for f in Path(path, "quality").rglob("*.json") for line in f.read_text().splitlines()]
+
+
 def test_months_are_profiled_together(spark, tmp_path):
     requests = spark.createDataFrame(ASKED, UNITS)
     report = {r.station_id: r for r in fetch.fetch_and_profile(requests, str(tmp_path), **feed(BODIES)).collect()}
@@ -53,10 +57,17 @@ def test_months_are_profiled_together(spark, tmp_path):
         ("1", 1): ("ok", 1, 2), ("1", 2): ("ok", 1, 2), ("1", 3): ("ok", 1, 0), ("1", 4): ("timeout", 3, 0)}
     held = spark.read.parquet(f"{tmp_path}/quarantine/*").collect()
     assert {(r.station_id, r.reason, r.body) for r in held} == {("1", "long_row", LONG_ROW), ("4", "empty", "")}
-    records = [json.loads(line) for f in Path(tmp_path, "quality").glob("*.json") for line in f.read_text().splitlines()]
+    records = quality_records(tmp_path)
     assert [(r["station_id"], r["missing_dates"]) for r in records] == [("1", ["2023-01-02", "2023-01-04"])]
 
 
+def test_quality_records_of_other_stations_stay(spark, tmp_path):
+    bodies = {(station, 2023, 1): "Date/Time (LST),Temp (°C)\n2023-01-01 00:00,5.0\n" for station in ("1", "2")}
+    for unit in (("1", 2023, 1), ("2", 2023, 1), ("2", 2023, 1)):
+        fetch.fetch_and_profile(spark.createDataFrame([unit], UNITS), str(tmp_path), **feed(bodies))
+    assert sorted((r["station_id"], r["year"], r["record_count"]) for r in quality_records(tmp_path)) == [("1", 2023, 1), ("2", 2023, 1)]
+
+
 def test_failed_fetches_leave_landed_lines(spark, tmp_path):
     requests = spark.createDataFrame(ASKED[:2], UNITS)
     fetch.fetch_and_profile(requests, str(tmp_path), **feed(BODIES))

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+import pytest
 from helpers import reading, readings_df, same_rows
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stationstats.operators import monthly, quality
@@ -72,13 +74,38 @@ def test_feed_stream_equals_batch_parse(spark, tmp_path, data_dir):
     files = read_table(spark, f"{data_dir}/odd", "feed_files")
     stage(files, "landed_at", str(tmp_path / "in"))
     got = feed_stream.stream_feed_ingest(spark, str(tmp_path / "in"), str(tmp_path / "store"),
-                                         str(tmp_path / "ck"), max_files=3, n_buckets=4)
+                                         str(tmp_path / "ck"), max_files=3)
     parsed = feed.parse_feed_files(feed.current_feed_files(files))
     assert same_rows(got.collect(), feed.feed_observations(parsed).collect())
-    store = feed_stream.FeedStore(spark, str(tmp_path / "store"), 4)
+    store = feed_stream.FeedStore(spark, str(tmp_path / "store"))
     assert same_rows(store.quarantine().collect(), feed.rejected_feed_files(parsed).collect())
 
 
+@pytest.mark.parametrize("stop", ["lines", "versions"])
+def test_a_stop_during_feed_ingest_loses_nothing(spark, tmp_path, data_dir, monkeypatch, stop):
+    files = read_table(spark, f"{data_dir}/odd", "feed_files")
+    early = files.where("file_id % 2 = 0")
+    store, write = feed_stream.FeedStore(spark, str(tmp_path / "store")), DataFrameWriter.parquet
+    store.apply(early)
+
+    def stops(self, path, *args, **kwargs):
+        if path.endswith(stop):
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    with pytest.raises(RuntimeError):
+        store.apply(files)
+    monkeypatch.undo()
+
+    def batch(rows):
+        return feed.feed_observations(feed.parse_feed_files(feed.current_feed_files(rows))).collect()
+
+    assert same_rows(store.observations().collect(), batch(early))
+    store.apply(files)
+    assert same_rows(store.observations().collect(), batch(files))
+
+
 def test_watermark_drops_late_rows(spark, tmp_path):
     early = [reading("1", "2023-01-10 00:00", 1.0, fetch_id=1, fetched=at(10)),
              reading("1", "2023-01-10 00:30", 3.0, fetch_id=1, fetched=at(10))]

@@ -70,9 +70,14 @@ def source_reconciliation(feed_observations: DataFrame, readings: DataFrame) ->
         F.max(F.when(F.col("_gap") > 0, F.col("_gap"))).alias("max_difference"))
 
 
+def before_sql(statement: str, since: str) -> str:
+    """A DuckDB ``statement`` over the readings that were fetched before ``since``."""
+    return statement.replace("FROM readings ", f"FROM (SELECT * FROM readings WHERE fetched_at < TIMESTAMPTZ '{since}') ")
+
+
 def publication_changes_sql(since: str) -> str:
     """DuckDB statement of :func:`publication_changes`: both sides in full, then compared."""
-    earlier = MONTHLY_ROLLUP_SQL.replace("FROM readings ", f"FROM (SELECT * FROM readings WHERE fetched_at < TIMESTAMPTZ '{since}') ")
+    earlier = before_sql(MONTHLY_ROLLUP_SQL, since)
     values = ", ".join(f"{side[0]}.temperature_celsius_{s} AS {side}_{s}" for side in ("old", "new") for s in ("avg", "min", "max"))
     same = " AND ".join(f"abs(n.temperature_celsius_{s} - o.temperature_celsius_{s}) <= {TOLERANCE}" for s in ("avg", "min", "max"))
     return f"""

@@ -17,17 +17,18 @@ MAX_BROADCAST_PLACES = 5_000_000
 
 
 def station_monthly_keyed(monthly: DataFrame, links: DataFrame, places: DataFrame,
-                          max_broadcast_places: int = MAX_BROADCAST_PLACES) -> DataFrame:
+                          max_broadcast_places: int = MAX_BROADCAST_PLACES, also: tuple[str, ...] = ()) -> DataFrame:
     """Monthly rows (with deltas) joined to each station's place through its registry
     link.  Stations without a usable link, and links that match no place, drop out; a
     place listed twice gives two rows.  Links and places (both dimension-sized) are
     joined first; the resulting station-to-place table is broadcast after a size
-    check, so the monthly rows are never shuffled for the join."""
+    check, so the monthly rows are never shuffled for the join.  Columns of ``monthly``
+    named in ``also`` come first."""
     station_place = (links.where(F.col("link").isNotNull())
                      .join(places, F.col("link") == F.col("climate_id"))
                      .drop("link"))
     station_place = broadcast_if_bounded(station_place, max_broadcast_places)
-    return monthly.join(station_place, "station_id").select(*PUBLISHED_COLUMNS)
+    return monthly.join(station_place, "station_id").select(*also, *PUBLISHED_COLUMNS)
 
 
 def station_monthly_cross(monthly: DataFrame, places: DataFrame,

@@ -33,7 +33,7 @@ from stationstats.sources.remote import fetch_units
 LINES_SCHEMA = (
     "station_id string, data_year int, req_month int, fetch_id bigint, fetched_at timestamp, line_no int, "
     "obs_ts timestamp_ntz, time_header string, temp_c double, mean_temp_c double, measure_header string, "
-    "empty_fields array<string>")
+    "empty_fields array<string>, weather string")
 
 
 class NoPublicationError(ValueError):

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.operators import audit, changes, coverage, enrich, monthly, quality, reports
+from stationstats.operators import audit, changes, coverage, enrich, monthly, quality, reports, series
 from stationstats.operators.current import current_rows
-from stationstats.plans import analyse, csv_tables, extract, landing, refresh, scripted, transform
+from stationstats.plans import analyse, csv_tables, extract, incremental, landing, refresh, scripted, transform
 from stationstats.session import checkpoint_dir, work_dir
 from stationstats.sinks import files as sinks
-from stationstats.sources import feed
+from stationstats.sources import feed, positions
 from stationstats.sources.places import place_dimension as _place_dimension
 from stationstats.sources.registry import station_links, station_mapping
 from stationstats.sources.tables import read_table
@@ -91,6 +91,14 @@ def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly.temperature_trend(monthly_rollup(spark, root))
 
 
+def station_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return series.level_shifts(monthly_rollup(spark, root))
+
+
+def fill_missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    return series.fill_missing_hours(normalise_observations(spark, root))
+
+
 def publication_changes(spark: SparkSession, root: str, since: str = CHANGES_SINCE) -> DataFrame:
     return changes.publication_changes(read_table(spark, root, "readings"), since)
 
@@ -275,6 +283,11 @@ def feed_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     return feed.file_quality(parsed_feed_files(spark, root))
 
 
+def station_map(spark: SparkSession, root: str, parsed: DataFrame) -> DataFrame:
+    """The place of each station by registry or feed files."""
+    return station_mapping(read_table(spark, root, "station_registry"), feed.feed_climate_ids(parsed), places(spark, root))
+
+
 def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return changes.source_reconciliation(feed_observations(spark, root), current(spark, root))
 
@@ -333,11 +346,28 @@ def analyse_and_report(spark: SparkSession, root: str) -> DataFrame:
 def build_station_mapping(spark: SparkSession, root: str) -> DataFrame:
     """The stations' places, written as a table that replaces the earlier one."""
     path = work_dir(spark, "station-mapping")
-    feed_ids = feed.feed_climate_ids(parsed_feed_files(spark, root))
-    station_mapping(read_table(spark, root, "station_registry"), feed_ids, places(spark, root)).write.mode("overwrite").parquet(path)
+    station_map(spark, root, parsed_feed_files(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def map_stations_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """The stations' places, by position where no id is known, written as a table that
+    replaces the earlier one."""
+    path, parsed = work_dir(spark, "completed-mapping"), feed.parse_current_files(read_table(spark, root, "feed_files"))
+    mapping = positions.complete_mapping(station_map(spark, root, parsed), positions.feed_positions(parsed), places(spark, root))
+    mapping.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_reports(spark: SparkSession, root: str, since: str = CHANGES_SINCE) -> DataFrame:
+    """Report figures that fetches from ``since`` on changed: the state is first built from the
+    earlier ones and then brought up to date."""
+    readings, state = read_table(spark, root, "readings"), work_dir(spark, "incremental")
+    sides = links(spark, root), places(spark, root), state
+    incremental.update_publication(readings.where(F.col("fetched_at") < F.lit(since).cast("timestamp")), *sides)
+    return incremental.update_publication(readings, *sides)
+
+
 def extract_and_profile(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "extract")
     return extract.extract_and_profile(read_table(spark, root, "feed_files"), f"{base}/raw", f"{base}/quality", f"{base}/rejected")

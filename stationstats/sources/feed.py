@@ -27,6 +27,7 @@ from stationstats.session import checkpoint_dir
 TIME_HEADERS = ["Date/Time (LST)", "Date/Time"]
 MEASURE_HEADERS = ["Temp (°C)", "Mean Temp (°C)"]
 CLIMATE_ID_HEADER = "Climate ID"
+WEATHER_HEADER = "Weather"
 
 # Reject reasons, in the order they are checked.
 REJECT_REASONS = ["bad_name", "empty", "long_row", "bad_date"]
@@ -157,7 +158,8 @@ def rejected_feed_files(parsed: DataFrame) -> DataFrame:
 def feed_lines(parsed: DataFrame) -> DataFrame:
     """One typed row per data line of the accepted files: the columns of
     :func:`feed_observations`, ``measure_header``, the name of the file's temperature column,
-    and ``empty_fields``, the header names whose field is empty or missing on the line."""
+    ``weather``, the text on the weather, and ``empty_fields``, the header names whose field is
+    empty or missing on the line."""
     lines = accepted_files(parsed).select(
         "file_name", "station_id", "data_year", "time_idx", "time_header", "temp_idx", "mean_idx", "header",
         F.posexplode("rows").alias("_pos", "_row"))
@@ -165,13 +167,14 @@ def feed_lines(parsed: DataFrame) -> DataFrame:
     lines = compute_once(lines, {
         "obs_ts": parse_feed_time(field_value(F.col("_row"), F.col("time_idx"))),
         "temp_c": field_value(F.col("_row"), F.col("temp_idx")).try_cast("double"),
-        "mean_temp_c": field_value(F.col("_row"), F.col("mean_idx")).try_cast("double")})
+        "mean_temp_c": field_value(F.col("_row"), F.col("mean_idx")).try_cast("double"),
+        "weather": field_value(F.col("_row"), F.array_position("header", WEATHER_HEADER).cast("int"))})
     measure = F.when(F.col("temp_idx") > 0, MEASURE_HEADERS[0]).when(F.col("mean_idx") > 0, MEASURE_HEADERS[1])
     empty = F.filter(F.array_distinct("header"), lambda h: field_value(
         F.col("_row"), F.array_position("header", h).cast("int")).isNull())
     return lines.select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "station_id", "data_year", "obs_ts", "time_header",
-        "temp_c", "mean_temp_c", measure.alias("measure_header"), empty.alias("empty_fields"))
+        "temp_c", "mean_temp_c", measure.alias("measure_header"), "weather", empty.alias("empty_fields"))
 
 
 def feed_observations(parsed: DataFrame) -> DataFrame:
@@ -179,7 +182,7 @@ def feed_observations(parsed: DataFrame) -> DataFrame:
     station_id, data_year, obs_ts, time_header, temp_c, mean_temp_c``.  Fields are
     looked up by each file's own header, so reordered columns read correctly; a
     short row gets nulls for its missing fields."""
-    return feed_lines(parsed).drop("measure_header", "empty_fields")
+    return feed_lines(parsed).drop("measure_header", "weather", "empty_fields")
 
 
 def distinct_names(header: Column) -> Column:

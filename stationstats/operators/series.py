@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstats.operators.joins import broadcast_if_bounded
@@ -12,6 +14,8 @@ from stationstats.operators.monthly import MONTHLY_CLIMATOLOGY_SQL, MONTHLY_ROLL
 MIN_MONTHS = 12
 # Sums of squares below this come from rounding: the series is constant.
 CONSTANT = 1e-12
+# Known hours on each side of a gap that its estimates rest on.
+NEAR = 3
 
 
 def level_shifts(monthly: DataFrame) -> DataFrame:
@@ -45,36 +49,46 @@ def level_shifts(monthly: DataFrame) -> DataFrame:
     return points.groupBy("station_id").agg(F.count("*").alias("n_months"), F.max_by(cut, rank).alias("cut")).select("station_id", "n_months", "cut.*")
 
 
+def median(values: Column) -> Column:
+    """The middle of an array's values, or the mean of its two middle ones."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
 def fill_missing_hours(observations: DataFrame) -> DataFrame:
     """Every hour without a usable reading between the first and the last one of a station's
     month, with ``gap_hours``, the length of its gap, and an estimate of the temperature.
 
-    The estimate follows the station's usual course of that day and month, shifted so that it
-    meets the readings on both sides of the gap; where no year has the hour, it is a straight
-    line between them.  Readings within an hour count as their mean.  Windows run over the
-    hours of one station and month."""
-    hours = (observations.groupBy("station_id", F.date_trunc("hour", "obs_ts").cast("timestamp_ntz").alias("hour"))
-             .agg(F.avg("temp_c").alias("temp")))
-    known = hours.withColumns({"year": F.year("hour"), "month": F.month("hour")})
-    usual = (known.groupBy("station_id", "month", F.hour("hour").alias("at")).agg(F.avg("temp").alias("usual"))
-             .groupBy("station_id", "month").agg(F.map_from_entries(F.collect_list(F.struct("at", "usual"))).alias("usual")))
+    The estimate follows the daily wave that the station has in that month of the year, where
+    all hours of the day are known.  It is shifted to the level of the nearest
+    readings: for a single hour the median of those on both sides, so that no spike is carried
+    on, and in a longer gap from the median of one side to that of the other.  Readings within
+    an hour count as their mean.  Windows run over the hours of one station and month."""
+    known = (observations.groupBy("station_id", F.date_trunc("hour", "obs_ts").cast("timestamp_ntz").alias("hour"))
+             .agg(F.avg("temp_c").alias("temp")).withColumns({"year": F.year("hour"), "month": F.month("hour")}))
+
+    def angle(hour: Column) -> Column:
+        return F.hour(hour) * (math.pi / 12)
+
+    usual = known.groupBy("station_id", "month", angle(F.col("hour")).alias("angle")).agg(F.avg("temp").alias("usual"))
+    whole_day = F.count("*") == 24
+    waves = usual.groupBy("station_id", "month").agg(*(
+        F.when(whole_day, 2 * F.avg(F.col("usual") * f("angle"))).otherwise(0.0).alias(name) for name, f in (("cosine", F.cos), ("sine", F.sin))))
+
+    def wave(hour: str) -> Column:
+        return F.col("cosine") * F.cos(angle(F.col(hour))) + F.col("sine") * F.sin(angle(F.col(hour)))
+
     month = Window.partitionBy("station_id", "year", "month").orderBy("hour")
-    number = F.unix_seconds(F.col("hour").cast("timestamp")) / 3600
-    gaps = (known.withColumn("number", number.cast("long"))
-            .withColumns({"next": F.lead("number").over(month), "next_temp": F.lead("temp").over(month), "next_hour": F.lead("hour").over(month)})
-            .where(F.col("next") > F.col("number") + 1).join(broadcast_if_bounded(usual), ["station_id", "month"]))
-    gap = (F.col("next") - F.col("number") - 1).alias("gap_hours")
-    missing = gaps.select("*", gap, F.explode(F.sequence(F.lit(1).cast("long"), gap)).alias("step"))
-    share = F.col("step") / (F.col("gap_hours") + 1)
-    at = F.hour("obs_ts")
-
-    def between(start, end):
-        return start + share * (end - start)
-
-    course = F.try_element_at("usual", at)
-    off = between(F.col("temp") - F.try_element_at("usual", F.hour("hour")), F.col("next_temp") - F.try_element_at("usual", F.hour("next_hour")))
+    number = F.timestamp_diff("HOUR", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("hour"))
+    levels = known.join(broadcast_if_bounded(waves), ["station_id", "month"]).withColumns({"number": number, "level": F.col("temp") - wave("hour")})
+    gap = F.lead("number").over(month) - F.col("number") - 1
+    missing = (levels.withColumns({"gap_hours": gap, "before": F.collect_list("level").over(month.rowsBetween(1 - NEAR, 0)),
+                                   "after": F.collect_list("level").over(month.rowsBetween(1, NEAR))})
+               .where("gap_hours > 0").withColumn("step", F.explode(F.sequence(F.lit(1).cast("long"), "gap_hours"))))
+    before, after = median(F.col("before")), median(F.col("after"))
+    level = F.when(F.col("gap_hours") == 1, median(F.concat("before", "after"))).otherwise(before + (after - before) * F.col("step") / (F.col("gap_hours") + 1))
     return (missing.withColumn("obs_ts", F.col("hour") + F.make_dt_interval(hours=F.col("step").cast("int")))
-            .select("station_id", "obs_ts", "gap_hours", F.coalesce(course + off, between(F.col("temp"), F.col("next_temp"))).alias("temp_c")))
+            .select("station_id", "obs_ts", "gap_hours", (level + wave("obs_ts")).alias("temp_c")))
 
 
 # Every cut of every station is tried in full.

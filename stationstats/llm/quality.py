@@ -5,7 +5,11 @@ multinomials, one counted over trusted documents and one over the whole raw corp
 divided by its number of n-grams.  N-grams are four consecutive UTF-8 bytes: words of
 many languages have a long tail that most documents extend, their letters do not.  A
 document below the threshold is rejected, as is one that is short or mostly repeats
-itself.  Ratios are rounded to fixed point before they are added, so that a document's
+itself.
+
+A fluent text with some abuse in it reads like a trusted one on the whole.  So its words are
+weighed too, by the same kind of ratio between documents known to be harmful and trusted ones:
+a document with several words that mark harmful ones is rejected.  Ratios are rounded to fixed point before they are added, so that a document's
 verdict does not depend on how the table is partitioned.
 """
 
@@ -20,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from stationstats.llm.frames import column, packed, unpacked
-from stationstats.llm.words import IS_WORD, Words, mixed, word_blocks
+from stationstats.llm.licences import IS_TERM, LOWER
+from stationstats.llm.words import IS_WORD, Words, mixed, text_blocks, word_blocks
+from stationstats.session import checkpoint_dir
 
 BUCKETS = 1 << 16
 NGRAM = 4
@@ -30,6 +36,12 @@ MAX_TRUSTED = 20_000
 # Mean ratio of an n-gram, in nats.
 THRESHOLD = -0.5
 
+# A word marks harmful documents if at least this many and this share of them have it, and if
+# it is e**3 = 20 times as frequent there as in trusted ones.
+MIN_HARMFUL, HARMFUL_SHARE, HARMFUL_RATIO = 5, 0.02, 3.0
+# Such words that a document is rejected for: this many and this share of its words.
+HARMFUL_WORDS, HARMFUL_DENSITY = 2, 0.002
+
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
 
@@ -78,11 +90,41 @@ def repeat_lines(words: Words) -> list[int]:
     return out
 
 
+def sampled_ids(known: DataFrame, id: str) -> DataFrame:
+    """At most ``MAX_TRUSTED`` of the ids in ``known``, chosen by their hash."""
+    ids = known.select(column(id).alias("id")).where("id is not null").distinct()
+    return ids.orderBy(F.xxhash64("id"), "id").limit(MAX_TRUSTED)
+
+
+def harmful_words(docs: DataFrame, harmful: DataFrame, trusted: DataFrame, id: str, text: str) -> np.ndarray:
+    """Hashes of the words that mark the ``harmful`` documents.  Both sides are samples of
+    bounded size, and words are counted in distinct texts."""
+    known = sampled_ids(harmful, id).withColumn("harmful", F.lit(True)).union(sampled_ids(trusted, id).withColumn("harmful", F.lit(False)))
+    texts = (docs.select(column(id).alias("id"), column(text).alias("text")).where("text is not null")
+             .join(F.broadcast(known), "id").groupBy("text").agg(F.max("harmful").alias("harmful")))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in text_blocks(batch["text"]):
+                block = Words(texts, IS_TERM, LOWER)
+                held = [np.unique(h).view(np.int64) for h in np.split(block.hashes(), block.first[1:-1])][:len(texts)]
+                yield pa.record_batch({"harmful": batch["harmful"].slice(at, len(texts)), "words": pa.array(held, pa.list_(pa.int64()))})
+                at += len(texts)
+
+    marked = texts.mapInArrow(words, "harmful boolean, words array<long>").checkpoint()
+    total = dict(marked.groupBy("harmful").count().collect())
+    bad, good = F.count_if("harmful"), F.count_if(~F.col("harmful"))
+    ratio = F.log((bad + 0.5) / (total.get(True, 0) + 1)) - F.log((good + 0.5) / (total.get(False, 0) + 1))
+    least = max(MIN_HARMFUL, HARMFUL_SHARE * total.get(True, 0))
+    found = marked.select("harmful", F.explode("words").alias("word")).groupBy("word").agg(bad.alias("n"), ratio.alias("ratio"))
+    return np.array([r["word"] for r in found.where((F.col("n") >= least) & (F.col("ratio") >= HARMFUL_RATIO)).collect()], np.int64).view(np.uint64)
+
+
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, id: str, text: str) -> np.ndarray:
     """The log ratio of each bucket's share of the trusted documents to its share of all,
     in fixed point.  Every document counts; a task sends two arrays of fixed size."""
-    known = trusted.select(column(id).alias("id")).where("id is not null").distinct()
-    known = known.orderBy(F.xxhash64("id"), "id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True))
+    known = sampled_ids(trusted, id).withColumn("trusted", F.lit(True))
     marked = (docs.select(column(id).alias("id"), column(text).alias("text"))
               .join(F.broadcast(known), "id", "left").select("text", F.col("trusted").isNotNull().alias("trusted")))
 
@@ -118,18 +160,21 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id: str, text: str) -> np.
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, id: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", harmful: DataFrame | None = None) -> DataFrame:
     """``docs`` with measures of each text and whether it is ``kept``.
 
     ``trusted`` lists, by ``id``, documents of ``docs`` known to be good; at most
     ``MAX_TRUSTED`` of them, chosen by a hash of the id, set the target.  Without any,
     every score is zero.  ``base_failed`` marks texts under 20 words and those with more
     than 30 % of their words in repeated windows; the others are kept if their ``score``
-    reaches ``threshold``.  Null and empty texts score zero and fail; repeated rows get
+    reaches ``threshold`` and they do not hold several words that mark the documents listed in
+    ``harmful``, of which as many are sampled.  Null and empty texts score zero and fail; repeated rows get
     the same verdict; an empty table stays empty.  Input columns named like the results
     are replaced.
     """
+    checkpoint_dir(docs.sparkSession)
     ratios = ngram_ratios(docs, trusted, id, text)
+    marks = np.empty(0, np.uint64) if harmful is None else harmful_words(docs, harmful, trusted, id, text)
     rows = packed(docs, text)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +187,15 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
                 score = within(ratios[buckets], starts, last) / FIXED_POINT / np.maximum(last - starts, 1)
                 n_words, repeats = words.counts, repeat_words(words)
                 failed = (n_words < 20) | (100 * repeats > 30 * n_words)
+                terms = Words(words.texts, IS_TERM, LOWER)
+                abuse = within(np.isin(terms.hashes(), marks), terms.first[:-1], terms.first[1:]) if len(marks) else np.zeros(len(n_words))
+                abusive = (abuse >= HARMFUL_WORDS) & (abuse >= HARMFUL_DENSITY * n_words)
                 yield pa.record_batch({
                     "row": batch["row"].slice(at, len(n_words)), "n_words": n_words,
                     "word_chars": within(lead & IS_WORD[words.data], starts, ends),
                     "n_symbols": within(IS_SYMBOL[words.data], starts, ends), "n_dup_lines": repeat_lines(words),
                     "n_repeat_words": repeats, "score": score, "base_failed": failed,
-                    "kept": ~failed & (score >= threshold), "text": words.texts})
+                    "kept": ~failed & ~abusive & (score >= threshold), "text": words.texts})
                 at += len(n_words)
 
     schema = StructType([rows.schema["row"], *(StructField(k, v) for k, v in MEASURES.items()), rows.schema["text"]])

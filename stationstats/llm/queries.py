@@ -52,6 +52,11 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "labels").where("quality = 1 and toxic = 0")
 
 
+def harmful_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents labelled toxic."""
+    return table(spark, root, "labels").where("toxic = 1")
+
+
 def single_spaced(text: str) -> Column:
     """The words of a text joined by one space."""
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
@@ -102,7 +107,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of each document and whether it is good enough to train on."""
-    return judge_quality(table(spark, root, "documents"), trusted_documents(spark, root)).select(
+    documents, harmful = table(spark, root, "documents"), harmful_documents(spark, root)
+    return judge_quality(documents, trusted_documents(spark, root), harmful=harmful).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
 
 

@@ -23,3 +23,13 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = distinct_documents(spark, docs, "").collect()
     assert sorted(left, key=str) == sorted([(3, text), (7, "another text"), (None, "a third one"), (8, "")], key=str)
+
+
+def test_input_columns_named_like_results_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(40)
+    names = ("document", "n_words", "score", "kept", "spans", "n_removed", "row", "fingerprint", "input_0")
+    docs = docs.withColumns({name: F.lit(name) for name in names})
+    for _, stage in STAGES[:-1]:
+        out = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.select(*names).collect()} == {names}

@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -50,3 +51,26 @@ def test_scores_do_not_depend_on_partitions(spark, data_dir):
     trusted = docs.where("doc_id % 3 = 0")
     one, many = ({tuple(r) for r in judge_quality(docs.repartition(n), trusted).drop("text").collect()} for n in (1, 7))
     assert one == many
+
+
+def test_held_out_harmful_documents_go_and_clean_ones_stay(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    fit = labels.where("hash(doc_id) % 5 <> 0")
+    judged = judge_quality(docs.repartition(8), fit.where("quality = 1 and toxic = 0"), harmful=fit.where("toxic = 1"))
+    held_out = labels.where("hash(doc_id) % 5 = 0 and quality = 1")
+    kept = dict(judged.join(held_out, "doc_id").where("not base_failed").groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] <= 0.2 and kept[0] >= 0.99
+
+
+def test_words_of_harmful_documents_count_only_together(spark):
+    # Texts made up for the test; the marked words stand for abuse.
+    rnd = random.Random(3)
+
+    def prose():
+        return " ".join(f"w{rnd.randrange(50)}" for _ in range(40))
+
+    texts = [prose() for _ in range(60)] + [f"{prose()} badword {prose()} worseword" for _ in range(12)] + [prose() + " badword", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = judge_quality(docs, docs.where("doc_id < 60"), threshold=-99.0, harmful=docs.where("doc_id between 60 and 68"))
+    assert {r["doc_id"] for r in out.where("not kept and not base_failed").collect()} == set(range(60, 72))
+    assert judge_quality(docs, docs.limit(0), threshold=-99.0, harmful=docs.limit(0)).where("not kept").count() == 1

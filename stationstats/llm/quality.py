@@ -100,8 +100,11 @@ def harmful_words(docs: DataFrame, harmful: DataFrame, trusted: DataFrame, id: s
     """Hashes of the words that mark the ``harmful`` documents.  Both sides are samples of
     bounded size, and words are counted in distinct texts."""
     known = sampled_ids(harmful, id).withColumn("harmful", F.lit(True)).union(sampled_ids(trusted, id).withColumn("harmful", F.lit(False)))
-    texts = (docs.select(column(id).alias("id"), column(text).alias("text")).where("text is not null")
-             .join(F.broadcast(known), "id").groupBy("text").agg(F.max("harmful").alias("harmful")))
+    texts = docs.select(column(id).alias("id"), column(text).alias("text")).where("text is not null")
+    # One document of each text, found without moving the texts.
+    chosen = (texts.join(F.broadcast(known), "id").groupBy(F.xxhash64("text").alias("text"))
+              .agg(F.min("id").alias("id"), F.max("harmful").alias("harmful")).select("id", "harmful"))
+    texts = texts.join(F.broadcast(chosen), "id").select("text", "harmful")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text worked on at a time; rolling hashes need some 50 bytes for each byte of it.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = False
@@ -136,6 +136,8 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) ->
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1)
             yield texts.slice(at, to - at)
             at = to
+    # Python workers live on after a task; what Arrow no longer uses goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def word_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[Words]:

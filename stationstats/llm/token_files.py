@@ -22,6 +22,8 @@ from stationstats.llm.frames import column
 from stationstats.llm.tokens import document_ids, word_ids
 from stationstats.llm.words import word_blocks
 
+# Text encoded at a time: larger blocks repeat more of their words.
+ENCODED_BYTES = 2 << 20
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "orc.stripe.size": str(64 << 20),
                "compression": "zstd"}
 
@@ -41,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         known, number, start = word_ids(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
-            for words in word_blocks(batch["text"]):
+            for words in word_blocks(batch["text"], ENCODED_BYTES):
                 ids, bounds = document_ids(words, known, end_id)
                 yield pa.record_batch({
                     "file_no": pa.array(np.full(len(words.texts), number, np.int32)), "doc_id": batch["doc_id"].slice(at, len(words.texts)),

@@ -77,7 +77,7 @@ class Remembered:
             self.forget()
         contents, which = distinct_ranges(data, starts, ends)
         places = np.array([self.place(part) for part in contents], np.int64)
-        ids, ends = np.array(self.ids, np.int32), np.array(self.ends, np.int64)
+        ids, ends = np.asarray(self.ids), np.asarray(self.ends)
         low = ends[places][which]
         sizes = ends[places + 1][which] - low
         shift = low - (np.cumsum(sizes) - sizes)

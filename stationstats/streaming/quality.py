@@ -5,37 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stationstats.operators.quality import quality_report
+from stationstats.operators.quality_counts import COUNTS_SCHEMA, quality_counts, quality_from_counts
 from stationstats.plans.landing import Landing
-from stationstats.sinks.files import read_or_empty
 from stationstats.streaming.upsert import read_arrivals, run_until_caught_up
 
-QUALITY_SCHEMA = (
-    "station_id string, year int, record_count bigint, null_counts map<string,bigint>, "
-    "missing_dates array<date>, temperature_outliers bigint")
-
 
 def stream_quality_report(spark: SparkSession, source_path: str, schema: StructType,
                           state_path: str, checkpoint_path: str, max_files: int = 1) -> DataFrame:
-    """Merge each micro-batch into the landing, then recompute the quality records of
-    the ingest units it changed from their current rows (the sigma band covers all of
-    a unit's current values, so earlier counts can change) and replace those records.
-    Returns the records once the stream has caught up."""
-    state_path = state_path.rstrip("/")
-    landing = Landing(spark, f"{state_path}/landing", schema)
-    records_path = f"{state_path}/quality"
+    """Keep quality records current as fetches stream in.  Only counts are stored; a newer
+    fetch of a unit replaces that unit's counts and an older one is ignored, so no micro-batch
+    reads earlier readings or writes other units again.  Returns the records once the stream
+    has caught up."""
+    store = Landing(spark, state_path, StructType.fromDDL(COUNTS_SCHEMA), reduce=quality_counts)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        landing.apply(batch, label=f"micro-batch-{batch_id}")
-        old = read_or_empty(spark, records_path, f"{QUALITY_SCHEMA}, version bigint")
-        versions = landing.versions().withColumnRenamed("data_year", "year")
-        # Whatever has no record of its present version, also after a stop in an earlier run.
-        changed = versions.join(old, ["station_id", "year", "version"], "left_anti").checkpoint()
-        if not changed.limit(1).count():
-            return
-        fresh = quality_report(landing.rows(changed.withColumnRenamed("year", "data_year"))).join(changed, ["station_id", "year"])
-        kept = old.join(changed, ["station_id", "year"], "left_anti")
-        kept.unionByName(fresh).checkpoint().write.mode("overwrite").parquet(records_path)
+        store.apply(batch, label=f"micro-batch-{batch_id}")
 
     run_until_caught_up(read_arrivals(spark, source_path, schema, max_files), merge, checkpoint_path)
-    return read_or_empty(spark, records_path, QUALITY_SCHEMA)
+    return quality_from_counts(store.rows())

@@ -1,7 +1,8 @@
+import math
 import random
 import re
 
-from stationstats.llm.licences import PHRASES, find_licences
+from stationstats.llm.licences import AGREE, MIN_SCORE, NOTICES, PHRASES, RAREST, Template, find_licences
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -39,3 +40,42 @@ def test_notices_are_found_with_small_changes(spark):
     docs = spark.createDataFrame([(k, v) for k, v in texts.items()], "want string, text string").coalesce(1)
     for r in find_licences(docs).collect():
         assert {m["label"] for m in r["licences"] if not m["is_phrase"]} == ({r["want"]} if r["want"] else set())
+
+
+def places_by_trying_all(words, templates):
+    """Every template tried at every start, also before the first word."""
+    held = {w: sum(w in t.words.split() for t in templates) for t in templates for w in t.words.split()}
+    for t in templates:
+        wanted, phrase = t.words.split(), t.phrase.split()
+        weight = [math.log((1 + len(templates)) / held[w]) for w in wanted]
+        rare = sorted(range(len(wanted)), key=lambda i: (held[wanted[i]], -len(wanted[i]), i))[:RAREST]
+        at = next(i for i in range(len(wanted)) if wanted[i:i + len(phrase)] == phrase)
+        for start in range(-len(wanted), len(words)):
+            equal = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(wanted)]
+            score = sum(w for w, e in zip(weight, equal) if e) / sum(weight)
+            if sum(equal[i] for i in rare) >= AGREE * len(rare) and all(equal[at:at + len(phrase)]) and score >= MIN_SCORE:
+                yield max(0, start), t.label
+
+
+def test_notices_equal_trying_every_start(spark):
+    rnd = random.Random(5)
+    templates = PHRASES + NOTICES
+    texts = [t.words for t in templates]
+    for _ in range(300):
+        words = []
+        for t in rnd.choices(templates, k=rnd.randrange(1, 4)):
+            part = t.words.split()[rnd.choice([0, 0, 1, 3]):]
+            words += [w if rnd.random() > 0.05 else "other" for w in part] + ["and"] * rnd.randrange(3)
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    found = {r["doc_id"]: [(m["first_word"], m["label"]) for m in r["licences"]] for r in find_licences(docs).collect()}
+    assert found == {i: sorted(places_by_trying_all(t.split(), templates)) for i, t in enumerate(texts)}
+    # Each notice is found by its own words.
+    assert all(t.label in {label for _, label in found[i]} for i, t in enumerate(templates))
+
+
+def test_a_phrase_word_may_stand_earlier_in_the_template(spark):
+    made = (Template("x", "free for all who are free to share", "free to share"),)
+    docs = spark.createDataFrame([(1, "a b"), (2, "for all who are free to share"), (3, None)], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: [tuple(m)[:2] for m in r["licences"]] for r in find_licences(docs, made).collect()}
+    assert found == {1: [], 2: [("x", 0)], 3: []}

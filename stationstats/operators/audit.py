@@ -63,9 +63,8 @@ def reading_revisions(readings: DataFrame) -> DataFrame:
     """Values revised between successive fetches of a unit, hour by hour.
 
     Fetches of a unit are numbered by (fetched_at, fetch_id) in a small per-fetch
-    table.  Rows are first reduced to one summary per (unit, hour, fetch) with partial
-    aggregation, so repeated copies collapse before any shuffle; the window over fetch
-    numbers then runs on those summaries.  An hour qualifies when both the fetch and
+    table.  Rows are moved once, to the partition of their unit and hour; there they are
+    reduced to one summary per fetch, over which the window runs.  An hour qualifies when both the fetch and
     the one just before it hold exactly one distinct usable temperature there, and the
     two differ."""
     fetches = (readings.groupBy(*UNIT, "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
@@ -73,8 +72,8 @@ def reading_revisions(readings: DataFrame) -> DataFrame:
                    Window.partitionBy(*UNIT).orderBy("fetched_at", "fetch_id"))))
     fetch_seq = broadcast_if_bounded(fetches.select(*UNIT, "fetch_id", "_seq"))
     value = valid_or_null("temp_c")
-    hours = (readings.where(F.col("obs_ts").isNotNull())
-             .groupBy(*UNIT, "obs_ts", "fetch_id")
+    hours = (readings.where(F.col("obs_ts").isNotNull()).select(*UNIT, "obs_ts", "fetch_id", "temp_c")
+             .repartition(*UNIT, "obs_ts").groupBy(*UNIT, "obs_ts", "fetch_id")
              .agg(F.count(value).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
              .join(fetch_seq, [*UNIT, "fetch_id"]))
     single = (F.col("_n") > 0) & (F.col("_lo") == F.col("_hi"))
@@ -119,15 +118,16 @@ def weather_condition_hours(current: DataFrame) -> DataFrame:
     """Reading hours per station, calendar month and weather condition.  A weather value
     is split at commas; each condition is trimmed, inner white space collapsed and
     compared in lower case; empty conditions are skipped and a row counts once per
-    condition it carries."""
+    condition it carries.  Equal values of a month are counted first and split once."""
     conditions = F.array_distinct(F.filter(
         F.transform(F.split("weather", ","), lambda c: F.lower(collapse_ws(c))),
         lambda c: c != ""))
     return (current.where(F.col("obs_ts").isNotNull() & F.col("weather").isNotNull())
-            .select("station_id", F.year("obs_ts").alias("year"), F.month("obs_ts").alias("month"),
-                    F.explode(conditions).alias("condition"))
+            .groupBy("station_id", F.year("obs_ts").alias("year"), F.month("obs_ts").alias("month"), "weather")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("station_id", "year", "month", "n", F.explode(conditions).alias("condition"))
             .groupBy("station_id", "year", "month", "condition")
-            .agg(F.count(F.lit(1)).alias("n_hours")))
+            .agg(F.sum("n").alias("n_hours")))
 
 
 _CUR = f"({CURRENT_ROWS_SQL}) cur"

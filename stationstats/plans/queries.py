@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationstats.operators import audit, changes, coverage, enrich, monthly, quality, reports, series
 from stationstats.operators.current import current_rows
-from stationstats.plans import analyse, csv_tables, extract, incremental, landing, refresh, scripted, transform
+from stationstats.plans import analyse, csv_tables, extract, incremental, landing, refresh, scripted, station_tables, transform
 from stationstats.session import checkpoint_dir, work_dir
 from stationstats.sinks import files as sinks
 from stationstats.sources import feed, positions
@@ -322,6 +322,12 @@ def monthly_table_load(spark: SparkSession, root: str) -> DataFrame:
     return sinks.load_table(spark, f"{base}/csv", analyse.TABLE_NAME, f"{base}/table")
 
 
+def monthly_from_station_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows and places stored clustered by station, and the publication from them."""
+    station_tables.store_station_tables(current(spark, root), links(spark, root), places(spark, root), work_dir(spark, "station-tables"))
+    return station_tables.monthly_from_station_tables(spark)
+
+
 def quality_report_json(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "quality-json")
     sinks.write_quality_json(quality.quality_report(current(spark, root)), path)

@@ -62,6 +62,16 @@ def test_labels_follow_the_document_that_a_page_shows(spark):
     assert sorted(map(tuple, page_labels(pages, docs, labels).collect())) == [(1, False), (2, True)]
 
 
+def test_labels_count_all_words_of_long_texts(spark):
+    words = [f"word{i}" for i in range(200)]
+    # Each page lacks other words of the document: odd ones 41 of them, even ones 40.
+    pages = spark.createDataFrame([(n, "http://a.org/1", " ".join((words[n * 9:] + words[:n * 9])[40 + n % 2:])) for n in range(20)],
+                                  "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert sorted(r["id"] for r in page_labels(pages, docs, labels).collect()) == list(range(0, 20, 2))
+
+
 def test_very_long_paths_take_no_step_a_segment(spark):
     long = "/".join(["deep"] * 10_000)
     urls = [f"http://a.org/{long}/{end}" for end in ("one", "two", "two/more")] + ["http://a.org/x", "http://b.org/" + long]

@@ -76,6 +76,18 @@ def test_each_file_becomes_a_table_of_its_own(spark, tmp_path):
     assert len(rows) == 11
 
 
+def test_files_of_one_layout_are_loaded_together(spark, tmp_path):
+    # Files made up for the test.
+    bodies = {f"station_{i}_2020.csv": f"Date/Time,Wert\n2020-01-01,{i}\n" for i in range(30)}
+    tables = csv_tables.load_csv_tables(feed_files(spark, bodies), str(tmp_path))
+    rows = {r["file_name"]: tuple(r)[3:] for r in csv_tables.catalogue(spark, tables).where("position = 2").collect()}
+    assert rows == {name: ("bigint", 1, 1, float(i), float(i)) for i, name in enumerate(bodies)}
+    assert len(list(tmp_path.glob("tables/*"))) == 1
+    # A file that has lost its rows has an empty table after the next load.
+    csv_tables.load_csv_tables(feed_files(spark, {"station_1_2020.csv": "Date/Time,Wert\n"}), str(tmp_path))
+    assert [spark.table(tables[f"station_{i}_2020.csv"]).count() for i in (1, 2)] == [0, 1]
+
+
 def test_published_tables_take_further_columns(spark, tmp_path):
     rows = spark.createDataFrame([("Ort", "1.5", "2", "x")], "station_name string, temperature_celsius_avg string, `Hours (n)` string, note string")
     write_csv_folder(rows, f"{tmp_path}/csv")

@@ -16,7 +16,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +31,15 @@ BACKOFF_SECONDS = (2.0, 4.0)
 TIMEOUT_SECONDS = 60.0
 # Wait after each unit, whatever its outcome, to spare the feed.
 PAUSE_SECONDS = 1.0
-# Responses handed over at a time, which bounds the bodies a task holds.
+# Requests taken up and responses handed over at a time, which bounds the texts a task holds.
 UNITS_AT_ONCE = 32
 
 OUTCOME_SCHEMA = (
     "station_id string, data_year int, req_month int, status string, http_status int, "
     "attempts int, error string, body string")
+OUTCOME_FIELDS = pa.schema([
+    ("station_id", pa.string()), ("data_year", pa.int32()), ("req_month", pa.int32()), ("status", pa.string()),
+    ("http_status", pa.int32()), ("attempts", pa.int32()), ("error", pa.string()), ("body", pa.string())])
 
 
 class TransportError(Exception):
@@ -98,24 +101,19 @@ def fetch_units(requests: DataFrame, transport: Callable[[dict], tuple[int, str]
     Each task waits ``pause`` seconds after each unit.  Extra request columns are passed
     to the transport but not returned."""
     transport = transport or HttpTransport()
-    keys = ["station_id", "data_year", "req_month"]
 
     def fetch(request: dict) -> dict:
         outcome = fetch_with_retries(request, transport, attempts, backoff, sleep)
         sleep(pause)
         return outcome
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), UNITS_AT_ONCE):
-                some = batch.iloc[start:start + UNITS_AT_ONCE].to_dict("records")
-                frame = pd.DataFrame([fetch(request) for request in some],
-                                     columns=[*keys, "status", "http_status", "attempts", "error", "body"])
-                frame["http_status"] = frame["http_status"].astype("Int32")
-                frame["attempts"] = frame["attempts"].astype("int32")
-                yield frame
-
-    return requests.repartition(partitions).mapInPandas(run, OUTCOME_SCHEMA)
+            for start in range(0, batch.num_rows, UNITS_AT_ONCE):
+                some = batch.slice(start, UNITS_AT_ONCE).to_pylist()
+                yield pa.RecordBatch.from_pylist([fetch(request) for request in some], OUTCOME_FIELDS)
+
+    return requests.repartition(partitions).mapInArrow(run, OUTCOME_SCHEMA)
 
 
 def land_responses(outcomes: DataFrame, path: str) -> None:

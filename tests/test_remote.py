@@ -88,3 +88,9 @@ def test_a_pause_follows_every_unit(spark):
 
     with pytest.raises(Exception, match="waited 1.0"):
         fetch_units(requests, lambda request: (200, BODY), partitions=1, sleep=wait).collect()
+
+
+def test_missing_values_reach_the_transport_as_none(spark):
+    requests = spark.createDataFrame([("1", 2023, 1, None), ("1", 2023, 2, 7)], "station_id string, data_year int, req_month int, size int")
+    got = fetch_units(requests, lambda request: (200, repr(request["size"])), partitions=1, sleep=lambda seconds: None).collect()
+    assert {r.req_month: r.body for r in got} == {1: "None", 2: "7"}

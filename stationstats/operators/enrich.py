@@ -9,11 +9,14 @@ from stationstats.columns import PUBLISHED_COLUMNS
 from stationstats.operators.current import CURRENT_ROWS_SQL
 from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.operators.monthly import YOY_DELTA_SQL
+from stationstats.session import checkpoint_dir
 from stationstats.sources.places import PLACE_DIMENSION_SQL
 from stationstats.sources.registry import STATION_LINKS_SQL
 
 # The gazetteer is a fixed reference table; this bounds what is broadcast of it.
 MAX_BROADCAST_PLACES = 5_000_000
+# Pairs of a month and a place that one task makes, and so rows of a written file.
+PAIRS_PER_TASK = 500_000
 
 
 def station_monthly_keyed(monthly: DataFrame, links: DataFrame, places: DataFrame,
@@ -36,12 +39,12 @@ def station_monthly_cross(monthly: DataFrame, places: DataFrame,
     """Every monthly row paired with every place, as a constant-key join does: M x G
     rows, station_id dropped, so every place name receives every station's months.
     The bounded gazetteer is broadcast into a nested-loop join; the monthly side
-    streams."""
-    dim = places
-    n = places.limit(max_broadcast_places + 1).count()
-    if n <= max_broadcast_places:
-        dim = F.broadcast(places)
-    return monthly.crossJoin(dim).select(*PUBLISHED_COLUMNS)
+    streams.  Few months make many pairs, so they are dealt to tasks by the number of pairs."""
+    checkpoint_dir(monthly.sparkSession)
+    months, n = monthly.checkpoint(), places.count()
+    dim = F.broadcast(places) if n <= max_broadcast_places else places
+    tasks = months.count() * n // PAIRS_PER_TASK + 1
+    return months.repartition(tasks).crossJoin(dim).select(*PUBLISHED_COLUMNS)
 
 
 def attach_places(monthly: DataFrame, places: DataFrame, links: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,9 @@
 """Plan shapes that matter at scale."""
 
+from pyspark.sql import functions as F
 
+from stationstats.columns import PLACE_COLUMNS
+from stationstats.operators import enrich
 from stationstats.plans import queries as q
 
 
@@ -60,3 +63,12 @@ def test_shuffle_fallback_gives_the_same_rows(spark, data_dir):
                      enrich.station_monthly_keyed(rolled, links, places).collect())
     assert same_rows(enrich.station_monthly_cross(rolled, places, max_broadcast_places=0).collect(),
                      enrich.station_monthly_cross(rolled, places).collect())
+
+
+def test_pairs_with_places_are_dealt_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "PAIRS_PER_TASK", 100)
+    months = spark.range(40).selectExpr("'1' AS station_id", "cast(id AS string) AS date_month", *(
+        f"1.0D AS temperature_celsius_{c}" for c in ("avg", "min", "max", "yoy_avg"))).coalesce(1)
+    places = spark.range(20).selectExpr(*(f"cast(id AS string) AS {c}" for c in PLACE_COLUMNS))
+    sizes = enrich.station_monthly_cross(months, places).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 800 and max(r["count"] for r in sizes) <= 200

@@ -4,6 +4,7 @@ import os
 import pytest
 from helpers import reading, readings_df
 
+from stationstats.operators import enrich
 from stationstats.plans.refresh import daily_refresh
 from stationstats.plans.transform import transform
 from stationstats.sources.feed import NoFeedFilesError
@@ -87,3 +88,14 @@ def test_command_line_jobs(spark, tmp_path, data_dir):
     assert {r.report for r in reports.collect()} <= {
         "avg_temp_by_station_year", "monthly_temp_variations", "yoy_temp_change", "extreme_high_temps",
         "extreme_low_temps"}
+
+
+def months_of_two_years():
+    lines = [f"{year}-{month:02d}-01 00:00,{month}.0" for year in (2022, 2023) for month in range(1, 13)]
+    return [("station_1_2022.csv", "\n".join(["Date/Time (LST),Temp (°C)", *lines]))]
+
+
+def test_publication_is_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrich, "PAIRS_PER_TASK", 10)
+    assert transform(feed_df(spark, months_of_two_years()), places_df(spark), str(tmp_path)).count() == 48
+    assert len(list(tmp_path.glob("*.csv"))) == 5

@@ -6,6 +6,7 @@ from helpers import reading, readings_df
 
 from stationstats.operators import enrich
 from stationstats.plans.refresh import daily_refresh
+from stationstats.plans.scripted import scripted_run
 from stationstats.plans.transform import transform
 from stationstats.sources.feed import NoFeedFilesError
 
@@ -99,3 +100,9 @@ def test_publication_is_written_in_files_of_bounded_size(spark, tmp_path, monkey
     monkeypatch.setattr(enrich, "PAIRS_PER_TASK", 10)
     assert transform(feed_df(spark, months_of_two_years()), places_df(spark), str(tmp_path)).count() == 48
     assert len(list(tmp_path.glob("*.csv"))) == 5
+
+
+def test_scripted_run_writes_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrich, "PAIRS_PER_TASK", 10)
+    assert scripted_run(feed_df(spark, months_of_two_years()), places_df(spark), str(tmp_path)).count() == 48
+    assert len(list(tmp_path.glob("published/*.csv"))) == 5

@@ -42,3 +42,8 @@ def csv_field_value(raw: Column) -> Column:
     inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(strip_ws(raw))
     return F.nullif(value, F.lit(""))
+
+
+def is_empty_field(raw: Column) -> Column:
+    """True where :func:`csv_field_value` is null: for a missing field, white space or ``""``."""
+    return raw.isNull() | (raw == '""') | (F.ltrim(raw, F.lit(" \t\n\v\f\r")) == "")

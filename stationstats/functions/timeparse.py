@@ -6,20 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts of feed time text: yyyy-MM-dd HH:mm, or yyyy-MM-dd for midnight.
-FEED_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}))?$"
+FEED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2})?$"
 
 
 def parse_feed_time(text: Column) -> Column:
     """timestamp_ntz from ``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd``; null when the text
     has another shape or names no real calendar time.  Times are local standard
     time and are never shifted by a zone."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, FEED_TIME_PATTERN, i)
+    # The pattern fixes the place of every part, so one match is enough.
+    def part(start: int, length: int = 2) -> Column:
+        return F.substring(text, start, length).try_cast("int")
 
-    hour = F.when(part(4) == "", F.lit(0)).otherwise(part(4).cast("int"))
-    minute = F.when(part(5) == "", F.lit(0)).otherwise(part(5).cast("int"))
     parsed = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, F.lit(0))
+        part(1, 4), part(6), part(9), F.coalesce(part(12), F.lit(0)), F.coalesce(part(15), F.lit(0)), F.lit(0))
     return F.when(text.rlike(FEED_TIME_PATTERN), parsed)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stationstats.functions.plan import compute_once
 from stationstats.functions.names import is_scanned_name, name_parts, name_station, name_year, name_year_text
-from stationstats.functions.text import csv_field_value, csv_raw_fields, is_blank
+from stationstats.functions.text import csv_field_value, csv_raw_fields, is_blank, is_empty_field
 from stationstats.functions.timeparse import is_bad_time, parse_feed_time
 from stationstats.operators.joins import broadcast_if_bounded
 from stationstats.session import checkpoint_dir
@@ -120,7 +120,8 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
     })
     bad_name = (F.size(name_parts(name)) < 3) | ~F.coalesce(name_year_text(name).rlike(r"^[0-9]+$"), F.lit(False))
     long_row = F.exists("rows", lambda r: F.size(r) > F.size("header"))
-    bad_date = (F.col("time_idx") > 0) & F.exists("rows", lambda r: is_bad_time(field_value(r, F.col("time_idx"))))
+    times = F.transform("rows", lambda r: field_value(r, F.col("time_idx")))
+    bad_date = (F.col("time_idx") > 0) & F.exists(times, is_bad_time)
     reason = (F.when(bad_name, "bad_name").when(F.col("_empty"), "empty")
               .when(long_row, "long_row").when(bad_date, "bad_date"))
     return compute_once(staged, {"reason": F.when(F.col("scanned"), reason)}).drop("_empty")
@@ -160,21 +161,26 @@ def feed_lines(parsed: DataFrame) -> DataFrame:
     :func:`feed_observations`, ``measure_header``, the name of the file's temperature column,
     ``weather``, the text on the weather, and ``empty_fields``, the header names whose field is
     empty or missing on the line."""
-    lines = accepted_files(parsed).select(
-        "file_name", "station_id", "data_year", "time_idx", "time_header", "temp_idx", "mean_idx", "header",
+    # Null for later uses of a name, whose fields do not count.
+    first = F.transform("header", lambda h, i: F.when(F.array_position("header", h) == i + 1, h))
+    files = compute_once(accepted_files(parsed), {
+        "_names": first, "_weather": F.array_position("header", WEATHER_HEADER).cast("int")})
+    lines = files.select(
+        "file_name", "station_id", "data_year", "time_idx", "time_header", "temp_idx", "mean_idx", "_names", "_weather",
         F.posexplode("rows").alias("_pos", "_row"))
-    # Filters on the parsed values must not repeat the parsing.
+    # Each field is looked up once, then read once, and parsed after that; filters on the
+    # parsed values must not repeat the parsing.
+    places = {"_time": "time_idx", "_temp": "temp_idx", "_mean": "mean_idx", "_sky": "_weather"}
+    lines = compute_once(lines, {name: F.when(F.col(at) > 0, F.try_element_at("_row", F.col(at))) for name, at in places.items()})
+    lines = compute_once(lines, {f"{name}_value": csv_field_value(F.col(name)) for name in places})
     lines = compute_once(lines, {
-        "obs_ts": parse_feed_time(field_value(F.col("_row"), F.col("time_idx"))),
-        "temp_c": field_value(F.col("_row"), F.col("temp_idx")).try_cast("double"),
-        "mean_temp_c": field_value(F.col("_row"), F.col("mean_idx")).try_cast("double"),
-        "weather": field_value(F.col("_row"), F.array_position("header", WEATHER_HEADER).cast("int"))})
+        "obs_ts": parse_feed_time(F.col("_time_value")), "temp_c": F.col("_temp_value").try_cast("double"),
+        "mean_temp_c": F.col("_mean_value").try_cast("double")})
     measure = F.when(F.col("temp_idx") > 0, MEASURE_HEADERS[0]).when(F.col("mean_idx") > 0, MEASURE_HEADERS[1])
-    empty = F.filter(F.array_distinct("header"), lambda h: field_value(
-        F.col("_row"), F.array_position("header", h).cast("int")).isNull())
+    empty = F.array_compact(F.zip_with("_names", "_row", lambda h, raw: F.when(is_empty_field(raw), h)))
     return lines.select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "station_id", "data_year", "obs_ts", "time_header",
-        "temp_c", "mean_temp_c", measure.alias("measure_header"), "weather", empty.alias("empty_fields"))
+        "temp_c", "mean_temp_c", measure.alias("measure_header"), F.col("_sky_value").alias("weather"), empty.alias("empty_fields"))
 
 
 def feed_observations(parsed: DataFrame) -> DataFrame:

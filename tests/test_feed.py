@@ -198,3 +198,11 @@ def test_file_quality_matches_python(spark, data_dir):
         expected[name] = (len(data), {k: v for k, v in nulls.items() if v}, [d for d in span if d not in days], out)
     assert {k: (r.record_count, dict(r.null_counts), r.missing_dates, r.temperature_outliers)
             for k, r in got.items()} == expected
+
+
+def test_fields_of_a_line_are_looked_up_once(spark):
+    parsed = parse(spark, [("station_1_2023.csv", 'Date/Time,Temp (°C),Note,Note,Weather\n2023-01-01 05:30, ,"",x,Fog\n2023-01-02,1.5,y\n')])
+    lines = feed.feed_lines(parsed)
+    assert [(r.obs_ts, r.temp_c, r.weather, r.empty_fields) for r in lines.orderBy("line_no").collect()] == [
+        (dt.datetime(2023, 1, 1, 5, 30), None, "Fog", ["Temp (°C)", "Note"]), (dt.datetime(2023, 1, 2), 1.5, None, ["Weather"])]
+    assert lines._jdf.queryExecution().analyzed().toString().count("element_at(_row") == 4

@@ -35,6 +35,11 @@ LINES_SCHEMA = (
     "obs_ts timestamp_ntz, time_header string, temp_c double, mean_temp_c double, measure_header string, "
     "empty_fields array<string>, weather string")
 
+# Answers in a written file.  All cores share the files, however few tasks made the requests.
+ANSWERS_PER_FILE = 256
+# Station-years whose folders one task writes.
+PROFILES_PER_TASK = 50
+
 
 class NoPublicationError(ValueError):
     """No line was landed and there is no earlier publication to report on."""
@@ -57,7 +62,8 @@ def fetch_into(landing: Landing, requests: DataFrame, out_dir: str, transport: C
     number of landed lines.  Rejected bodies go whole to ``out_dir/quarantine``."""
     spark, run = requests.sparkSession, uuid.uuid4().hex
     checkpoint_dir(spark)
-    fetch_units(requests, transport, partitions=partitions, sleep=sleep).write.parquet(f"{out_dir}/responses/{run}")
+    (fetch_units(requests, transport, partitions=partitions, sleep=sleep)
+     .write.option("maxRecordsPerFile", ANSWERS_PER_FILE).parquet(f"{out_dir}/responses/{run}"))
     answers = spark.read.parquet(f"{out_dir}/responses/{run}")
     files = responses_as_feed_files(answers.where("status = 'ok'"))
     month = F.element_at(name_parts(F.col("file_name")), 4).cast("int")
@@ -102,7 +108,8 @@ def profile_landed(landing: Landing, log: DataFrame, path: str) -> DataFrame:
         F.coalesce("missing_dates", F.array().cast("array<date>")).alias("missing_dates"),
         F.coalesce("temperature_outliers", F.lit(0)).cast("bigint").alias("temperature_outliers")).checkpoint()
     folders = {"station": F.col("station_id"), "data_year": F.col("year")}
-    (report.where("record_count > 0").withColumns(folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    tasks = report.count() // PROFILES_PER_TASK + 1
+    (report.where("record_count > 0").withColumns(folders).repartition(tasks, *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*folders).json(path))
     return report
 

@@ -110,3 +110,12 @@ def test_refetch_replaces_only_usable_answers(spark, tmp_path):
         ("1", 4): ("failed", 0, 0, 0, 0), ("3", 1): ("no_rows", 0, 0, 0, 0), ("4", 1): ("no_rows", 0, 0, 0, 0)}
     assert {(r.station_id, r.req_month, r.temp_c) for r in landing.rows().collect()} == {
         ("1", 1, 5.0), ("1", 1, None), ("1", 2, 7.0), ("1", 3, 3.0), ("9", 1, 9.0)}
+
+
+def test_answers_and_profiles_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetch, "ANSWERS_PER_FILE", 2)
+    monkeypatch.setattr(fetch, "PROFILES_PER_TASK", 5)
+    bodies = {(str(station), 2023, 1): "Date/Time (LST),Temp (°C)\n2023-01-01 00:00,5.0\n" for station in range(20)}
+    fetch.fetch_and_profile(spark.createDataFrame(list(bodies), UNITS), str(tmp_path), **feed(bodies))
+    assert len(list(tmp_path.glob("responses/*/part-*"))) >= 10 and len(quality_records(tmp_path)) == 20
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("quality/*/*/part-*")}) > 1

@@ -15,6 +15,8 @@ from stationstats.operators.joins import broadcast_if_bounded, global_rank
 
 # Candidate row hashes above this count are joined back with a shuffle.
 MAX_BROADCAST_CANDIDATES = 2_000_000
+# Readings that one task compares, which bounds its memory however long the log is.
+REVISED_ROWS_PER_TASK = 500_000
 
 
 def _row_hash(df: DataFrame):
@@ -71,9 +73,9 @@ def reading_revisions(readings: DataFrame) -> DataFrame:
                .withColumn("_seq", F.row_number().over(
                    Window.partitionBy(*UNIT).orderBy("fetched_at", "fetch_id"))))
     fetch_seq = broadcast_if_bounded(fetches.select(*UNIT, "fetch_id", "_seq"))
-    value = valid_or_null("temp_c")
+    value, tasks = valid_or_null("temp_c"), readings.count() // REVISED_ROWS_PER_TASK + 1
     hours = (readings.where(F.col("obs_ts").isNotNull()).select(*UNIT, "obs_ts", "fetch_id", "temp_c")
-             .repartition(*UNIT, "obs_ts").groupBy(*UNIT, "obs_ts", "fetch_id")
+             .repartition(tasks, *UNIT, "obs_ts").groupBy(*UNIT, "obs_ts", "fetch_id")
              .agg(F.count(value).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
              .join(fetch_seq, [*UNIT, "fetch_id"]))
     single = (F.col("_n") > 0) & (F.col("_lo") == F.col("_hi"))

@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from helpers import UTC, reading, readings_df, same_rows
 
+from pyspark.sql import functions as F
+
 from stationstats.operators import audit, coverage, monthly
 
 LOG_DDL = ("request_id bigint, station_id string, data_year int, req_month int, requested_at timestamp, "
@@ -108,3 +110,10 @@ def test_days_and_extremes(spark):
     assert sorted(tuple(r)[-4:] for r in days) == [(1, 4.0, 4.0, 4.0), (2, 2.5, 1.0, 4.0)]
     extremes = monthly.station_year_extremes(usable).first().asDict()
     assert dt.datetime(2023, 1, 1, 5) in extremes.values() and dt.datetime(2023, 1, 1) in extremes.values()
+
+
+def test_revisions_are_looked_for_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(audit, "REVISED_ROWS_PER_TASK", 10)
+    log = readings_df(spark, [reading("1", f"2023-01-{day:02d} 00:00", float(fetch), fetch_id=fetch) for day in range(1, 31) for fetch in (1, 2)])
+    found = audit.reading_revisions(log).withColumn("part", F.spark_partition_id()).collect()
+    assert len(found) == 30 and len({r.part for r in found}) > 2

@@ -26,6 +26,8 @@ from stationstats.streaming.rollup import PARTIALS_SCHEMA, rollup_from_partials,
 REPORTS_SCHEMA = "report string, station_name string, period string, value double"
 # Figures that differ by no more than this are the same.
 TOLERANCE = 1e-6
+# Stations whose folders one task writes.
+STATIONS_PER_TASK = 10
 
 
 def published(spark, state_path: str) -> DataFrame:
@@ -51,11 +53,11 @@ def update_publication(readings: DataFrame, links: DataFrame, places: DataFrame,
     versions = index.groupBy("station_id").agg(F.bit_xor(F.xxhash64(*UNIT, "fetch_id", "merge_id")).alias("version"))
     held = stored(spark, state_path).select("station_id", "version").distinct()
     changed = versions.join(held, ["station_id", "version"], "left_anti").checkpoint()
-    if not changed.isEmpty():
+    if n_changed := changed.count():
         units = index.join(changed, "station_id", "left_semi")
         months = monthly.with_yoy_delta(rollup_from_partials(landing.rows(units)))
         rows = enrich.station_monthly_keyed(months, links, places, also=("station_id",))
-        write_partitioned(changed.join(rows, "station_id", "left"), f"{state_path}/published", ["station_id"])
+        write_partitioned(changed.join(rows, "station_id", "left"), f"{state_path}/published", ["station_id"], n_changed // STATIONS_PER_TASK + 1)
 
     path = f"{state_path}/reports"
     old = read_or_empty(spark, path, REPORTS_SCHEMA).checkpoint()

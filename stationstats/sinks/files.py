@@ -69,11 +69,13 @@ def replace_table(rows: DataFrame, table: str, table_path: str) -> DataFrame:
     return rows.sparkSession.table(table)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], tasks: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions that
     appear in ``df``; all other partitions stay in place.  Rows are brought together by
-    partition first, large ones over several tasks, so that few files are written."""
-    (df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partition first, large ones over several tasks, so that few files are written.  Many small
+    partitions take longer by their number than by their size; ``tasks`` then share them."""
+    gathered = df.repartition(tasks, *partition_cols) if tasks else df.hint("rebalance", *map(F.col, partition_cols))
+    (gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from stationstats.operators import enrich, monthly
 from stationstats.operators.current import current_rows
 from stationstats.plans import incremental
+from stationstats.sinks.files import write_partitioned
 
 PLACES = "climate_id string, station_name string, feature_id string, latitude double, longitude double, map string"
 
@@ -63,3 +64,10 @@ def test_the_next_run_completes_a_stopped_one(spark, tmp_path, monkeypatch, stop
     monkeypatch.undo()
     assert incremental.update_publication(readings, links, places, str(tmp_path)).count()
     assert same_rows(incremental.published(spark, str(tmp_path)).collect(), rebuilt(readings, links, places))
+
+
+def test_stations_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("cast(id AS string) AS station_id", "id AS n").coalesce(1)
+    write_partitioned(rows, str(tmp_path), ["station_id"], tasks=4)
+    parts = {f.name.split("-")[1] for f in tmp_path.rglob("part-*")}
+    assert len(parts) == 4 and spark.read.parquet(str(tmp_path)).count() == 40

@@ -79,3 +79,12 @@ def test_very_long_paths_take_no_step_a_segment(spark):
     got = verdicts(spark, urls, [(0, False)])
     assert [got[i]["template"] for i in (3, 4)] == ["/*", "/" + long] and len(got) == 5
     assert time.monotonic() - start < 30
+
+
+def test_only_documents_that_a_page_names_are_moved(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/7", "red pear")], "page_id long, url string, html string")
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'red pear' AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    found = page_labels(pages, docs, labels)
+    assert [tuple(r) for r in found.collect()] == [(1, True)]
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()

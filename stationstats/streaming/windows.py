@@ -12,10 +12,10 @@ from stationstats.streaming.upsert import read_arrivals
 
 def event_time(ts_ntz: str = "obs_ts"):
     """The local-standard reading hour as an instant (its wall clock read as UTC), the
-    type event-time watermarks need; independent of the session time zone."""
-    t = F.col(ts_ntz)
-    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
-                            F.second(t).cast("decimal(8,6)"), F.lit("UTC"))
+    type event-time watermarks need; independent of the session time zone.  The time since
+    1970 is taken over as a whole, many times faster than field by field."""
+    since = F.col(ts_ntz) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros((since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint"))
 
 
 def windowed_readings(stream: DataFrame, window: str = "1 hour", delay: str = "7 days") -> DataFrame:

@@ -120,3 +120,18 @@ def test_watermark_drops_late_rows(spark, tmp_path):
                                           str(tmp_path / "ck"), window="1 hour", delay="1 day")
     rows = out.collect()
     assert [(r.n_rows, r.avg_temp) for r in rows if r.window_start.day == 10] == [(2, 2.0)]
+
+
+def test_event_time_keeps_the_wall_clock_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # Toronto has no 02:30 on this day.
+    times = spark.sql("SELECT * FROM VALUES (TIMESTAMP_NTZ'2023-03-12 02:30:15.25', 1678588215250000), "
+                      "(TIMESTAMP_NTZ'1969-12-31 23:00:00', -3600000000), (NULL, NULL) AS t(obs_ts, expected)")
+    out = times.select("expected", F.unix_micros(windows.event_time()).alias("got"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        assert all(r.got == r.expected for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # Taking a time apart field by field costs more than all other work on a reading.
+    assert "make_timestamp" not in str(windows.event_time())

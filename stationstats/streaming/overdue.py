@@ -64,11 +64,12 @@ def stream_overdue_requests(spark: SparkSession, sources: dict[str, tuple[str, S
         "feed_files": ("answers", lambda rows: rows.where("request_id is not null").select("request_id", F.col("landed_at").alias("arrived_at"))),
     }
     for source, (name, fact) in facts.items():
-        def keep(batch: DataFrame, batch_id: int, name: str = name, fact=fact) -> None:
-            fact(batch).distinct().write.mode("overwrite").parquet(f"{state_path}/{name}/batch={batch_id}")
+        def keep(batch: DataFrame, batch_id: int, name: str = name) -> None:
+            batch.distinct().write.mode("overwrite").parquet(f"{state_path}/{name}/batch={batch_id}")
 
         folder, schema = sources[source]
-        run_until_caught_up(read_arrivals(spark, folder, schema, max_files), keep, f"{checkpoint_path}/{source}")
+        # The facts are taken before the batch is cut off, so that only their columns are read.
+        run_until_caught_up(fact(read_arrivals(spark, folder, schema, max_files)), keep, f"{checkpoint_path}/{source}")
     report_overdue(spark, state_path, minutes)
     return read_or_empty(spark, f"{state_path}/overdue", OVERDUE_SCHEMA)
 

@@ -66,3 +66,13 @@ def test_each_month_is_fetched_once_when_it_is_over(spark, tmp_path):
     assert {f.name: len(f.read_text()) for f in asked.iterdir()} == {f"{s}-2023-{m}": 3 if s == "2" else 1 for s in "123" for m in (10, 11, 12)}
     assert spark.read.parquet(f"{tmp_path}/out/quarantine/*").select("reason").distinct().collect() == [("bad_date",)]
     assert spark.read.parquet(f"{tmp_path}/out/requests/*").where("status = 'timeout'").count() == 3
+
+
+def test_only_the_columns_of_the_facts_are_streamed(spark, tmp_path, monkeypatch):
+    streamed = []
+    monkeypatch.setattr(overdue, "run_until_caught_up", lambda stream, *rest: streamed.append(stream.columns))
+    sources = {"fetch_log": (str(tmp_path), f"{overdue.REQUESTS_SCHEMA}, attempts int"),
+               "readings": (str(tmp_path), "station_id string, data_year int, req_month int, fetched_at timestamp, weather string"),
+               "feed_files": (str(tmp_path), "request_id bigint, landed_at timestamp, body string")}
+    overdue.stream_overdue_requests(spark, sources, str(tmp_path / "state"), str(tmp_path / "check"))
+    assert streamed[1:] == [["station_id", "data_year", "req_month", "arrived_at"], ["request_id", "arrived_at"]]

@@ -71,12 +71,13 @@ def fetch_into(landing: Landing, requests: DataFrame, out_dir: str, transport: C
     parsed = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).checkpoint()
     parsed.where("reason is not null").select(*UNIT, "reason", "body").write.parquet(f"{out_dir}/quarantine/{run}")
 
-    now = F.lit(dt.datetime.now(dt.timezone.utc))
+    fetch = {"req_month": month, "fetched_at": F.lit(dt.datetime.now(dt.timezone.utc)), "fetch_id": F.xxhash64(F.lit(run), "file_name")}
     lines = feed.feed_lines(parsed).withColumns({
-        "req_month": month, "fetched_at": now, "fetch_id": F.xxhash64(F.lit(run), "file_name"),
+        **fetch,
         "year": F.year("obs_ts"), "month": F.month("obs_ts"), "day": F.day("obs_ts"), "time_lst": F.date_format("obs_ts", "HH:mm")})
     landing.apply(lines.select(*(
-        (F.col(f.name) if f.name in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in landing.schema)).checkpoint(), label=run)
+        (F.col(f.name) if f.name in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in landing.schema)), label=run,
+        fetches=feed.accepted_files(parsed).where(F.size("rows") > 0).withColumns(fetch))
 
     landed = F.when(F.col("reason").isNull(), F.size("rows")).otherwise(0).cast("bigint")
     log = answers.drop("body").join(parsed.select(*UNIT, "reason", landed.alias("n_lines")), UNIT, "left")

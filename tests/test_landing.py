@@ -155,3 +155,17 @@ def test_a_merge_takes_no_file_a_station(spark, tmp_path):
     landing.apply(full)
     assert len(files_of(tmp_path / "l", "a")) < 20
     assert same_rows(landing.rows().collect(), full.collect())
+
+
+def test_costly_rows_are_made_once(spark, tmp_path):
+    landing, full = Landing(spark, str(tmp_path / "l"), StructType.fromDDL(READINGS_DDL)), log(spark)
+    made = spark.sparkContext.accumulator(0)
+
+    def make(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    landing.apply(full.mapInArrow(make, full.schema), fetches=full)
+    assert made.value == full.count()
+    assert same_rows(landing.rows().collect(), current_rows(full).collect())
